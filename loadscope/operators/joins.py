@@ -1,0 +1,68 @@
+"""Substring joins: rows whose text contains one of a list of names.
+
+A containment test cannot be hashed, so the plain plan is a nested-loop join
+against the broadcast name list.  That is only done after counting the names
+against a bound.  Past the bound the join is rewritten as an exact equi-join
+on q-grams: every name is keyed by its first ``Q`` characters, every text emits
+the ``Q``-gram at each position, the two meet on (keys, q-gram) and each
+candidate is verified at its position.  Names shorter than ``Q`` form a set
+bounded by the alphabet, so they stay on the broadcast path.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Q = 3
+
+
+def _broadcast_pairs(hay: DataFrame, needles: DataFrame, hay_col: str, needle_col: str, keys: list[str],
+                     how: str) -> DataFrame:
+    cond = [hay[k] == needles[k] for k in keys] + [F.instr(hay[hay_col], needles[needle_col]) > 0]
+    joined = hay.join(F.broadcast(needles), cond, how)
+    if how == "inner":
+        joined = joined.drop(*[needles[k] for k in keys])
+    return joined
+
+
+def _qgram_pairs(hay: DataFrame, needles: DataFrame, hay_col: str, needle_col: str, keys: list[str],
+                 id_cols: list[str]) -> DataFrame:
+    """(id_cols, needle) for every containment, through an equi-join on q-grams."""
+    long_needles = (needles.filter(F.length(needle_col) >= Q)
+                    .select(*keys, needle_col, F.substring(needle_col, 1, Q).alias("_gram")))
+    positions = (hay.filter(F.length(hay_col) >= Q)
+                 .select(*id_cols, *[F.col(k).alias(k) for k in keys if k not in id_cols], hay_col,
+                         F.explode(F.sequence(F.lit(1), F.length(hay_col) - Q + 1)).alias("_pos"))
+                 .withColumn("_gram", F.substring(hay_col, F.col("_pos"), Q)))
+    found = (positions.join(long_needles, keys + ["_gram"], "inner")
+             .filter(F.substring(F.col(hay_col), F.col("_pos"), F.length(needle_col)) == F.col(needle_col))
+             .select(*id_cols, needle_col).distinct())
+    short_needles = needles.filter(F.length(needle_col) < Q)
+    short = _broadcast_pairs(hay.select(*id_cols, *[k for k in keys if k not in id_cols], hay_col),
+                             short_needles, hay_col, needle_col, keys, "inner").select(*id_cols, needle_col)
+    return found.unionByName(short).distinct()
+
+
+def substring_semi_join(hay: DataFrame, needles: DataFrame, hay_col: str, needle_col: str, keys: list[str],
+                        max_broadcast: int = 100000, id_cols: list[str] | None = None) -> DataFrame:
+    """Rows of ``hay`` whose ``hay_col`` contains some needle with equal ``keys``.
+
+    ``id_cols`` must identify a hay row; they are needed only past the bound.
+    """
+    needles = needles.select(*keys, needle_col).distinct()
+    if needles.count() <= max_broadcast:
+        return _broadcast_pairs(hay, needles, hay_col, needle_col, keys, "left_semi")
+    id_cols = id_cols or ["event_id"]
+    pairs = _qgram_pairs(hay, needles, hay_col, needle_col, keys, id_cols).select(*id_cols).distinct()
+    return hay.join(pairs, id_cols, "left_semi")
+
+
+def substring_pairs(hay: DataFrame, needles: DataFrame, hay_col: str, needle_col: str, keys: list[str],
+                    id_cols: list[str], max_broadcast: int = 100000) -> DataFrame:
+    """Every (hay row, needle) pair where the text contains the needle."""
+    needles = needles.select(*keys, needle_col).distinct()
+    if needles.count() <= max_broadcast:
+        return _broadcast_pairs(hay, needles, hay_col, needle_col, keys, "inner")
+    pairs = _qgram_pairs(hay, needles, hay_col, needle_col, keys, id_cols)
+    return hay.join(pairs, id_cols, "inner")
