@@ -41,3 +41,15 @@ FROM walk WHERE level >= 3 AND object_type IN ('U', 'V')"""
 REACHABLE_OBJECTS_SQL = (_CLOSURE.replace("[r.root, e.dst]", "[e.dst]")
                          .replace(" WHERE e.dst <> r.root", "")) + """
 SELECT database_name, root_name, object_name, object_type, min(level) AS min_level FROM walk GROUP BY ALL"""
+
+DEPENDENCY_CYCLES_SQL = "WITH RECURSIVE " + _EDGES + """,
+pp AS (SELECT DISTINCT object_id AS src, referenced_id AS dst FROM edges
+       WHERE object_type = 'P' AND referenced_type = 'P'),
+reach(src, dst) AS (SELECT src, dst FROM pp UNION SELECT r.src, p.dst FROM reach r JOIN pp p ON p.src = r.dst),
+mutual AS (SELECT a.src AS node, a.dst AS other FROM reach a JOIN reach b ON a.src = b.dst AND a.dst = b.src),
+grp AS (SELECT node, least(node, min(other)) AS group_id FROM mutual GROUP BY node),
+sizes AS (SELECT group_id, count(*) AS size FROM grp GROUP BY group_id),
+names AS (SELECT DISTINCT object_id, database_name, object_name FROM edges)
+SELECT n.database_name, g.node AS object_id, n.object_name AS procedure_name, g.group_id, s.size
+FROM grp g JOIN sizes s USING (group_id) JOIN names n ON n.object_id = g.node
+WHERE s.size >= 2 OR EXISTS (SELECT 1 FROM pp WHERE pp.src = g.node AND pp.dst = g.node)"""

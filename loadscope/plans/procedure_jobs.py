@@ -240,3 +240,26 @@ def parse_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated or incomplete candidate keys in the procedure lists."""
     return L.key_violations(Tables(spark, tables_dir).name_lists)
+
+
+def unknown_list_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List lines naming no table or procedure of their database."""
+    t = Tables(spark, tables_dir)
+    return L.unknown_list_names(t.name_lists, t.catalog_objects, t.catalog_schemas)
+
+
+def table_cpu_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table, the week's CPU of the procedures that use it directly (each counted in full per table)."""
+    from loadscope.operators.dependencies import dependency_edges
+
+    t = Tables(spark, tables_dir)
+    cpu = (P.interval_activity(_resolved(t)).groupBy(*P.PROC_KEY)
+           .agg(F.sum("worker_time").cast("long").alias("cpu")))
+    procs = catalog_procedures(t.catalog_objects, t.catalog_schemas, ("P", "PC")).select("object_id", *P.PROC_KEY)
+    active = cpu.join(procs, P.PROC_KEY).select("object_id", "cpu")
+    uses = (dependency_edges(t.object_dependencies, t.catalog_objects)
+            .filter((F.col("object_type") == "P") & (F.col("referenced_type") == "U"))
+            .select("object_id", "database_name", "referenced_id", "referenced_name"))
+    return (uses.join(active, "object_id")
+            .groupBy("database_name", F.col("referenced_id").alias("object_id"), F.col("referenced_name").alias("table_name"))
+            .agg(F.count_distinct("object_id").alias("procedures"), F.sum("cpu").cast("long").alias("worker_time")))

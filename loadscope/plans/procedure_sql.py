@@ -262,3 +262,35 @@ counted AS (SELECT database_name, schema_name, procedure_name, stage, count(*) A
 SELECT database_name, schema_name, procedure_name, stage, 'repeat' AS kind, n AS count FROM counted WHERE n > 1
 UNION ALL
 SELECT database_name, schema_name, procedure_name, stage, 'null' AS kind, n AS count FROM counted WHERE m"""
+
+UNKNOWN_LIST_NAMES_SQL = "WITH " + _PARSED + """,
+lines AS (SELECT DISTINCT list_name, database_name, line_no, line FROM name_lists WHERE trim(line) <> ''),
+procs AS (SELECT DISTINCT o.database_name, lower(rtrim(s.name)) AS s, lower(rtrim(o.name)) AS p
+          FROM catalog_objects o JOIN (SELECT DISTINCT database_name, schema_id, name FROM catalog_schemas) s
+            ON s.database_name = o.database_name AND s.schema_id = o.schema_id
+          WHERE trim(o.type) IN ('P', 'PC'))
+SELECT l.list_name, l.database_name, l.line_no, l.line FROM lines l
+WHERE l.list_name = 'tracked_tables' AND NOT EXISTS (
+  SELECT 1 FROM catalog_objects o WHERE trim(o.type) = 'U' AND o.database_name = l.database_name
+  AND lower(rtrim(o.name)) = lower(rtrim(l.line)))
+UNION ALL
+SELECT l.list_name, l.database_name, l.line_no, l.line FROM parsed x
+JOIN lines l USING (list_name, database_name, line_no)
+WHERE NOT EXISTS (SELECT 1 FROM procs p WHERE p.database_name = x.database_name
+  AND p.s = lower(rtrim(x.schema_name)) AND p.p = lower(rtrim(x.procedure_name)))"""
+
+TABLE_CPU_ATTRIBUTION_SQL = "WITH " + _ACTIVITY + """,
+cpu AS (SELECT database_name, schema_name, procedure_name, sum(worker_time) AS cpu FROM activity GROUP BY ALL),
+procs AS (SELECT o.object_id, o.database_name, s.name AS schema_name, o.name AS procedure_name
+          FROM catalog_objects o JOIN (SELECT DISTINCT database_name, schema_id, name FROM catalog_schemas) s
+            ON s.database_name = o.database_name AND s.schema_id = o.schema_id WHERE trim(o.type) IN ('P', 'PC')),
+uses AS (SELECT DISTINCT u.object_id, r.object_id AS table_id, r.name AS table_name, u.database_name
+         FROM (SELECT DISTINCT object_id, referenced_major_id FROM object_dependencies) d
+         JOIN catalog_objects u ON u.object_id = d.object_id AND trim(u.type) = 'P'
+         JOIN catalog_objects r ON r.object_id = d.referenced_major_id AND trim(r.type) = 'U'
+         WHERE u.database_name = r.database_name)
+SELECT x.database_name, x.table_id AS object_id, x.table_name, count(DISTINCT x.object_id) AS procedures,
+       CAST(sum(c.cpu) AS BIGINT) AS worker_time
+FROM uses x JOIN procs p ON p.object_id = x.object_id
+JOIN cpu c ON c.database_name = p.database_name AND c.schema_name = p.schema_name AND c.procedure_name = p.procedure_name
+GROUP BY x.database_name, x.table_id, x.table_name"""

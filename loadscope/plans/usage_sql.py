@@ -150,3 +150,5 @@ SELECT feed, database_name, count(DISTINCT object_id) AS missing_ids, count(*) A
 FROM feeds f
 WHERE NOT EXISTS (SELECT 1 FROM catalog_objects c WHERE c.object_id = f.object_id AND c.database_name = f.database_name)
 GROUP BY feed, database_name"""
+
+STREAM_TABLE_USAGE_SQL = _TRACKED_CHAIN + " SELECT * FROM read_deltas UNION ALL SELECT * FROM write_deltas"

@@ -97,3 +97,28 @@ def tracked_tables(name_lists: DataFrame) -> DataFrame:
             .select("database_name", norm("line").alias("table_norm"))
             .filter(F.col("table_norm") != "")
             .distinct())
+
+
+def unknown_list_names(name_lists: DataFrame, catalog_objects: DataFrame, catalog_schemas: DataFrame) -> DataFrame:
+    """List lines that name no object of the expected kind in their database.
+
+    Tracked-table lines must name a user table; procedure list lines, split as
+    :func:`parse_candidates` splits them, must name a procedure (P or PC) with
+    that schema.  Names are compared normalized; blank lines are skipped.
+    """
+    from loadscope.operators.catalog import procedures, user_tables
+
+    lines = list_lines(name_lists, "tracked_tables", *STAGE_OF_LIST).filter(F.trim("line") != "")
+    tables = user_tables(catalog_objects).select(F.col("table_database").alias("database_name"), "table_norm").distinct()
+    bad_tables = (lines.filter(F.col("list_name") == "tracked_tables").withColumn("table_norm", norm("line"))
+                  .join(tables, ["database_name", "table_norm"], "left_anti")
+                  .select("list_name", "database_name", "line_no", "line"))
+    procs = (procedures(catalog_objects, catalog_schemas, ("P", "PC"))
+             .select("database_name", norm("schema_name").alias("s"), norm("procedure_name").alias("p")).distinct())
+    parsed = (parse_candidates(name_lists).select("list_name", "database_name", "line_no",
+                                                  norm("schema_name").alias("s"), norm("procedure_name").alias("p")))
+    bad_procs = (parsed.join(procs, ["database_name", "s", "p"], "left_anti")
+                 .join(lines.select("list_name", "database_name", "line_no", "line"),
+                       ["list_name", "database_name", "line_no"])
+                 .select("list_name", "database_name", "line_no", "line"))
+    return bad_tables.unionByName(bad_procs)
