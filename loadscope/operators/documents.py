@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from loadscope.functions import xmldoc
 from loadscope.operators.joins import substring_pairs
+from loadscope.session import ship_package
 
 TRACE_EXTENSIONS = r"(?i)\.(rml|bece)$"
 
@@ -42,6 +43,7 @@ def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def check_documents(documents: DataFrame) -> DataFrame:
     """(kind, path, well_formed, root_name, namespace) per document row."""
+    ship_package(documents.sparkSession)
     return documents.select("kind", "path", "content").mapInPandas(_check, CHECK_SCHEMA)
 
 
@@ -54,6 +56,7 @@ def _commands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def trace_commands(trace_documents: DataFrame) -> DataFrame:
     """Every CMD element of the .rml and .bece documents, with its text and its parent's text."""
     docs = trace_documents.filter(F.col("path").rlike(TRACE_EXTENSIONS)).select("path", "content")
+    ship_package(trace_documents.sparkSession)
     return docs.mapInPandas(_commands, COMMAND_SCHEMA)
 
 
@@ -92,6 +95,7 @@ def plan_leaf_costs(plan_documents: DataFrame) -> DataFrame:
     The rank is computed with the leaves while the document is parsed, so no
     window shuffle is needed.  Costs become exact DECIMAL(28,12).
     """
+    ship_package(plan_documents.sparkSession)
     leaves = plan_documents.select("path", "content").mapInPandas(_leaves, LEAF_SCHEMA)
     return leaves.select("path", "node_id", "physical_op",
                          F.expr("try_cast(cost_text as decimal(28,12))").alias("cost"), "rank")

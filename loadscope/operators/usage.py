@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from loadscope.functions.names import norm
 from loadscope.operators.catalog import user_tables
+from loadscope.session import ship_package
 
 USAGE_KEY = ["database_name", "object_id", "index_id", "poll_ts", "server_name"]
 INDEX_KEY = ["database_name", "object_id", "index_id"]
@@ -159,6 +160,7 @@ def deltas_per_poll(totals: DataFrame, polls: DataFrame) -> DataFrame:
     total).  Each table is one group holding one row per poll, folded in poll
     order inside the group.
     """
+    ship_package(totals.sparkSession)
     with_prev = totals.join(polls, ["server_name", "poll_ts"], "inner")
     return (with_prev.select("server_name", "database_name", "table_name", "poll_ts", "prev_poll",
                              "last_action_time", "total")

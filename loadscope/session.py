@@ -69,3 +69,36 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the work folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Operators that run pandas functions on executors call this first.  The
+    package is zipped once per application and added with ``addPyFile``, so
+    the workers do not depend on the driver's working directory or on an
+    install on every node.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    base = work_dir(spark)
+    local_base = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local_base or not os.path.isdir(local_base):
+        local_base = tempfile.mkdtemp(prefix="loadscope-code-")
+    target = os.path.join(local_base, f"loadscope-code-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

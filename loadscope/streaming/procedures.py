@@ -16,6 +16,7 @@ from loadscope.operators.catalog import named_objects
 from loadscope.plans.procedure_jobs import upsert_procedure_stats
 from loadscope.sources import lists as L
 from loadscope.sources import stored
+from loadscope.session import ship_package
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
 
@@ -144,6 +145,7 @@ def _fold_procedure(key, chunks: Iterator[pd.DataFrame], state):
 
 def activity_stream(snapshots: DataFrame, catalog_objects: DataFrame, catalog_schemas: DataFrame) -> DataFrame:
     """Per-poll procedure load rows of a snapshot stream; state per plan, grouped by procedure."""
+    ship_package(snapshots.sparkSession)
     resolved = _resolve_stream(snapshots, catalog_objects, catalog_schemas)
     return (resolved.groupBy("server_name", "database_name", "schema_name", "procedure_name")
             .applyInPandasWithState(_fold_procedure, ACTIVITY_SCHEMA, PLAN_STATE_SCHEMA, "append",

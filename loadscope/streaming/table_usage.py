@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from loadscope.operators.catalog import user_tables
 from loadscope.operators.usage import HISTORY_COLUMNS, USAGE_KEY
 from loadscope.sources import lists as L
+from loadscope.session import ship_package
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
 
@@ -91,6 +92,7 @@ def _fold_server(key, chunks: Iterator[pd.DataFrame], state):
 def usage_stream(usage: DataFrame, catalog_partitions: DataFrame, catalog_objects: DataFrame,
                  tracked: DataFrame) -> DataFrame:
     """Read and write delta rows of a usage stream against static catalog and lists."""
+    ship_package(usage.sparkSession)
     index_tables = (catalog_partitions.select("object_id", "index_id").distinct()
                     .join(user_tables(catalog_objects).select("object_id", F.col("table_norm").alias("table_name")),
                           "object_id"))
