@@ -31,9 +31,10 @@ def source(spark: SparkSession, tables_dir: str | None, name: str, path: str | N
     return read_stream(spark, tables_dir, name, max_files_per_trigger, glob=f"{name}.parquet")
 
 
-def run_available(writer, timeout_s: int | None = None) -> None:
-    """Start a configured ``DataStreamWriter`` with ``availableNow`` and wait for it."""
+def run_available(writer, timeout_s: int | None = None):
+    """Start a configured ``DataStreamWriter`` with ``availableNow``, wait for it and return its progress reports."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
+    return query.recentProgress

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,41 +107,55 @@ _ORDER = ["execution_count", "total_physical_reads", "total_worker_time", "total
 
 
 def _fold_procedure(key, chunks: Iterator[pd.DataFrame], state):
-    """Difference each plan's counters against its last folded poll, poll by poll."""
+    """Difference each plan's counters against its last folded poll, for all new polls at once.
+
+    Rows are sorted by (plan, poll); a plan's previous counters are the row
+    before it, or the state for the plan's first new row.  Rows at or before a
+    plan's last folded poll are ignored.  Works on numpy arrays, since the
+    function runs once per procedure.
+    """
     server, database, schema, procedure = key
-    pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates(subset=["poll_ts", "plan_id"])
-    plans: dict[int, tuple[int, list[int]]] = {}
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    plan = pdf["plan_id"].to_numpy(dtype="int64")
+    poll = pdf["poll_ts"].to_numpy(dtype="datetime64[us]").astype("int64")
+    cur = np.column_stack([pdf[c].fillna(0).to_numpy(dtype="int64") for c in _ORDER])
+    order = np.lexsort((poll, plan))
+    plan, poll, cur = plan[order], poll[order], cur[order]
+    keep = np.ones(len(plan), dtype=bool)
+    keep[1:] = (plan[1:] != plan[:-1]) | (poll[1:] != poll[:-1])   # copies of a row count once
+    known: dict[int, tuple[int, list[int]]] = {}
     if state.exists:
-        ids, polls, counters = state.get
-        plans = {int(i): (int(p), [int(x) for x in c]) for i, p, c in zip(ids, polls, counters)}
-    pdf = pdf.assign(_us=pdf["poll_ts"].map(lambda ts: int(pd.Timestamp(ts).value // 1000)))
-    for c in _ORDER:
-        pdf[c] = pdf[c].fillna(0).astype("int64")
-    out = []
-    for poll_us, rows in sorted(pdf.groupby("_us"), key=lambda kv: kv[0]):
-        sums = [0, 0, 0, 0]
-        new = 0
-        folded = False
-        for r in rows.itertuples(index=False):
-            pid = int(r.plan_id)
-            cur = [int(getattr(r, c)) for c in _ORDER]
-            if pid in plans:
-                last_poll, prev = plans[pid]
-                if poll_us <= last_poll:
-                    continue
-                d = [max(a - b, 0) for a, b in zip(cur, prev)]
-            else:
-                d = cur
-                new += 1
-            plans[pid] = (poll_us, cur)
-            sums = [s + x for s, x in zip(sums, d)]
-            folded = True
-        if folded:
-            out.append((server, database, schema, procedure, pd.Timestamp(poll_us * 1000), new, *sums))
-    ids = list(plans.keys())
-    state.update((ids, [plans[i][0] for i in ids], [plans[i][1] for i in ids]))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in ACTIVITY_SCHEMA.fields])
+        ids, last_polls, counters = state.get
+        known = {int(i): (int(p), [int(x) for x in c]) for i, p, c in zip(ids, last_polls, counters)}
+        last = np.array([known.get(int(p), (np.iinfo("int64").min, None))[0] for p in plan], dtype="int64")
+        keep &= poll > last
+    plan, poll, cur = plan[keep], poll[keep], cur[keep]
+    if len(plan) == 0:
+        return
+    first = np.ones(len(plan), dtype=bool)
+    first[1:] = plan[1:] != plan[:-1]
+    prev = np.empty_like(cur)
+    prev[1:] = cur[:-1]
+    is_new = first.copy()
+    for i in np.flatnonzero(first):
+        entry = known.get(int(plan[i]))
+        if entry is not None:
+            prev[i] = entry[1]
+            is_new[i] = False
+    delta = np.where(is_new[:, None], cur, np.maximum(cur - prev, 0))
+    by_poll = np.argsort(poll, kind="stable")
+    polls, starts = np.unique(poll[by_poll], return_index=True)
+    sums = np.add.reduceat(delta[by_poll], starts, axis=0)
+    new_plans = np.add.reduceat(is_new[by_poll].astype("int64"), starts)
+    last_rows = np.flatnonzero(np.append(plan[1:] != plan[:-1], True))
+    for i in last_rows:
+        known[int(plan[i])] = (int(poll[i]), [int(x) for x in cur[i]])
+    ids = list(known.keys())
+    state.update((ids, [known[i][0] for i in ids], [known[i][1] for i in ids]))
+    yield pd.DataFrame({
+        "server_name": server, "database_name": database, "schema_name": schema, "procedure_name": procedure,
+        "poll_ts": pd.to_datetime(polls, unit="us"), "new_plans": new_plans,
+        "executions": sums[:, 0], "physical_reads": sums[:, 1], "worker_time": sums[:, 2], "elapsed_time": sums[:, 3]})
 
 
 def activity_stream(snapshots: DataFrame, catalog_objects: DataFrame, catalog_schemas: DataFrame) -> DataFrame:

@@ -38,55 +38,63 @@ STATE_SCHEMA = T.StructType([
 _SEP = "\x1f"
 
 
-def _us(ts: pd.Timestamp) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
 def _fold_server(key, chunks: Iterator[pd.DataFrame], state):
-    """Fold one server's new polls, in poll order, into its delta state."""
+    """Fold one server's new polls, in poll order, into its delta state.
+
+    All new polls of the batch are handled together: each row gets its
+    server's previous poll, the recency gate and the per-table totals are
+    computed column-wise, and each table's running maximum starts from the
+    state's largest emitted total.
+    """
     server = key[0]
-    pdf = pd.concat(list(chunks), ignore_index=True)
+    pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates(subset=USAGE_KEY)
     if state.exists:
         last_us, keys, maxes = state.get
         maxima = dict(zip(keys, maxes))
     else:
         last_us, maxima = None, {}
-    pdf = pdf.drop_duplicates(subset=USAGE_KEY)
-    poll_us = pdf["poll_ts"].map(_us)
+    pdf = pdf.assign(poll_us=pdf["poll_ts"].astype("datetime64[us]").astype("int64"))
     if last_us is not None:
-        pdf = pdf[poll_us > last_us]
+        pdf = pdf[pdf["poll_us"] > last_us]
     if pdf.empty:
         return
-    prev = None if last_us is None else pd.Timestamp(last_us * 1000)
-    out = []
+    polls = sorted(pdf["poll_us"].unique())
+    previous = dict(zip(polls, [last_us] + polls[:-1]))
     tracked = pdf[pdf["table_name"].notna() & pdf["tracked"].eq(True)]
-    for poll in sorted(pdf["poll_ts"].unique()):
-        poll = pd.Timestamp(poll)
-        rows = tracked[tracked["poll_ts"] == poll]
-        for action, ts_col in (("read", "last_user_seek"), ("write", "last_user_update")):
-            ts = rows[ts_col]
-            gate = ts.notna() if prev is None else ts.notna() & (ts >= prev)
-            sel = rows[gate]
-            if sel.empty:
-                continue
-            if action == "read":
-                amount = sel["user_seeks"].fillna(0) + sel["user_scans"].fillna(0) + sel["user_lookups"].fillna(0)
-            else:
-                amount = sel["user_updates"].fillna(0)
-            grouped = (sel.assign(_amount=amount.astype("int64"))
-                       .groupby(["database_name", "table_name"], sort=True)
-                       .agg(total=("_amount", "sum"), last_action_time=(ts_col, "max")).reset_index())
-            for r in grouped.itertuples(index=False):
-                k = _SEP.join((action, r.database_name, r.table_name))
-                delta = int(r.total) - maxima.get(k, 0)
-                if delta > 0:
-                    out.append((server, r.database_name, r.table_name, action, poll, r.last_action_time,
-                                int(r.total), delta))
-                    maxima[k] = int(r.total)
-        prev = poll
-    state.update((_us(prev), list(maxima.keys()), list(maxima.values())))
-    if out:
-        yield pd.DataFrame(out, columns=HISTORY_COLUMNS)
+    tracked = tracked.assign(prev_us=tracked["poll_us"].map(previous).astype("float64"))
+    frames = []
+    for action, ts_col in (("read", "last_user_seek"), ("write", "last_user_update")):
+        ts = tracked[ts_col]
+        ts_us = ts.astype("datetime64[us]").astype("int64").where(ts.notna())
+        gate = ts.notna() & (tracked["prev_us"].isna() | (ts_us >= tracked["prev_us"]))
+        sel = tracked[gate]
+        if sel.empty:
+            continue
+        if action == "read":
+            amount = sel["user_seeks"].fillna(0) + sel["user_scans"].fillna(0) + sel["user_lookups"].fillna(0)
+        else:
+            amount = sel["user_updates"].fillna(0)
+        totals = (sel.assign(amount=amount.astype("int64"))
+                  .groupby(["database_name", "table_name", "poll_us"], sort=True)
+                  .agg(total=("amount", "sum"), last_action_time=(ts_col, "max")).reset_index())
+        totals["action"] = action
+        names = action + _SEP + totals["database_name"] + _SEP + totals["table_name"]
+        start = names.map(maxima).fillna(0).astype("int64")
+        earlier = totals.groupby(["database_name", "table_name"])["total"].cummax()
+        earlier = earlier.groupby([totals["database_name"], totals["table_name"]]).shift(1)
+        prior = earlier.fillna(0).astype("int64").combine(start, max)
+        totals["delta"] = totals["total"] - prior
+        for name, best in zip(names, totals.groupby(names)["total"].transform("max")):
+            maxima[name] = max(maxima.get(name, 0), int(best))
+        frames.append(totals[totals["delta"] > 0])
+    state.update((int(polls[-1]), list(maxima.keys()), [int(v) for v in maxima.values()]))
+    if frames:
+        out = pd.concat(frames, ignore_index=True)
+        yield pd.DataFrame({
+            "server_name": server, "database_name": out["database_name"], "table_name": out["table_name"],
+            "action": out["action"], "poll_ts": pd.to_datetime(out["poll_us"], unit="us"),
+            "last_action_time": out["last_action_time"], "total": out["total"].astype("int64"),
+            "delta": out["delta"].astype("int64")})
 
 
 def usage_stream(usage: DataFrame, catalog_partitions: DataFrame, catalog_objects: DataFrame,
