@@ -28,7 +28,10 @@ def resolve_procedures(procedure_snapshots: DataFrame, catalog_objects: DataFram
     Copies of a row count once; rows whose (object_id, database_name) is not in
     the catalog, and CLR procedures, drop.  Counters pass unchanged.
     """
+    # One shuffle by (server, database, poll) serves both the copy removal here and the
+    # per-poll roll-up after it: both group on keys that contain these three columns.
     rows = (procedure_snapshots.filter(F.trim("type") == "P")
+            .repartition("server_name", "database_name", "poll_ts")
             .dropDuplicates(SNAPSHOT_KEY))
     names = named_objects(catalog_objects, catalog_schemas).select(
         "object_id", "database_name", "schema_name", F.col("name").alias("procedure_name"))
@@ -43,12 +46,15 @@ def peak_flag(ts, start: int = PEAK_START, end: int = PEAK_END):
 
 
 def procedure_rollup(resolved: DataFrame, peak_start: int = PEAK_START, peak_end: int = PEAK_END) -> DataFrame:
-    """Per poll and procedure, across its plans: latest times, summed counters, peak flag."""
+    """Per poll and procedure, across its plans: latest times, summed counters, peak flag.
+
+    Resolved rows are one per plan and poll, so counting rows counts distinct plans.
+    """
     sums = [F.sum(F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in COUNTERS]
     return (resolved.groupBy("server_name", "database_name", "poll_ts", "schema_name", "procedure_name")
             .agg(F.max("cached_time").alias("cache_creation_date"),
                  F.max("last_execution_time").alias("last_execution_date"),
-                 F.count_distinct("plan_id").alias("plans"), *sums)
+                 F.count(F.lit(1)).alias("plans"), *sums)
             .withColumn("peak", peak_flag(F.col("last_execution_date"), peak_start, peak_end))
             .select("server_name", "database_name", "poll_ts", "schema_name", "procedure_name",
                     "cache_creation_date", "last_execution_date", "plans", "peak", *COUNTERS))

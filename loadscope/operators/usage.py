@@ -30,7 +30,9 @@ HISTORY_COLUMNS = ["server_name", "database_name", "table_name", "action", "poll
 
 def distinct_usage(usage: DataFrame) -> DataFrame:
     """Usage rows with copies removed (copies are equal on the usage key)."""
-    return usage.dropDuplicates(USAGE_KEY)
+    # Partitioned by (server, database, poll): the per-poll table totals group on keys
+    # containing these columns, so no second shuffle is needed before them.
+    return usage.repartition("server_name", "database_name", "poll_ts").dropDuplicates(USAGE_KEY)
 
 
 def server_polls(usage: DataFrame) -> DataFrame:

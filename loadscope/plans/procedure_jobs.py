@@ -97,11 +97,15 @@ def collect_procedure_stats(spark: SparkSession, tables_dir: str, store: str | N
 
 
 def all_procedure_stats(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Cache-epoch counters of every procedure, peak flag always true (memory-pressure collection)."""
+    """Cache-epoch counters of every procedure, peak flag always true (memory-pressure collection).
+
+    With ``store``, the epochs are upserted into ``<store>/procedure_stats``, the
+    same table the stage-1 collection keeps.
+    """
     t = Tables(spark, tables_dir)
     result = P.stored_stats(_replayed(t), always_peak=True)
     if store:
-        _store_procedure_stats(spark, store, result, "all_procedure_stats")
+        _store_procedure_stats(spark, store, result)
     return result
 
 

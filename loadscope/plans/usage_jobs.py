@@ -165,7 +165,10 @@ def server_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.server_restarts(Tables(spark, tables_dir).index_usage_snapshots)
 
 
-def catalog_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and database, referenced ids the catalog does not hold."""
+def catalog_gaps(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Per feed and database, referenced ids the catalog does not hold; with ``report_path``, written there."""
     t = Tables(spark, tables_dir)
-    return R.catalog_gaps(t.procedure_snapshots, t.index_usage_snapshots, t.object_dependencies, t.catalog_objects)
+    report = R.catalog_gaps(t.procedure_snapshots, t.index_usage_snapshots, t.object_dependencies, t.catalog_objects)
+    if report_path:
+        report.write.mode("overwrite").parquet(report_path)
+    return report
