@@ -18,8 +18,9 @@ PROCEDURE_TYPES = ("P", "PC")
 
 def schemas(catalog_schemas: DataFrame) -> DataFrame:
     """Distinct (database_name, schema_id, schema_name)."""
-    return (catalog_schemas.dropDuplicates(["database_name", "schema_id"])
-            .select("database_name", "schema_id", F.col("name").alias("schema_name")))
+    # Rows equal on (database_name, schema_id) are copies, so a whole-row distinct removes them.
+    return (catalog_schemas.select("database_name", "schema_id", F.col("name").alias("schema_name"))
+            .distinct())
 
 
 def named_objects(catalog_objects: DataFrame, catalog_schemas: DataFrame) -> DataFrame:

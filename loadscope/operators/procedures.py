@@ -67,11 +67,12 @@ def replay_procedure_stats(rollup: DataFrame) -> DataFrame:
     flag is sticky (true if any poll had it).  Late polls change nothing
     because the latest poll is chosen by ``poll_ts``, not arrival.
     """
-    latest = F.max_by(F.struct("last_execution_date", *COUNTERS), "poll_ts")
+    # One max_by per column keeps every aggregation buffer fixed-width, so the
+    # aggregate stays a hash aggregate with a map-side partial step.
+    latest = [F.max_by(c, "poll_ts").alias(c) for c in ["last_execution_date", *COUNTERS]]
     return (rollup.groupBy(*EPOCH_KEY)
-            .agg(F.bool_or("peak").alias("ran_on_peak"), F.max("poll_ts").alias("poll_ts"), latest.alias("l"))
-            .select(*EPOCH_KEY, "ran_on_peak", "l.last_execution_date", "poll_ts",
-                    *[F.col("l." + c).alias(c) for c in COUNTERS]))
+            .agg(F.bool_or("peak").alias("ran_on_peak"), F.max("poll_ts").alias("poll_ts"), *latest)
+            .select(*EPOCH_KEY, "ran_on_peak", "last_execution_date", "poll_ts", *COUNTERS))
 
 
 def stored_stats(replayed: DataFrame, always_peak: bool = False) -> DataFrame:

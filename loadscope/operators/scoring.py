@@ -54,14 +54,28 @@ def _weighted(term, weight) -> F.Column:
     return F.round(term * F.lit(w), 6).cast("decimal(10,6)")
 
 
+def _with_bounds(rates: DataFrame) -> DataFrame:
+    """Rates with their database's bounds and procedure count as window aggregates.
+
+    The window is partitioned by database, the same partitioning the top cut
+    ranks in, so bounds and ranking share one shuffle.
+    """
+    w = Window.partitionBy("database_name")
+    waited = with_wait(rates)
+    return waited.select(
+        "*", F.count(F.lit(1)).over(w).alias("n"),
+        F.min("cpu_per_call").over(w).alias("min_cpu"), F.max("cpu_per_call").over(w).alias("max_cpu"),
+        F.min("reads_per_call").over(w).alias("min_reads"), F.max("reads_per_call").over(w).alias("max_reads"),
+        F.min("wait").over(w).alias("min_wait"), F.max("wait").over(w).alias("max_wait"))
+
+
 def objective_scores(rates: DataFrame, cpu=1, reads=1, wait=1) -> DataFrame:
     """Per procedure: min-max scaled CPU, read and wait terms (6 places) and their weighted sum.
 
     A term is 0 when its database's max equals its min.  Weights are decimals;
     each weighted term is rounded half-up to six places before the sum.
     """
-    bounds = metric_bounds(rates)
-    joined = with_wait(rates).join(bounds, "database_name")
+    joined = _with_bounds(rates)
     cpu_t = scaled_term(F.col("cpu_per_call"), F.col("min_cpu"), F.col("max_cpu"))
     reads_t = scaled_term(F.col("reads_per_call"), F.col("min_reads"), F.col("max_reads"))
     wait_t = scaled_term(F.col("wait"), F.col("min_wait"), F.col("max_wait"))

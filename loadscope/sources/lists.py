@@ -30,8 +30,8 @@ def read_list_file(spark, path: str, database_name: str, list_name: str) -> Data
 
 def list_lines(name_lists: DataFrame, *list_names: str) -> DataFrame:
     """Distinct rows of the named lists (copies of a line count once)."""
-    return (name_lists.filter(F.col("list_name").isin(*list_names))
-            .dropDuplicates(["list_name", "database_name", "line_no"]))
+    # Rows equal on (list_name, database_name, line_no) are copies; a whole-row distinct removes them.
+    return name_lists.filter(F.col("list_name").isin(*list_names)).distinct()
 
 
 def parse_candidates(name_lists: DataFrame) -> DataFrame:
