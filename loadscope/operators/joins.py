@@ -53,7 +53,8 @@ def substring_semi_join(hay: DataFrame, needles: DataFrame, hay_col: str, needle
     needles = needles.select(*keys, needle_col).distinct()
     if needles.count() <= max_broadcast:
         return _broadcast_pairs(hay, needles, hay_col, needle_col, keys, "left_semi")
-    id_cols = id_cols or ["event_id"]
+    if not id_cols:
+        raise ValueError("id_cols must identify a row when the name list is past the broadcast bound")
     pairs = _qgram_pairs(hay, needles, hay_col, needle_col, keys, id_cols).select(*id_cols).distinct()
     return hay.join(pairs, id_cols, "left_semi")
 

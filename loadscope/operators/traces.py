@@ -37,7 +37,8 @@ def match_finalists(filtered: DataFrame, finalists: DataFrame, max_broadcast_nam
     """
     names = finalists.select("database_name", F.lower("procedure_name").alias("needle"))
     hay = filtered.withColumn("_hay", F.lower("object_name"))
-    return substring_semi_join(hay, names, "_hay", "needle", ["database_name"], max_broadcast_names).drop("_hay")
+    return substring_semi_join(hay, names, "_hay", "needle", ["database_name"], max_broadcast_names,
+                               id_cols=["event_id"]).drop("_hay")
 
 
 def call_volume(events: DataFrame) -> DataFrame:

@@ -25,22 +25,22 @@ def ple_stream(counters: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
             .drop("_event_time"))
 
 
-def stream_ple(spark: SparkSession, tables_dir: str | None, paths: StreamPaths | None = None,
-               source_path: str | None = None, max_files_per_trigger: int | None = None,
-               processing_time: str | None = None) -> DataFrame:
-    """Append PLE samples to a parquet sink partitioned by date; returns the sink's rows.
+def _ple_writer(spark: SparkSession, tables_dir: str | None, paths: StreamPaths, source_path: str | None,
+                max_files_per_trigger: int | None):
+    samples = ple_stream(source(spark, tables_dir, "perf_counters", source_path, max_files_per_trigger))
+    return (samples.withColumn("poll_date", F.to_date("poll_ts")).writeStream.format("parquet")
+            .option("checkpointLocation", paths.checkpoint).option("path", paths.output)
+            .partitionBy("poll_date").outputMode("append"))
 
-    With ``processing_time`` (for example ``"500 milliseconds"``) the query keeps
-    running on that cadence and is returned unstarted-waited; otherwise it
-    drains what is available and stops.
-    """
+
+def stream_ple(spark: SparkSession, tables_dir: str | None, paths: StreamPaths | None = None,
+               source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append PLE samples to a parquet sink partitioned by date, draining what is available; returns the sink's rows."""
     paths = paths or StreamPaths.fresh(spark, "stream_ple")
-    samples = ple_stream(source(spark, tables_dir, "perf_counters", source_path, max_files_per_trigger))
-    writer = (samples.withColumn("poll_date", F.to_date("poll_ts")).writeStream.format("parquet")
-              .option("checkpointLocation", paths.checkpoint).option("path", paths.output)
-              .partitionBy("poll_date").outputMode("append"))
-    if processing_time:
-        writer.trigger(processingTime=processing_time).start()
-        return spark.read.parquet(paths.output).drop("poll_date")
-    run_available(writer)
+    run_available(_ple_writer(spark, tables_dir, paths, source_path, max_files_per_trigger))
     return spark.read.parquet(paths.output).select("server_name", "poll_ts", "ple")
+
+
+def start_ple(spark: SparkSession, paths: StreamPaths, source_path: str, processing_time: str = "500 milliseconds"):
+    """Start the PLE stream on a fixed cadence (the poller's 500 ms by default) and return the running query."""
+    return _ple_writer(spark, None, paths, source_path, None).trigger(processingTime=processing_time).start()
