@@ -168,3 +168,40 @@ def deltas_per_poll(totals: DataFrame, polls: DataFrame) -> DataFrame:
                              "last_action_time", "total")
             .groupBy("database_name", "table_name")
             .applyInPandas(_poll_by_poll, _PER_POLL_SCHEMA))
+
+
+def prior_readings(history: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """As-of lookup: each table's stored reading with the latest action time strictly before its cutoff.
+
+    ``history`` holds stored rows (database_name, table_name, last_action_time,
+    total); ``cutoffs`` holds (database_name, table_name, cutoff).  Among rows
+    tied on the latest time the largest total wins.  One row per table that
+    has such a reading.
+    """
+    older = (history.join(cutoffs, ["database_name", "table_name"])
+             .filter(F.col("last_action_time") < F.col("cutoff")))
+    latest = older.groupBy("database_name", "table_name").agg(F.max("last_action_time").alias("prior_time"))
+    return (older.join(latest, ["database_name", "table_name"])
+            .filter(F.col("last_action_time") == F.col("prior_time"))
+            .groupBy("database_name", "table_name").agg(F.max("total").alias("prior_total")))
+
+
+def poll_deltas(totals: DataFrame, prior: DataFrame, action: str) -> DataFrame:
+    """One poll's rows to store: total minus the prior reading (0 if none), kept when positive."""
+    return (totals.join(prior, ["database_name", "table_name"], "left")
+            .withColumn("delta", (F.col("total") - F.coalesce("prior_total", F.lit(0))).cast("long"))
+            .filter(F.col("delta") > 0)
+            .select("server_name", "database_name", "table_name", F.lit(action).alias("action"), "poll_ts",
+                    "last_action_time", "total", "delta")
+            .distinct())
+
+
+def poll_step(history: DataFrame, poll_totals: DataFrame, prev_poll, action: str) -> DataFrame:
+    """The live poller's step for one poll: rows to append to the stored history.
+
+    ``prev_poll`` is the server's previous poll time (the look-back cutoff), or
+    None at the first poll, when every stored reading is older.
+    """
+    cutoff = F.lit(prev_poll).cast("timestamp_ntz") if prev_poll is not None else F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    cutoffs = poll_totals.select("database_name", "table_name").distinct().withColumn("cutoff", cutoff)
+    return poll_deltas(poll_totals, prior_readings(history, cutoffs), action)

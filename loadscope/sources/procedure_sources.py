@@ -43,3 +43,19 @@ def non_dml_procedures(sources: DataFrame) -> DataFrame:
     fname = dml.file_name(F.col("path"))
     return (sources.filter(~dml.has_dml(F.col("text")) & ~fname.rlike(dml.REPORT_NAME_PATTERN))
             .select("path", dml.base_name(fname).alias("base_name")))
+
+
+def read_document_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """Trace or plan files of a folder as (path, content), decoded by their byte order mark.
+
+    Files starting with a UTF-16 mark are decoded as UTF-16 (the saved-plan
+    default); others as UTF-8, with a UTF-8 mark dropped.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    head = F.hex(F.substring("content", 1, 2))
+    utf8_bom = F.hex(F.substring("content", 1, 3)) == "EFBBBF"
+    body = F.when(head == "FFFE", F.decode(F.expr("substring(content, 3)"), "UTF-16LE")) \
+        .when(head == "FEFF", F.decode(F.expr("substring(content, 3)"), "UTF-16BE")) \
+        .when(utf8_bom, F.decode(F.expr("substring(content, 4)"), "UTF-8")) \
+        .otherwise(F.decode("content", "UTF-8"))
+    return files.select("path", body.alias("content"))

@@ -161,3 +161,39 @@ def test_as_of_lookup_uses_prior_before_previous_poll(spark):
                                   "server_name string, poll_ts timestamp_ntz, prev_poll timestamp_ntz")
     out = U.deltas_per_poll(totals, polls).orderBy("poll_ts").collect()
     assert [r.delta for r in out] == [100, 130]
+
+
+def test_poll_step_equals_per_poll_replay(spark):
+    # Totals of one table over five polls, with a drop after the second.
+    polls = [TS(2026, 3, 2, 0, 0, s) for s in (10, 20, 30, 40, 50)]
+    totals = [100, 130, 20, 90, 150]
+    history = spark.createDataFrame([], "database_name string, table_name string, last_action_time timestamp_ntz, total long")
+    stored = []
+    prev = None
+    for poll, total in zip(polls, totals):
+        now = spark.createDataFrame([("s", "d", "t", poll, poll - dt.timedelta(seconds=1), total)],
+                                    "server_name string, database_name string, table_name string, "
+                                    "poll_ts timestamp_ntz, last_action_time timestamp_ntz, total long")
+        new = U.poll_step(history, now, prev, "read").collect()
+        stored += [(r.total, r.delta) for r in new]
+        if new:
+            history = history.unionByName(spark.createDataFrame(
+                [(r.database_name, r.table_name, r.last_action_time, r.total) for r in new], history.schema))
+        prev = poll
+    assert stored == [(100, 100), (130, 30), (150, 20)]
+
+
+def test_document_folder_decodes_byte_order_marks(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "docs")
+    os.makedirs(folder)
+    text = "<R><Q><CMD>exec usp_1</CMD></Q></R>"
+    with open(os.path.join(folder, "a.rml"), "wb") as f:
+        f.write(b"\xff\xfe" + text.encode("utf-16-le"))
+    with open(os.path.join(folder, "b.rml"), "wb") as f:
+        f.write(b"\xef\xbb\xbf" + text.encode("utf-8"))
+    from loadscope.sources.procedure_sources import read_document_folder
+
+    contents = sorted(r.content for r in read_document_folder(spark, folder).collect())
+    assert contents == [text, text]
