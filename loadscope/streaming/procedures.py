@@ -3,33 +3,19 @@
 from __future__ import annotations
 
 import os
-from typing import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loadscope.operators import procedures as P
-from loadscope.operators.catalog import named_objects
 from loadscope.plans.procedure_jobs import upsert_procedure_stats
 from loadscope.sources import lists as L
 from loadscope.sources import stored
-from loadscope.session import ship_package
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
 
 
-def _resolve_stream(snapshots: DataFrame, catalog_objects: DataFrame, catalog_schemas: DataFrame) -> DataFrame:
-    names = named_objects(catalog_objects, catalog_schemas).select(
-        "object_id", "database_name", "schema_name", F.col("name").alias("procedure_name"))
-    return (snapshots.filter(F.trim("type") == "P").join(names, ["object_id", "database_name"], "inner")
-            .select("poll_ts", "server_name", "database_name", "schema_name", "procedure_name", "plan_id",
-                    "cached_time", "last_execution_time", *P.COUNTERS))
-
-
 def _previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
     """Highest complete version written by an earlier batch."""
     jvm = spark.sparkContext._jvm
@@ -92,89 +78,75 @@ def stream_procedure_stats(spark: SparkSession, tables_dir: str, paths: StreamPa
     return stored.read_latest(spark, table_dir)
 
 
-ACTIVITY_SCHEMA = T.StructType([
+PLAN_STATE = T.StructType([
     T.StructField("server_name", T.StringType()), T.StructField("database_name", T.StringType()),
-    T.StructField("schema_name", T.StringType()), T.StructField("procedure_name", T.StringType()),
-    T.StructField("poll_ts", T.TimestampNTZType()), T.StructField("new_plans", T.LongType()),
-    T.StructField("executions", T.LongType()), T.StructField("physical_reads", T.LongType()),
-    T.StructField("worker_time", T.LongType()), T.StructField("elapsed_time", T.LongType())])
-
-PLAN_STATE_SCHEMA = T.StructType([
-    T.StructField("plan_ids", T.ArrayType(T.LongType())), T.StructField("last_polls", T.ArrayType(T.LongType())),
-    T.StructField("counters", T.ArrayType(T.ArrayType(T.LongType())))])
-
-_ORDER = ["execution_count", "total_physical_reads", "total_worker_time", "total_elapsed_time"]
+    T.StructField("plan_id", T.LongType()), T.StructField("last_poll", T.TimestampNTZType()),
+    *[T.StructField(c, T.LongType()) for c in P.COUNTERS]])
 
 
-def _fold_procedure(key, chunks: Iterator[pd.DataFrame], state):
-    """Difference each plan's counters against its last folded poll, for all new polls at once.
+def fold_activity_batch(batch: DataFrame, plans: DataFrame, catalog_objects: DataFrame,
+                        catalog_schemas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(activity rows, new plan state) after folding one batch of snapshot rows.
 
-    Rows are sorted by (plan, poll); a plan's previous counters are the row
-    before it, or the state for the plan's first new row.  Rows at or before a
-    plan's last folded poll are ignored.  Works on numpy arrays, since the
-    function runs once per procedure.
+    The state holds each plan's counters at its last folded poll.  It is put
+    in front of the batch's rows as the plan's previous reading, the batch
+    rows are differenced per plan in poll order (the batch job's window), and
+    rows at or before a plan's last folded poll are ignored.
     """
-    server, database, schema, procedure = key
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    plan = pdf["plan_id"].to_numpy(dtype="int64")
-    poll = pdf["poll_ts"].to_numpy(dtype="datetime64[us]").astype("int64")
-    cur = np.column_stack([pdf[c].fillna(0).to_numpy(dtype="int64") for c in _ORDER])
-    order = np.lexsort((poll, plan))
-    plan, poll, cur = plan[order], poll[order], cur[order]
-    keep = np.ones(len(plan), dtype=bool)
-    keep[1:] = (plan[1:] != plan[:-1]) | (poll[1:] != poll[:-1])   # copies of a row count once
-    known: dict[int, tuple[int, list[int]]] = {}
-    if state.exists:
-        ids, last_polls, counters = state.get
-        known = {int(i): (int(p), [int(x) for x in c]) for i, p, c in zip(ids, last_polls, counters)}
-        last = np.array([known.get(int(p), (np.iinfo("int64").min, None))[0] for p in plan], dtype="int64")
-        keep &= poll > last
-    plan, poll, cur = plan[keep], poll[keep], cur[keep]
-    if len(plan) == 0:
-        return
-    first = np.ones(len(plan), dtype=bool)
-    first[1:] = plan[1:] != plan[:-1]
-    prev = np.empty_like(cur)
-    prev[1:] = cur[:-1]
-    is_new = first.copy()
-    for i in np.flatnonzero(first):
-        entry = known.get(int(plan[i]))
-        if entry is not None:
-            prev[i] = entry[1]
-            is_new[i] = False
-    delta = np.where(is_new[:, None], cur, np.maximum(cur - prev, 0))
-    by_poll = np.argsort(poll, kind="stable")
-    polls, starts = np.unique(poll[by_poll], return_index=True)
-    sums = np.add.reduceat(delta[by_poll], starts, axis=0)
-    new_plans = np.add.reduceat(is_new[by_poll].astype("int64"), starts)
-    last_rows = np.flatnonzero(np.append(plan[1:] != plan[:-1], True))
-    for i in last_rows:
-        known[int(plan[i])] = (int(poll[i]), [int(x) for x in cur[i]])
-    ids = list(known.keys())
-    state.update((ids, [known[i][0] for i in ids], [known[i][1] for i in ids]))
-    yield pd.DataFrame({
-        "server_name": server, "database_name": database, "schema_name": schema, "procedure_name": procedure,
-        "poll_ts": pd.to_datetime(polls, unit="us"), "new_plans": new_plans,
-        "executions": sums[:, 0], "physical_reads": sums[:, 1], "worker_time": sums[:, 2], "elapsed_time": sums[:, 3]})
-
-
-def activity_stream(snapshots: DataFrame, catalog_objects: DataFrame, catalog_schemas: DataFrame) -> DataFrame:
-    """Per-poll procedure load rows of a snapshot stream; state per plan, grouped by procedure."""
-    ship_package(snapshots.sparkSession)
-    resolved = _resolve_stream(snapshots, catalog_objects, catalog_schemas)
-    return (resolved.groupBy("server_name", "database_name", "schema_name", "procedure_name")
-            .applyInPandasWithState(_fold_procedure, ACTIVITY_SCHEMA, PLAN_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    key = ["server_name", "database_name", "plan_id"]
+    resolved = P.resolve_procedures(batch, catalog_objects, catalog_schemas)
+    fresh = (resolved.join(plans.select(*key, "last_poll"), key, "left")
+             .filter(F.col("last_poll").isNull() | (F.col("poll_ts") > F.col("last_poll")))
+             .select("server_name", "database_name", "schema_name", "procedure_name", "plan_id", "poll_ts",
+                     *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in P.COUNTERS], F.lit(False).alias("is_state")))
+    # State rows only serve as the previous reading and are dropped before the roll-up.
+    seen = (plans.join(fresh.select(*key).distinct(), key, "left_semi")
+            .select("server_name", "database_name", F.lit(None).cast("string").alias("schema_name"),
+                    F.lit(None).cast("string").alias("procedure_name"), "plan_id",
+                    F.col("last_poll").alias("poll_ts"), *P.COUNTERS, F.lit(True).alias("is_state")))
+    plan = Window.partitionBy(*key).orderBy("poll_ts")
+    first = F.lag("poll_ts").over(plan).isNull()
+    deltas = [F.when(first, F.col(c)).otherwise(F.greatest(F.col(c) - F.lag(c).over(plan), F.lit(0))).alias(c)
+              for c in P.COUNTERS]
+    per_plan = (fresh.unionByName(seen)
+                .select("server_name", "database_name", "schema_name", "procedure_name", "poll_ts", "is_state",
+                        first.alias("is_new"), *deltas)
+                .filter(~F.col("is_state")))
+    activity = (per_plan.groupBy("server_name", "database_name", "schema_name", "procedure_name", "poll_ts")
+                .agg(F.sum(F.col("is_new").cast("long")).alias("new_plans"),
+                     F.sum("execution_count").cast("long").alias("executions"),
+                     F.sum("total_physical_reads").cast("long").alias("physical_reads"),
+                     F.sum("total_worker_time").cast("long").alias("worker_time"),
+                     F.sum("total_elapsed_time").cast("long").alias("elapsed_time")))
+    latest = (fresh.groupBy(*key).agg(F.max("poll_ts").alias("last_poll"),
+                                      *[F.max_by(c, "poll_ts").alias(c) for c in P.COUNTERS]))
+    new_plans = plans.join(latest.select(*key), key, "left_anti").unionByName(latest)
+    return activity, new_plans
 
 
 def stream_procedure_activity(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                               source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append the per-poll procedure load series to a parquet sink; returns the sink's rows."""
+    """Produce the per-poll procedure load series from a snapshot stream; returns all rows produced.
+
+    Each micro-batch writes its rows to a folder named by its batch id and the
+    per-plan state as a version with the same id, so a retried batch rewrites
+    only its own output and a restart resumes after the last committed batch.
+    """
     paths = paths or StreamPaths.fresh(spark, "stream_procedure_activity")
-    rows = activity_stream(source(spark, tables_dir, "procedure_snapshots", source_path, max_files_per_trigger),
-                           read_table(spark, tables_dir, "catalog_objects"),
-                           read_table(spark, tables_dir, "catalog_schemas"))
-    writer = (rows.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
-              .option("path", paths.output).outputMode("append"))
-    run_available(writer)
-    return spark.read.parquet(paths.output)
+    rows_dir = os.path.join(paths.output, "activity")
+    state_dir = os.path.join(paths.output, "plan_state")
+    objects = read_table(spark, tables_dir, "catalog_objects")
+    schemas = read_table(spark, tables_dir, "catalog_schemas")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        plans = _previous_version(session, state_dir, batch_id)
+        if plans is None:
+            plans = session.createDataFrame([], PLAN_STATE)
+        activity, new_plans = fold_activity_batch(batch, plans, objects, schemas)
+        activity.write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id:012d}"))
+        stored.write_version(new_plans, state_dir, batch_id)
+
+    snapshots = source(spark, tables_dir, "procedure_snapshots", source_path, max_files_per_trigger)
+    run_available(snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))
+    return spark.read.parquet(rows_dir).drop("batch")

@@ -1,138 +1,116 @@
 """Continuous read and write deltas from index usage snapshots.
 
-The catalog and the tracked-table lists are static; each usage row is tagged
-with its tracked table by two stream-static left joins, so untracked rows are
-kept (narrowed to their server and poll) and the state function still sees
-every poll of the server.  State is per server: its last folded poll and, per
-(database, table, action), the largest total emitted.  Polls are summed and
-ordered inside the state function, so no streaming aggregate runs before it.
+Each micro-batch is folded with DataFrame operators (``foreachBatch``): the
+batch's polls get their server's previous poll from the server state, the same
+recency gate and per-table totals as the batch jobs are computed, and each
+table's deltas run from the largest total it has emitted.  Two small state
+tables (last poll per server; largest total per database, table and action) are
+written as a new version named by the batch id, and output rows are appended to
+the usage history by key-derived id, so a retried batch changes nothing and a
+restart from the checkpoint resumes after the last committed batch.
+
+Everything stays JVM-side and is partitioned by table or poll, so a server
+holding a large share of the rows is still spread over many tasks.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loadscope.operators.catalog import user_tables
-from loadscope.operators.usage import HISTORY_COLUMNS, USAGE_KEY
+from loadscope.operators import usage as U
 from loadscope.sources import lists as L
-from loadscope.session import ship_package
+from loadscope.sources import stored
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("server_name", T.StringType()), T.StructField("database_name", T.StringType()),
-    T.StructField("table_name", T.StringType()), T.StructField("action", T.StringType()),
-    T.StructField("poll_ts", T.TimestampNTZType()), T.StructField("last_action_time", T.TimestampNTZType()),
-    T.StructField("total", T.LongType()), T.StructField("delta", T.LongType())])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_poll_us", T.LongType()), T.StructField("keys", T.ArrayType(T.StringType())),
-    T.StructField("maxes", T.ArrayType(T.LongType()))])
-
-_SEP = "\x1f"
-
-
-def _fold_server(key, chunks: Iterator[pd.DataFrame], state):
-    """Fold one server's new polls, in poll order, into its delta state.
-
-    All new polls of the batch are handled together: each row gets its
-    server's previous poll, the recency gate and the per-table totals are
-    computed column-wise, and each table's running maximum starts from the
-    state's largest emitted total.
-    """
-    server = key[0]
-    pdf = pd.concat(list(chunks), ignore_index=True).drop_duplicates(subset=USAGE_KEY)
-    if state.exists:
-        last_us, keys, maxes = state.get
-        maxima = dict(zip(keys, maxes))
-    else:
-        last_us, maxima = None, {}
-    pdf = pdf.assign(poll_us=pdf["poll_ts"].astype("datetime64[us]").astype("int64"))
-    if last_us is not None:
-        pdf = pdf[pdf["poll_us"] > last_us]
-    if pdf.empty:
-        return
-    polls = sorted(pdf["poll_us"].unique())
-    previous = dict(zip(polls, [last_us] + polls[:-1]))
-    tracked = pdf[pdf["table_name"].notna() & pdf["tracked"].eq(True)]
-    tracked = tracked.assign(prev_us=tracked["poll_us"].map(previous).astype("float64"))
-    frames = []
-    for action, ts_col in (("read", "last_user_seek"), ("write", "last_user_update")):
-        ts = tracked[ts_col]
-        ts_us = ts.astype("datetime64[us]").astype("int64").where(ts.notna())
-        gate = ts.notna() & (tracked["prev_us"].isna() | (ts_us >= tracked["prev_us"]))
-        sel = tracked[gate]
-        if sel.empty:
-            continue
-        if action == "read":
-            amount = sel["user_seeks"].fillna(0) + sel["user_scans"].fillna(0) + sel["user_lookups"].fillna(0)
-        else:
-            amount = sel["user_updates"].fillna(0)
-        totals = (sel.assign(amount=amount.astype("int64"))
-                  .groupby(["database_name", "table_name", "poll_us"], sort=True)
-                  .agg(total=("amount", "sum"), last_action_time=(ts_col, "max")).reset_index())
-        totals["action"] = action
-        names = action + _SEP + totals["database_name"] + _SEP + totals["table_name"]
-        start = names.map(maxima).fillna(0).astype("int64")
-        earlier = totals.groupby(["database_name", "table_name"])["total"].cummax()
-        earlier = earlier.groupby([totals["database_name"], totals["table_name"]]).shift(1)
-        prior = earlier.fillna(0).astype("int64").combine(start, max)
-        totals["delta"] = totals["total"] - prior
-        for name, best in zip(names, totals.groupby(names)["total"].transform("max")):
-            maxima[name] = max(maxima.get(name, 0), int(best))
-        frames.append(totals[totals["delta"] > 0])
-    state.update((int(polls[-1]), list(maxima.keys()), [int(v) for v in maxima.values()]))
-    if frames:
-        out = pd.concat(frames, ignore_index=True)
-        yield pd.DataFrame({
-            "server_name": server, "database_name": out["database_name"], "table_name": out["table_name"],
-            "action": out["action"], "poll_ts": pd.to_datetime(out["poll_us"], unit="us"),
-            "last_action_time": out["last_action_time"], "total": out["total"].astype("int64"),
-            "delta": out["delta"].astype("int64")})
-
-
-def usage_stream(usage: DataFrame, catalog_partitions: DataFrame, catalog_objects: DataFrame,
-                 tracked: DataFrame) -> DataFrame:
-    """Read and write delta rows of a usage stream against static catalog and lists."""
-    ship_package(usage.sparkSession)
-    index_tables = (catalog_partitions.select("object_id", "index_id").distinct()
-                    .join(user_tables(catalog_objects).select("object_id", F.col("table_norm").alias("table_name")),
-                          "object_id"))
-    marks = tracked.select("database_name", F.col("table_norm").alias("table_name"), F.lit(True).alias("tracked"))
-    tagged = (usage.join(index_tables, ["object_id", "index_id"], "left")
-              .join(marks, ["database_name", "table_name"], "left"))
-    keep = F.col("tracked").isNotNull()
-    narrowed = tagged.select(
-        "server_name", "poll_ts", "database_name", "object_id", "index_id",
-        F.when(keep, F.col("table_name")).alias("table_name"), F.col("tracked"),
-        *[F.when(keep, F.col(c)).alias(c) for c in
-          ["user_seeks", "user_scans", "user_lookups", "user_updates", "last_user_seek", "last_user_update"]])
-    return narrowed.groupBy("server_name").applyInPandasWithState(
-        _fold_server, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+SERVER_STATE = T.StructType([T.StructField("server_name", T.StringType()),
+                             T.StructField("last_poll", T.TimestampNTZType())])
+TABLE_STATE = T.StructType([T.StructField("database_name", T.StringType()),
+                            T.StructField("table_name", T.StringType()),
+                            T.StructField("action", T.StringType()),
+                            T.StructField("max_total", T.LongType())])
+
+
+def _version_before(spark: SparkSession, table_dir: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The state written by the latest earlier batch, or an empty frame."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                v = int(name.split("=", 1)[1])
+                if v < batch_id and (best is None or v > best):
+                    best = v
+    if best is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(stored.version_path(table_dir, best))
+
+
+def fold_usage_batch(batch: DataFrame, servers: DataFrame, tables: DataFrame, catalog_partitions: DataFrame,
+                     catalog_objects: DataFrame, tracked: DataFrame):
+    """(history rows, new server state, new table state) after folding one batch of usage rows."""
+    rows = (U.distinct_usage(batch).join(servers, "server_name", "left")
+            .filter(F.col("last_poll").isNull() | (F.col("poll_ts") > F.col("last_poll")))
+            .drop("last_poll"))
+    batch_polls = rows.select("server_name", "poll_ts").distinct()
+    known = servers.select("server_name", F.col("last_poll").alias("poll_ts"))
+    w = Window.partitionBy("server_name").orderBy("poll_ts")
+    polls = (batch_polls.withColumn("is_new", F.lit(True))
+             .unionByName(known.withColumn("is_new", F.lit(False)))
+             .withColumn("prev_poll", F.lag("poll_ts").over(w))
+             .filter("is_new").drop("is_new"))
+    resolved = U.restrict_to_tables(U.resolve_indexes(rows, catalog_partitions, catalog_objects), tracked)
+    active = U.mark_activity(resolved, polls)
+    totals = (U.read_totals(active).withColumn("action", F.lit("read"))
+              .unionByName(U.write_totals(active).withColumn("action", F.lit("write"))))
+    key = ["database_name", "table_name", "action"]
+    earlier = Window.partitionBy(*key).orderBy("poll_ts").rowsBetween(Window.unboundedPreceding, -1)
+    with_start = totals.join(tables, key, "left")
+    prior = F.greatest(F.coalesce(F.max("total").over(earlier), F.lit(0)), F.coalesce("max_total", F.lit(0)))
+    history = (with_start.withColumn("delta", (F.col("total") - prior).cast("long")).filter(F.col("delta") > 0)
+               .select(*U.HISTORY_COLUMNS))
+    new_tables = (tables.unionByName(totals.select(*key, F.col("total").alias("max_total")))
+                  .groupBy(*key).agg(F.max("max_total").alias("max_total")))
+    new_servers = (servers.unionByName(batch_polls.select("server_name", F.col("poll_ts").alias("last_poll")))
+                   .groupBy("server_name").agg(F.max("last_poll").alias("last_poll")))
+    return history, new_servers, new_tables
 
 
 def stream_table_usage(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                        source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the usage history current from a usage snapshot stream; returns the history rows.
 
-    The sink is the usage history itself: rows carry a key-derived id and are
-    partitioned by poll date; the checkpoint makes a restart resume without
-    repeating or losing rows.
+    ``paths.output`` holds ``usage_history`` (partitioned by poll date, with a
+    key-derived id) and the versioned state tables.
     """
     paths = paths or StreamPaths.fresh(spark, "stream_table_usage")
-    rows = usage_stream(source(spark, tables_dir, "index_usage_snapshots", source_path, max_files_per_trigger),
-                        read_table(spark, tables_dir, "catalog_partitions"),
-                        read_table(spark, tables_dir, "catalog_objects"),
-                        L.tracked_tables(read_table(spark, tables_dir, "name_lists")))
-    keyed = rows.select(F.xxhash64("server_name", "database_name", "table_name", "action", "poll_ts").alias("id"),
-                        *HISTORY_COLUMNS, F.to_date("poll_ts").alias("poll_date"))
-    writer = (keyed.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
-              .option("path", paths.output).partitionBy("poll_date").outputMode("append"))
-    run_available(writer)
-    return spark.read.parquet(paths.output).select(*HISTORY_COLUMNS)
+    history_path = os.path.join(paths.output, "usage_history")
+    server_dir = os.path.join(paths.output, "state_servers")
+    table_dir = os.path.join(paths.output, "state_tables")
+    partitions = read_table(spark, tables_dir, "catalog_partitions")
+    objects = read_table(spark, tables_dir, "catalog_objects")
+    tracked = L.tracked_tables(read_table(spark, tables_dir, "name_lists"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        servers = _version_before(session, server_dir, batch_id, SERVER_STATE)
+        tables = _version_before(session, table_dir, batch_id, TABLE_STATE)
+        history, new_servers, new_tables = fold_usage_batch(batch, servers, tables, partitions, objects, tracked)
+        stored.append_history(session, U.with_history_id(history), history_path)
+        stored.write_version(new_tables, table_dir, batch_id)
+        stored.write_version(new_servers, server_dir, batch_id)
+
+    usage = source(spark, tables_dir, "index_usage_snapshots", source_path, max_files_per_trigger)
+    run_available(usage.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(history_path)
+    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        return spark.createDataFrame([], U.HISTORY_SCHEMA)
+    return spark.read.parquet(history_path).select(*U.HISTORY_COLUMNS)
