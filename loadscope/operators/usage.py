@@ -74,8 +74,15 @@ def _since(ts, prev):
     return F.coalesce(F.when(prev.isNull(), ts.isNotNull()).otherwise(ts >= prev), F.lit(False))
 
 
-def mark_activity(rows: DataFrame, polls: DataFrame) -> DataFrame:
-    """Adds the server's previous poll and whether a seek or an update happened since it."""
+def mark_activity(rows: DataFrame, polls: DataFrame, look_back: str | None = None) -> DataFrame:
+    """Adds the server's previous poll and whether a seek or an update happened since it.
+
+    With ``look_back`` (an interval such as ``"5 seconds"``) the cutoff is the
+    poll time minus that interval instead of the previous poll, as a poller
+    with a fixed look-back window computes it.
+    """
+    if look_back is not None:
+        polls = polls.withColumn("prev_poll", F.col("poll_ts") - F.expr(f"INTERVAL {look_back}"))
     return (rows.join(polls, ["server_name", "poll_ts"], "inner")
             .withColumn("seek_active", _since(F.col("last_user_seek"), F.col("prev_poll")))
             .withColumn("update_active", _since(F.col("last_user_update"), F.col("prev_poll"))))

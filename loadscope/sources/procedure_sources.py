@@ -38,6 +38,11 @@ def flag_dml(sources: DataFrame) -> DataFrame:
                           fname.rlike(dml.REPORT_NAME_PATTERN).alias("excluded"))
 
 
+def exclude_by_name(sources: DataFrame, pattern: str = "usp_rpt") -> DataFrame:
+    """Drop files whose file name contains ``pattern`` (unanchored, any case)."""
+    return sources.filter(~dml.file_name(F.col("path")).rlike("(?i)" + pattern))
+
+
 def non_dml_procedures(sources: DataFrame) -> DataFrame:
     """Base names of read-only, non-report source files."""
     fname = dml.file_name(F.col("path"))

@@ -122,3 +122,9 @@ def test_document_checks_refuse_doctype(spark):
     rows = {r.path: (r.well_formed, r.root_name, r.namespace) for r in D.check_documents(docs).collect()}
     assert rows == {"a": (True, "R", ""), "b": (False, None, None), "c": (True, "ShowPlanXML", "urn:plan"),
                     "d": (False, None, None)}
+
+
+def test_closure_level_limit(spark):
+    closure = G.dependency_closure(_edges(spark, DIAMOND), _roots(spark), max_level=2)
+    assert max(r.level for r in closure.collect()) == 2
+    assert G.dependency_closure(_edges(spark, DIAMOND), _roots(spark)).count() == 6

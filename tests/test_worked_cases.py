@@ -197,3 +197,24 @@ def test_document_folder_decodes_byte_order_marks(spark, scratch):
 
     contents = sorted(r.content for r in read_document_folder(spark, folder).collect())
     assert contents == [text, text]
+
+
+def test_report_files_are_excluded_by_name(spark):
+    from loadscope.sources.procedure_sources import exclude_by_name
+
+    files = spark.createDataFrame([("src/d/Stored Procedures/dbo.USP_RPT_x.sql", ""),
+                                   ("src/d/Stored Procedures/dbo.usp_x.sql", "")], "path string, text string")
+    assert [r.path for r in exclude_by_name(files).collect()] == ["src/d/Stored Procedures/dbo.usp_x.sql"]
+
+
+def test_fixed_look_back_gate(spark):
+    schema = ("server_name string, database_name string, table_name string, poll_ts timestamp_ntz, "
+              "user_seeks long, user_scans long, user_lookups long, user_updates long, "
+              "last_user_seek timestamp_ntz, last_user_update timestamp_ntz")
+    rows = spark.createDataFrame([("s", "d", "t", TS(2026, 3, 2, 0, 0, 12), 5, 0, 0, 0, TS(2026, 3, 2, 0, 0, 8), None),
+                                  ("s", "d", "t", TS(2026, 3, 2, 0, 0, 12), 7, 0, 0, 0, TS(2026, 3, 2, 0, 0, 6), None)],
+                                 schema)
+    polls = spark.createDataFrame([("s", TS(2026, 3, 2, 0, 0, 12), None)],
+                                  "server_name string, poll_ts timestamp_ntz, prev_poll timestamp_ntz")
+    active = U.mark_activity(rows, polls, look_back="5 seconds")
+    assert U.read_totals(active).collect()[0].total == 5
