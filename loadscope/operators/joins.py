@@ -3,9 +3,9 @@
 A containment test cannot be hashed, so the plain plan is a nested-loop join
 against the broadcast name list.  That is only done after counting the names
 against a bound.  Past the bound the join is rewritten as an exact equi-join
-on q-grams: every name is keyed by its first ``Q`` characters, every text emits
-the ``Q``-gram at each position, the two meet on (keys, q-gram) and each
-candidate is verified at its position.  Names shorter than ``Q`` form a set
+on q-grams: every name is keyed by its rarest ``Q``-gram, every text emits the
+``Q``-gram at each position, the two meet on (keys, q-gram) and each candidate
+is verified at its position.  Names shorter than ``Q`` form a set
 bounded by the alphabet, so they stay on the broadcast path.
 """
 
@@ -28,15 +28,29 @@ def _broadcast_pairs(hay: DataFrame, needles: DataFrame, hay_col: str, needle_co
 
 def _qgram_pairs(hay: DataFrame, needles: DataFrame, hay_col: str, needle_col: str, keys: list[str],
                  id_cols: list[str]) -> DataFrame:
-    """(id_cols, needle) for every containment, through an equi-join on q-grams."""
-    long_needles = (needles.filter(F.length(needle_col) >= Q)
-                    .select(*keys, needle_col, F.substring(needle_col, 1, Q).alias("_gram")))
+    """(id_cols, needle) for every containment, through an equi-join on q-grams.
+
+    Each needle is keyed by its rarest q-gram among all needles (names often
+    share a prefix, so a fixed first q-gram would make one hot join key); a
+    text position whose q-gram matches is verified by comparing the whole
+    needle at the implied start.
+    """
+    grams = (needles.filter(F.length(needle_col) >= Q)
+             .select(*keys, needle_col,
+                     F.posexplode(F.sequence(F.lit(1), F.length(needle_col) - Q + 1)).alias("_i", "_gpos"))
+             .withColumn("_gram", F.substring(needle_col, F.col("_gpos"), Q)))
+    spread = grams.groupBy(*keys, "_gram").agg(F.count(F.lit(1)).alias("_uses"))
+    chosen = (grams.join(spread, keys + ["_gram"])
+              .groupBy(*keys, needle_col)
+              .agg(F.min_by(F.struct("_gram", "_gpos"), F.struct("_uses", "_gpos")).alias("_pick"))
+              .select(*keys, needle_col, F.col("_pick._gram").alias("_gram"), F.col("_pick._gpos").alias("_gpos")))
     positions = (hay.filter(F.length(hay_col) >= Q)
                  .select(*id_cols, *[F.col(k).alias(k) for k in keys if k not in id_cols], hay_col,
                          F.explode(F.sequence(F.lit(1), F.length(hay_col) - Q + 1)).alias("_pos"))
                  .withColumn("_gram", F.substring(hay_col, F.col("_pos"), Q)))
-    found = (positions.join(long_needles, keys + ["_gram"], "inner")
-             .filter(F.substring(F.col(hay_col), F.col("_pos"), F.length(needle_col)) == F.col(needle_col))
+    start = F.col("_pos") - F.col("_gpos") + 1
+    found = (positions.join(chosen, keys + ["_gram"], "inner")
+             .filter((start >= 1) & (F.substring(F.col(hay_col), start, F.length(needle_col)) == F.col(needle_col)))
              .select(*id_cols, needle_col).distinct())
     short_needles = needles.filter(F.length(needle_col) < Q)
     short = _broadcast_pairs(hay.select(*id_cols, *[k for k in keys if k not in id_cols], hay_col),
