@@ -55,9 +55,12 @@ def call_durations(events: DataFrame) -> DataFrame:
     """Exact median, 95th percentile and maximum duration of completed RPC calls.
 
     The quantile is the smallest duration whose cumulative share reaches the
-    target.  Durations are first counted per distinct value (map-side
-    combine), then one running sum per procedure finds the cut, so a hot
-    procedure costs one row per distinct duration, not per call.
+    target.  Durations are counted per distinct value first (map-side
+    combine).  The value counts are then range-partitioned by (procedure,
+    duration), so a procedure with many distinct durations spans several
+    partitions; each partition's share of a procedure is summed, offsets come
+    from a running sum over those few slices, and cumulative counts are
+    completed slice by slice.  No task has to hold a whole procedure.
     """
     calls = (events.filter((F.col("event_class") == RPC_COMPLETED) & F.col("object_name").isNotNull()
                            & F.col("duration").isNotNull())
@@ -65,10 +68,17 @@ def call_durations(events: DataFrame) -> DataFrame:
              .select("database_name", norm("object_name").alias("object_name"), "duration"))
     key = ["database_name", "object_name"]
     values = calls.groupBy(*key, "duration").agg(F.count(F.lit(1)).alias("k"))
-    w = Window.partitionBy(*key).orderBy("duration").rowsBetween(Window.unboundedPreceding, 0)
-    cum = values.withColumn("cum", F.sum("k").over(w)).withColumn("n", F.sum("k").over(Window.partitionBy(*key)))
+    ranged = values.repartitionByRange(*key, "duration").withColumn("slice", F.spark_partition_id())
+    slices = ranged.groupBy(*key, "slice").agg(F.sum("k").alias("slice_n"))
+    before = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (slices.withColumn("offset", F.coalesce(F.sum("slice_n").over(before), F.lit(0)))
+              .withColumn("n", F.sum("slice_n").over(Window.partitionBy(*key))))
+    inside = Window.partitionBy(*key, "slice").orderBy("duration").rowsBetween(Window.unboundedPreceding, 0)
+    cum = (ranged.withColumn("local", F.sum("k").over(inside))
+           .join(slices, key + ["slice"])
+           .withColumn("cum", F.col("offset") + F.col("local")))
     return (cum.groupBy(*key).agg(
-        F.max("n").alias("calls"),
+        F.max("n").cast("long").alias("calls"),
         F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("duration"))).alias("median"),
         F.min(F.when(F.col("cum") * 100 >= F.col("n") * 95, F.col("duration"))).alias("p95"),
         F.max("duration").alias("max_duration")))
