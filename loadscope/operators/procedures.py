@@ -193,3 +193,28 @@ def new_epochs(rollup: DataFrame) -> DataFrame:
     current = tagged.filter(F.col("poll_ts") == F.col("last_poll")).select(*EPOCH_KEY).distinct()
     stored = tagged.filter(F.col("poll_ts") < F.col("last_poll")).select(*EPOCH_KEY)
     return current.join(stored, EPOCH_KEY, "left_anti")
+
+
+def cpu_regressions(replayed: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Procedures whose latest cache epoch costs ``factor`` times more CPU per call than their earlier epochs.
+
+    One aggregation per procedure: the latest epoch's counters (by cache time)
+    and the sums over all epochs, from which the earlier epochs' pooled CPU per
+    call follows.  Epochs without executions are left out.
+    """
+    epochs = replayed.filter(F.col("execution_count") > 0)
+    per_proc = epochs.groupBy(*PROC_KEY).agg(
+        F.count(F.lit(1)).alias("epochs"),
+        F.max("cache_creation_date").alias("latest_epoch"),
+        F.max_by("total_worker_time", "cache_creation_date").alias("latest_worker"),
+        F.max_by("execution_count", "cache_creation_date").alias("latest_calls"),
+        F.sum("total_worker_time").alias("all_worker"), F.sum("execution_count").alias("all_calls"))
+    latest = F.col("latest_worker").cast("double") / F.col("latest_calls").cast("double")
+    earlier = ((F.col("all_worker") - F.col("latest_worker")).cast("double")
+               / (F.col("all_calls") - F.col("latest_calls")).cast("double"))
+    return (per_proc.filter(F.col("epochs") > 1)
+            .select(*PROC_KEY, "latest_epoch", latest.alias("latest_cpu_per_call"),
+                    earlier.alias("earlier_cpu_per_call"))
+            .filter((F.col("earlier_cpu_per_call") > 0)
+                    & (F.col("latest_cpu_per_call") >= F.col("earlier_cpu_per_call") * factor))
+            .withColumn("ratio", F.col("latest_cpu_per_call") / F.col("earlier_cpu_per_call")))

@@ -267,3 +267,12 @@ def table_cpu_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (uses.join(active, "object_id")
             .groupBy("database_name", F.col("referenced_id").alias("object_id"), F.col("referenced_name").alias("table_name"))
             .agg(F.count_distinct("object_id").alias("procedures"), F.sum("cpu").cast("long").alias("worker_time")))
+
+
+def procedure_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Procedures whose newest cache epoch uses at least twice the CPU per call of their earlier epochs.
+
+    A new plan that costs much more than the ones before it is the usual sign
+    of a plan regression worth reviewing before tuning anything else.
+    """
+    return P.cpu_regressions(_replayed(Tables(spark, tables_dir)), 2.0)

@@ -294,3 +294,19 @@ SELECT x.database_name, x.table_id AS object_id, x.table_name, count(DISTINCT x.
 FROM uses x JOIN procs p ON p.object_id = x.object_id
 JOIN cpu c ON c.database_name = p.database_name AND c.schema_name = p.schema_name AND c.procedure_name = p.procedure_name
 GROUP BY x.database_name, x.table_id, x.table_name"""
+
+PROCEDURE_REGRESSIONS_SQL = "WITH " + ROLLUP_CTE + "," + _replayed("rollup") + """,
+e AS (SELECT *, row_number() OVER (PARTITION BY database_name, schema_name, procedure_name
+                                   ORDER BY cache_creation_date DESC) AS rn
+      FROM replayed WHERE execution_count > 0),
+agg AS (
+  SELECT database_name, schema_name, procedure_name, count(*) AS epochs, max(cache_creation_date) AS latest_epoch,
+         sum(CASE WHEN rn = 1 THEN total_worker_time END) AS lw, sum(CASE WHEN rn = 1 THEN execution_count END) AS lc,
+         sum(total_worker_time) AS aw, sum(execution_count) AS ac
+  FROM e GROUP BY ALL)
+SELECT database_name, schema_name, procedure_name, latest_epoch, CAST(lw AS DOUBLE) / lc AS latest_cpu_per_call,
+       CAST(aw - lw AS DOUBLE) / (ac - lc) AS earlier_cpu_per_call,
+       (CAST(lw AS DOUBLE) / lc) / (CAST(aw - lw AS DOUBLE) / (ac - lc)) AS ratio
+FROM agg
+WHERE epochs > 1 AND CAST(aw - lw AS DOUBLE) / (ac - lc) > 0
+  AND CAST(lw AS DOUBLE) / lc >= 2.0 * (CAST(aw - lw AS DOUBLE) / (ac - lc))"""

@@ -218,3 +218,17 @@ def test_fixed_look_back_gate(spark):
                                   "server_name string, poll_ts timestamp_ntz, prev_poll timestamp_ntz")
     active = U.mark_activity(rows, polls, look_back="5 seconds")
     assert U.read_totals(active).collect()[0].total == 5
+
+
+def test_cpu_regression_of_the_newest_epoch(spark):
+    schema = ("database_name string, schema_name string, procedure_name string, cache_creation_date timestamp_ntz, "
+              "total_worker_time long, execution_count long")
+    epochs = spark.createDataFrame([
+        ("d", "dbo", "p", TS(2026, 3, 2), 1000, 10), ("d", "dbo", "p", TS(2026, 3, 3), 3000, 10),
+        ("d", "dbo", "p", TS(2026, 3, 4), 5000, 10),          # newest: 500 per call against 200 before
+        ("d", "dbo", "q", TS(2026, 3, 2), 1000, 10), ("d", "dbo", "q", TS(2026, 3, 3), 1500, 10),
+        ("d", "dbo", "r", TS(2026, 3, 2), 9000, 10)],         # one epoch only
+        schema)
+    rows = P.cpu_regressions(epochs).collect()
+    assert [(r.procedure_name, r.latest_cpu_per_call, r.earlier_cpu_per_call, r.ratio) for r in rows] == [
+        ("p", 500.0, 200.0, 2.5)]
