@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadscope.functions.clock import hour_start
 from loadscope.functions.names import norm
 from loadscope.operators.catalog import named_objects
 
@@ -155,7 +156,7 @@ def interval_activity(resolved: DataFrame) -> DataFrame:
 
 def hourly_load(activity: DataFrame) -> DataFrame:
     """Interval activity summed per procedure and wall-clock hour."""
-    return (activity.withColumn("hour", F.date_trunc("hour", "poll_ts"))
+    return (activity.withColumn("hour", hour_start("poll_ts"))
             .groupBy(*PROC_KEY, "hour")
             .agg(F.count(F.lit(1)).alias("polls"),
                  *[F.sum(c).cast("long").alias(c) for c in

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadscope.functions.clock import hour_start
 from loadscope.functions.names import norm
 from loadscope.operators.joins import substring_semi_join
 
@@ -46,7 +47,7 @@ def call_volume(events: DataFrame) -> DataFrame:
     calls = (events.filter((F.col("event_class") == RPC_COMPLETED) & F.col("object_name").isNotNull())
              .dropDuplicates(["event_id"]))
     return (calls.groupBy("server_name", "database_name", norm("object_name").alias("object_name"),
-                          F.date_trunc("hour", "event_time").alias("hour"))
+                          hour_start("event_time").alias("hour"))
             .agg(F.count(F.lit(1)).alias("calls"),
                  *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ["duration", "cpu", "reads"]]))
 
