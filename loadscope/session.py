@@ -77,22 +77,25 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session.
 
-    Operators that run pandas functions on executors call this first.  The
-    package is zipped once per application and added with ``addPyFile``, so
-    the workers do not depend on the driver's working directory or on an
-    install on every node.
+    Operators that run pandas functions on executors call this first.  In a
+    local session the package is zipped once per application into the work
+    folder and added with ``addPyFile``, so the workers do not depend on the
+    driver's working directory.  A cluster session is expected to have the
+    package shipped with ``--py-files`` or installed on its nodes.
     """
     import zipfile
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    if not (sc.master or "").startswith("local"):
+        # Cluster deployments ship the package with spark-submit --py-files (or install it on the nodes).
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
     base = work_dir(spark)
     local_base = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local_base or not os.path.isdir(local_base):
-        local_base = tempfile.mkdtemp(prefix="loadscope-code-")
+    os.makedirs(local_base, exist_ok=True)
     target = os.path.join(local_base, f"loadscope-code-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _dirs, files in os.walk(package_dir):
