@@ -31,7 +31,8 @@ def resolve_procedures(procedure_snapshots: DataFrame, catalog_objects: DataFram
     """
     # One shuffle by (server, database, poll) serves both the copy removal here and the
     # per-poll roll-up after it: both group on keys that contain these three columns.
-    rows = (procedure_snapshots.filter(F.trim("type") == "P")
+    # The contains test is a looser form of the exact one that the scan can evaluate itself.
+    rows = (procedure_snapshots.filter(F.col("type").contains("P") & (F.trim("type") == "P"))
             .repartition("server_name", "database_name", "poll_ts")
             .dropDuplicates(SNAPSHOT_KEY))
     names = named_objects(catalog_objects, catalog_schemas).select(

@@ -15,7 +15,7 @@ def ple_stream(counters: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
     Copies are dropped with state kept per (server, poll) until the watermark
     passes the poll, so state stays bounded by the polls inside the delay.
     """
-    rows = counters.filter((F.trim("counter_name") == PLE_COUNTER)
+    rows = counters.filter(F.col("counter_name").contains(PLE_COUNTER) & (F.trim("counter_name") == PLE_COUNTER)
                            & F.lower(F.trim("object_name")).contains("manager"))
     # Watermarks need a zoned timestamp; the session zone is UTC, so the cast keeps wall-clock values.
     return (rows.select("server_name", "poll_ts", F.col("cntr_value").cast("long").alias("ple"),
