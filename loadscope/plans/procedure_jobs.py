@@ -276,3 +276,21 @@ def procedure_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     of a plan regression worth reviewing before tuning anything else.
     """
     return P.cpu_regressions(_replayed(Tables(spark, tables_dir)), 2.0)
+
+
+def wait_by_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per database and wall-clock hour, how much procedure time was spent waiting rather than on CPU.
+
+    From the interval activity: elapsed time, worker (CPU) time, their
+    difference as wait (not below 0) and the waiting share of elapsed time.
+    """
+    from loadscope.functions.clock import hour_start
+
+    activity = P.interval_activity(_resolved(Tables(spark, tables_dir)))
+    per_hour = (activity.groupBy("database_name", hour_start("poll_ts").alias("hour"))
+                .agg(F.sum("elapsed_time").cast("long").alias("elapsed_time"),
+                     F.sum("worker_time").cast("long").alias("worker_time")))
+    wait = F.greatest(F.col("elapsed_time") - F.col("worker_time"), F.lit(0)).cast("long")
+    return per_hour.select("database_name", "hour", "elapsed_time", "worker_time", wait.alias("wait_time"),
+                           F.when(F.col("elapsed_time") > 0,
+                                  wait.cast("double") / F.col("elapsed_time").cast("double")).alias("wait_share"))

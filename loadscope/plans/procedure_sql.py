@@ -310,3 +310,10 @@ SELECT database_name, schema_name, procedure_name, latest_epoch, CAST(lw AS DOUB
 FROM agg
 WHERE epochs > 1 AND CAST(aw - lw AS DOUBLE) / (ac - lc) > 0
   AND CAST(lw AS DOUBLE) / lc >= 2.0 * (CAST(aw - lw AS DOUBLE) / (ac - lc))"""
+
+WAIT_BY_DATABASE_SQL = "WITH " + _ACTIVITY + """,
+h AS (SELECT database_name, date_trunc('hour', poll_ts) AS hour, CAST(sum(elapsed_time) AS BIGINT) AS elapsed_time,
+             CAST(sum(worker_time) AS BIGINT) AS worker_time FROM activity GROUP BY ALL)
+SELECT database_name, hour, elapsed_time, worker_time, greatest(elapsed_time - worker_time, 0) AS wait_time,
+       CASE WHEN elapsed_time > 0 THEN CAST(greatest(elapsed_time - worker_time, 0) AS DOUBLE) / elapsed_time END AS wait_share
+FROM h"""
