@@ -95,3 +95,16 @@ def test_quarantine_of_bad_rows(spark, data_root, scratch):
     bad = report.filter(~F.col("valid")).count()
     written = sum(spark.read.parquet(os.path.join(q, f)).count() for f in os.listdir(q)) if os.path.isdir(q) else 0
     assert bad == written
+
+
+def test_text_list_reads_back_as_list_lines(spark, scratch):
+    from loadscope.sources import lists
+
+    path = os.path.join(scratch, "stage1.txt")
+    with open(path, "w") as f:
+        f.write("usp_a\nsales.usp_b\n\nusp_a\n")
+    lines = lists.read_list_file(spark, path, "d", "stage1")
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [
+        (1, "usp_a"), (2, "sales.usp_b"), (3, ""), (4, "usp_a")]
+    rows = sorted((r.schema_name, r.procedure_name) for r in lists.candidates_from_list(lines, "stage1").collect())
+    assert rows == [("dbo", "usp_a"), ("sales", "usp_b")]
