@@ -232,3 +232,17 @@ def test_cpu_regression_of_the_newest_epoch(spark):
     rows = P.cpu_regressions(epochs).collect()
     assert [(r.procedure_name, r.latest_cpu_per_call, r.earlier_cpu_per_call, r.ratio) for r in rows] == [
         ("p", 500.0, 200.0, 2.5)]
+
+
+def test_row_counts_of_a_table_tracked_twice(spark):
+    from loadscope.operators.table_reports import row_count_report
+
+    objects = spark.createDataFrame([(1, "d", 1, "t", "U ", TS(2026, 1, 1))],
+                                    "object_id long, database_name string, schema_id int, name string, type string, "
+                                    "create_date timestamp_ntz")
+    schemas = spark.createDataFrame([("d", 1, "dbo")], "database_name string, schema_id int, name string")
+    parts = spark.createDataFrame([(10, 1, 1, 1, 10), (11, 1, 1, 2, 5), (12, 1, 2, 1, 15)],
+                                  "partition_id long, object_id long, index_id int, partition_number int, rows long")
+    tracked = spark.createDataFrame([("d", "t"), ("d", "t")], "database_name string, table_norm string")
+    rows = row_count_report(parts, objects, schemas, tracked).collect()
+    assert [(r.table_name, r.total_rows, r.rank) for r in rows] == [("t", 15, 1)]
