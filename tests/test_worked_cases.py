@@ -246,3 +246,19 @@ def test_row_counts_of_a_table_tracked_twice(spark):
     tracked = spark.createDataFrame([("d", "t"), ("d", "t")], "database_name string, table_norm string")
     rows = row_count_report(parts, objects, schemas, tracked).collect()
     assert [(r.table_name, r.total_rows, r.rank) for r in rows] == [("t", 15, 1)]
+
+
+def test_dependent_write_gate_needs_updates(spark):
+    schema = ("server_name string, database_name string, table_name string, poll_ts timestamp_ntz, "
+              "user_seeks long, user_scans long, user_lookups long, user_updates long, "
+              "last_user_seek timestamp_ntz, last_user_update timestamp_ntz")
+    poll = TS(2026, 3, 2, 11)
+    rows = spark.createDataFrame([("s", "d", "t", poll, 0, 0, 0, 4, TS(2026, 3, 1), TS(2026, 3, 2, 10, 30)),
+                                  ("s", "d", "t", poll, 0, 0, 0, 0, None, TS(2026, 3, 2, 10, 40))], schema)
+    polls = spark.createDataFrame([("s", poll, TS(2026, 3, 2, 10))],
+                                  "server_name string, poll_ts timestamp_ntz, prev_poll timestamp_ntz")
+    active = U.mark_activity(rows, polls)
+    # A recent update with an old seek is written; the index without updates adds nothing.
+    out = U.write_totals(active, require_updates=True).collect()
+    assert [(r.total, r.last_action_time) for r in out] == [(4, TS(2026, 3, 2, 10, 30))]
+    assert U.read_totals(active).count() == 0
