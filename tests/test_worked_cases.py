@@ -262,3 +262,10 @@ def test_dependent_write_gate_needs_updates(spark):
     out = U.write_totals(active, require_updates=True).collect()
     assert [(r.total, r.last_action_time) for r in out] == [(4, TS(2026, 3, 2, 10, 30))]
     assert U.read_totals(active).count() == 0
+
+
+def test_empty_key_part_is_reported(spark):
+    lines = spark.createDataFrame([("finalists", "db", 1, "sales."), ("finalists", "db", 2, "usp_x")],
+                                  "list_name string, database_name string, line_no int, line string")
+    rows = [(r.schema_name, r.procedure_name, r.stage, r.kind, r["count"]) for r in L.key_violations(lines).collect()]
+    assert rows == [("sales", "", 3, "null", 1)]
