@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps without zone shifts,
 # runtime re-planning (broadcast of sides measured small at run time, skew
@@ -105,3 +105,17 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(path, os.path.relpath(path, parent))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def settle(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return it read back.
+
+    Later steps then all see the same rows, whatever is recomputed after a lost
+    executor, and their plans start from the stored table.  Use it where a value
+    depends on how the rows were dealt out (a partition number) or where several
+    steps share costly work.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, label)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
