@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,7 @@ import numpy as np
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _DIGITS = "0-9²³¹¼-¾"
 _SPACE = "\t-\r \u0085 "
-_PIECES = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_SPACE}{_LETTERS}{_DIGITS}]+"
+_PIECES = re.compile(f" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_DIGITS}]+| ?[^{_SPACE}{_LETTERS}{_DIGITS}]+"
                      f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WIDE = re.compile("[^\u0000-ÿ]")
 
@@ -29,27 +30,30 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class TokenIds(dict):
-    """Pre-token to little-endian 32-bit ids; holds at most ``KEPT`` entries."""
+class TokenIds:
+    """Encodes texts; remembers the ids of at most ``KEPT`` pre-tokens, as little-endian 32-bit integers."""
 
-    KEPT = 300_000
+    KEPT = 500_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.letters = str.maketrans({chr(b): c for b, c in _byte_letters().items()})
-
-    def __missing__(self, piece: str) -> bytes:
-        shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-        ids = np.array([t.id for t in self.library.model.tokenize(shown)], dtype="<u4").tobytes()
-        if len(self) >= self.KEPT:
-            self.clear()
-        self[piece] = ids
-        return ids
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: list[str]) -> None:
+        if len(self.known) >= self.KEPT:
+            # Frequent pre-tokens are met early, so the older half is the useful one.
+            for piece in list(self.known)[self.KEPT // 2:]:
+                del self.known[piece]
+        known, letters, tokenize = self.known, self.letters, self.library.model.tokenize
+        for piece in pieces:
+            if piece not in known:
+                ids = [t.id for t in tokenize(piece.encode("utf-8").decode("latin-1").translate(letters))]
+                known[piece] = array("I", ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """All ids of a text as little-endian unsigned 32-bit integers; null and empty texts have none."""
@@ -57,7 +61,12 @@ class TokenIds(dict):
             return b""
         if _WIDE.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, _PIECES.findall(text)))
+        pieces, known = _PIECES.findall(text), self.known
+        try:
+            return b"".join([known[p] for p in pieces])
+        except KeyError:
+            self._learn(pieces)
+            return b"".join([known[p] for p in pieces])
 
 
 @lru_cache(maxsize=2)

@@ -40,12 +40,13 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         """Bit-planes of ``ids``; an empty sequence has one empty plane."""
-        values = ids.astype(np.uint32)
-        width = max(1, int(values.max()).bit_length() if len(values) else 1)
+        width = max(1, int(ids.max()).bit_length() if len(ids) else 1)
+        kind = np.uint16 if width <= 16 else np.uint32
+        values = ids.astype(kind)
         size = -(-len(values) // cls.BLOCK) * cls.BLOCK // 8
         planes, zeros = bytearray(), []
         for level in reversed(range(width)):
-            ones = (values >> np.uint32(level) & np.uint32(1)).astype(bool)
+            ones = (values & kind(1 << level)) != 0
             packed = np.packbits(ones, bitorder="little").tobytes()
             planes += packed + bytes(size - len(packed))
             left = values[~ones]
@@ -111,13 +112,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All tokens in order: the stable splits are undone from the lowest plane up."""
-        values = np.zeros(self.length, dtype=np.uint32)
+        kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
+        values = np.zeros(self.length, dtype=kind)
         for plane in reversed(range(len(self.zeros))):
-            ones = np.unpackbits(self.packed[plane], bitorder="little")[:self.length].astype(bool)
-            level = np.uint32(len(self.zeros) - 1 - plane)
+            ones = np.unpackbits(self.packed[plane], bitorder="little")[:self.length].view(bool)
+            bit = kind(1 << len(self.zeros) - 1 - plane)
             merged = np.empty_like(values)
             merged[~ones] = values[:self.zeros[plane]]
-            merged[ones] = values[self.zeros[plane]:] | np.uint32(1) << level
+            merged[ones] = values[self.zeros[plane]:] | bit
             values = merged
         return values
 
