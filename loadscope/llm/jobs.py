@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadscope.llm import decontamination, packing, simhash, wavelet
+from loadscope.llm import decontamination, packing, simhash, toxicity, wavelet
 from loadscope.llm.texts import read_texts
 from loadscope.llm.tokens import tokenizer_path
 from loadscope.session import run_folder
@@ -41,3 +41,22 @@ def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = wavelet.read_documents(spark, folder)
     return stored.select(F.col("id").alias("doc_id"), "start", F.floor(F.length("tokens") / 4).alias("n_tokens"),
                          F.crc32("tokens").alias("ids_crc32"))
+
+
+def _remainder(divisor: int):
+    """CRC-32 of a document's id, written out in digits, modulo ``divisor``: a fixed way to hold documents out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def train_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.Classifier:
+    """Fit the toxicity classifier to the labelled documents outside the held-out quarter."""
+    labels = read_texts(spark, tables_dir, "labels").select("doc_id", "toxic")
+    labelled = read_texts(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.train(labelled.where(_remainder(4) != 2))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, with the quarter of documents whose labels were never learned from."""
+    scored = toxicity.score(read_texts(spark, tables_dir, "documents"), train_toxicity(spark, tables_dir))
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

@@ -15,14 +15,15 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadscope.llm.texts import map_rows
 from loadscope.llm.tokens import token_ids
-from loadscope.operators.running import running_total
+from loadscope.session import settle
 
 WINDOW = 1024
+BROADCAST_BYTES = 64 << 20
 
 
 def combinations_filling(window: int, step: int = 64) -> list[tuple[int, ...]]:
@@ -98,26 +99,35 @@ class Plan:
         return pieces + [(pieces[0][0] + 1, 0, length - head)] if head < length else pieces
 
 
-class _Lengths:
-    def __init__(self, tokenizer: str):
-        self.tokenizer = tokenizer
+class _Encode:
+    """Token ids of each document, and how many of its partition's windows and equal remainders came before it."""
+
+    def __init__(self, tokenizer: str, end_id: int, window: int):
+        self.tokenizer, self.end, self.window = tokenizer, end_id, window
 
     def __call__(self, rows: Iterable[dict]) -> Iterator[dict]:
         encode = token_ids(self.tokenizer).encode
+        seen = [0] * self.window
+        windows = 0
         for row in rows:
-            yield {"row": row["row"], "n": len(encode(row["text"])) // 4 + 1}
+            ids = np.frombuffer(encode(row["text"]) + np.array([self.end], dtype="<u4").tobytes(), dtype="<u4")
+            width = 2 if int(ids.max()) < 1 << 16 else 4  # bytes an id: most vocabularies fit into two
+            full, left = divmod(len(ids), self.window)
+            yield {"part": row["part"], "id": row["id"], "n": len(ids), "left_over": left, "k": seen[left],
+                   "windows": windows, "width": width, "tokens": ids.astype(f"<u{width}").tobytes()}
+            seen[left] += 1
+            windows += full
 
 
 class _Pieces:
-    def __init__(self, tokenizer: str, end_id: int, plan: Plan):
-        self.tokenizer, self.end, self.plan = tokenizer, np.array([end_id], dtype="<u4").tobytes(), plan
+    def __init__(self, plan: Plan):
+        self.plan = plan
 
     def __call__(self, rows: Iterable[dict]) -> Iterator[dict]:
-        encode = token_ids(self.tokenizer).encode
         window = self.plan.window
         for row in rows:
-            ids = encode(row["text"]) + self.end
-            n = len(ids) // 4
+            ids = np.frombuffer(row["tokens"], dtype=f"<u{row['width']}").astype("<u4").tobytes()
+            n = row["n"]
             places = [(self.plan.sequences + row["windows"] + i, 0, window) for i in range(n // window)]
             if n % window:
                 places += self.plan.place(n % window, row["k"])
@@ -128,6 +138,22 @@ class _Pieces:
                 start += length
 
 
+def _part_starts(encoded: DataFrame, window: int) -> DataFrame:
+    """Per partition: the windows, and the remainders of each length, in all earlier partitions."""
+    counts = encoded.groupBy("part", "left_over").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("left_over").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per length and partition, so that a length missing from a partition still has its start.
+    grid = encoded.select("part").distinct().select("part", F.explode(F.sequence(F.lit(0), F.lit(window - 1)))
+                                                    .alias("left_over"))
+    before = grid.join(counts, ["part", "left_over"], "left").select(
+        "part", "left_over", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    remainders = before.groupBy("part").agg(F.transform(F.array_sort(F.collect_list(F.struct("left_over", "before"))),
+                                                        lambda x: x["before"]).alias("before"))
+    full = encoded.groupBy("part").agg(F.sum(F.floor(F.col("n") / window)).alias("full"))
+    order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return remainders.join(full.select("part", F.coalesce(F.sum("full").over(order), F.lit(0)).alias("base")), "part")
+
+
 def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW,
          end_id: int = 0) -> DataFrame:
     """One row per piece: id, start, length, doc_tokens, sequence_id, offset and its ``tokens`` (32-bit ids).
@@ -135,21 +161,24 @@ def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column
     Each document is its token ids and ``end_id``; a null or empty text is the end id
     alone.  Every id lies in exactly one piece, and pieces of a sequence follow each
     other without gaps.  Repeated rows and rows with null ids are packed like others.
+
+    Texts are encoded once and stored with their place inside their partition; only
+    counts per partition and length are shuffled.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    # A row is known by its id and text, so repeated ids stay apart without a stored copy of the texts.
-    keyed = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn(
-        "row", F.struct("id", F.xxhash64("text").alias("text_hash"), F.length("text").alias("chars")))
-    key = f"struct<id:{kind},text_hash:bigint,chars:int>"
-    lengths = map_rows(keyed.select("row", "text"), _Lengths(tokenizer), f"row {key}, n long", 5000)
-    lengths = lengths.select("row", (F.col("n") % window).alias("left"), F.floor(F.col("n") / window).alias("full"),
-                             F.lit(1).alias("one"))
-    ranked = running_total(lengths, ["row"], "one", "k", ["left"])
-    ranked = running_total(ranked, ["left", "row"], "full", "windows")
+    rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_column).alias("id"),
+                       F.col(text_column).alias("text"))
+    encoded = settle(map_rows(rows, _Encode(tokenizer, end_id, window),
+                              f"part int, id {kind}, n long, left_over int, k long, windows long, width int, "
+                              "tokens binary"), "encoded")
+    starts = settle(_part_starts(encoded, window), "part-starts")
     histogram = np.zeros(window, dtype=np.int64)
-    for row in ranked.where("left > 0").groupBy("left").count().collect():  # at most one row per length below a window
-        histogram[row["left"]] = row["count"]
-    # Equal rows share one text here and still get a place each.
-    joined = keyed.dropDuplicates(["row"]).join(ranked.select("row", "k", "windows"), "row")
-    return map_rows(joined.select("id", "text", "k", "windows"), _Pieces(tokenizer, end_id, Plan(histogram, window)),
+    for row in encoded.where("left_over > 0").groupBy("left_over").count().collect():  # at most one row per length
+        histogram[row["left_over"]] = row["count"]
+    if starts.count() * window * 8 <= BROADCAST_BYTES:  # else a shuffle join, which any number of partitions allows
+        starts = F.broadcast(starts)
+    placed = encoded.join(starts, "part").select(
+        "id", "n", "width", "tokens", (F.col("k") + F.get("before", F.col("left_over"))).alias("k"),
+        (F.col("windows") + F.col("base")).alias("windows"))
+    return map_rows(placed, _Pieces(Plan(histogram, window)),
                     f"id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")

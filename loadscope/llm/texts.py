@@ -48,25 +48,25 @@ def map_rows(df: DataFrame, function: Callable[[Iterable[dict]], Iterator[dict]]
     return df.mapInArrow(_Batches(function, arrow, rows_per_batch), schema)
 
 
+def row_dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of Arrow batches as dicts, a few hundred at a time."""
+    for batch in batches:
+        names = batch.schema.names
+        for start in range(0, batch.num_rows, 256):
+            for values in zip(*[column.to_pylist() for column in batch.slice(start, 256).columns]):
+                yield dict(zip(names, values))
+
+
 class _Batches:
     BYTES = 16 << 20
 
     def __init__(self, function: Callable, schema: pa.Schema, rows: int):
         self.function, self.schema, self.rows = function, schema, rows
 
-    @staticmethod
-    def _dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            names = batch.schema.names
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                for values in zip(*[column.to_pylist() for column in part.columns]):
-                    yield dict(zip(names, values))
-
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         size = 0
-        for row in self.function(self._dicts(batches)):
+        for row in self.function(row_dicts(batches)):
             held.append(row)
             size += sum(len(v) for v in row.values() if isinstance(v, (str, bytes, list)))
             if len(held) >= self.rows or size >= self.BYTES:
