@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadscope.llm import decontamination, packing, simhash, toxicity, wavelet
+from loadscope.llm import decontamination, packing, personal_data, simhash, toxicity, wavelet
 from loadscope.llm.texts import read_texts
 from loadscope.llm.tokens import tokenizer_path
 from loadscope.session import run_folder
@@ -60,3 +60,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score(read_texts(spark, tables_dir, "documents"), train_toxicity(spark, tables_dir))
     return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: rule matches per kind, and all spans with those the trees added."""
+    found = personal_data.find_personal_data(read_texts(spark, tables_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written("base"), 256).alias("base_sha256"),
+                        personal_data.written("spans").alias("spans"))
