@@ -10,6 +10,8 @@ from loadscope.llm.texts import read_texts
 from loadscope.llm.tokens import tokenizer_path
 from loadscope.session import run_folder
 
+BROADCAST_LABELS = 2_000_000  # 12 bytes each
+
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, at most 3 differing bits."""
@@ -51,8 +53,10 @@ def _remainder(divisor: int):
 def train_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.Classifier:
     """Fit the toxicity classifier to the labelled documents outside the held-out quarter."""
     labels = read_texts(spark, tables_dir, "labels").select("doc_id", "toxic")
-    labelled = read_texts(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.train(labelled.where(_remainder(4) != 2))
+    labels = labels.where(_remainder(4) != 2)
+    if labels.count() <= BROADCAST_LABELS:  # so that texts stay where they are; a shuffle join takes any number
+        labels = F.broadcast(labels)
+    return toxicity.train(read_texts(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ cannot carry toxicity by itself, which is what makes plain classifiers reject
 neutral sentences about groups that are often insulted.
 
 Which features matter is counted over all labelled rows.  The weights are fitted
-to at most ``FIT_ROWS`` labelled rows, chosen by a hash of their ids.
+to about ``FIT_ROWS`` labelled rows, those with the smallest hashes of their ids.
 """
 
 from __future__ import annotations
@@ -190,7 +190,8 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     best = (counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             .where("toxic + clean > 2").orderBy(weight.desc(), "feature").limit(features))
     columns = {r["feature"]: i for i, r in enumerate(best.select("feature").collect())}
-    sample = rows.orderBy("key").limit(fit_rows) if toxic + clean > fit_rows else rows
+    share = min(1.0, fit_rows / (toxic + clean))
+    sample = rows.where(F.col("key") <= int(-(1 << 63) + share * ((1 << 64) - 2049)))
     vectors = map_rows(sample.select("text", "label"), _Vectors(columns),
                        "label int, columns array<int>, counts array<int>, other_columns array<int>, other_counts array<int>")
     weights, bias = fit_weights(vectors.collect(), len(columns), fairness)
