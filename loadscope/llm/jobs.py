@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadscope.llm import decontamination, packing, personal_data, simhash, toxicity, wavelet
+from loadscope.llm import decontamination, html_text, packing, personal_data, simhash, toxicity, wavelet
 from loadscope.llm.texts import read_texts
 from loadscope.llm.tokens import tokenizer_path
 from loadscope.session import run_folder
@@ -74,3 +74,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
               for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.written("base"), 256).alias("base_sha256"),
                         personal_data.written("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    found = html_text.extract_text(read_texts(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
