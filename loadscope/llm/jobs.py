@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadscope.llm import decontamination, html_text, packing, personal_data, simhash, toxicity, wavelet
+from loadscope.llm import decontamination, html_text, katz, packing, personal_data, simhash, toxicity, wavelet
 from loadscope.llm.texts import read_texts
 from loadscope.llm.tokens import tokenizer_path
 from loadscope.session import run_folder
@@ -80,3 +80,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     found = html_text.extract_text(read_texts(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a Katz bigram model that never saw the held-out seventh."""
+    docs = read_texts(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = katz.score_texts(docs, docs.where(_remainder(7) != 2))
+    return scored.withColumn("held_out", _remainder(7) == 2)
