@@ -18,10 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE = 80    # characters of a piece, at most
+PIECE = 160   # characters of a piece, at most
 SLOTS = 16    # cells in each of the three parts of a table
 LOAD = 8      # digests expected in a table once they are dealt over several
-ATTEMPTS = 12
+ATTEMPTS = 4  # choices of cells for one table; each uses other bits of a digest
 _TAG = 0xFFFF
 
 
@@ -84,31 +84,34 @@ def peel(table: Column, steps: Column, attempt: Column | None = None) -> Column:
         F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), s["found"]))
 
 
-def _dealt(a: Column, b: Column, attempt: Column) -> Column:
-    """Differing digests when both sides are dealt over about (size / LOAD) tables, in two steps."""
-    side = lambda x, i, r, shift: F.filter(x, lambda d: F.pmod(F.shiftright(d, shift), r) == i)
-    rows = F.ceil(F.sqrt((F.size(a) + F.size(b)) / LOAD)).cast("int") + attempt
+def _dealt(a: Column, b: Column) -> Column:
+    """Differing digests when both sides are dealt over about (size / LOAD) tables, in two steps.
+
+    A table that stays mixed is built again with other cells, alone.
+    """
+    def side(x: Column, i: Column, r: Column, shift: int) -> Column:
+        return F.filter(x, lambda d: F.pmod(F.shiftright(d, shift), r) == i)
 
     def table(pair: Column) -> Column:
-        return peel(subtract(sketch(pair["a"], attempt), sketch(pair["b"], attempt)), F.size(pair["a"]) + F.size(pair["b"]),
-                    attempt)
+        size = F.size(pair["a"]) + F.size(pair["b"])
+        return F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS - 1)), F.when(size == 0, 0), lambda found, attempt: F.coalesce(
+            found, peel(subtract(sketch(pair["a"], attempt), sketch(pair["b"], attempt)), size, attempt)))
 
     def split(x: Column, y: Column, i: Column, r: Column, shift: int) -> Column:
         return F.struct(side(x, i, r, shift).alias("a"), side(y, i, r, shift).alias("b"))
 
     def group(pair: Column, r: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), r - 1), F.lit(0),
-                           lambda n, j: n + _let(split(pair["a"], pair["b"], j, r, 37), table))
+                           lambda n, j: n + _let(split(pair["a"], pair["b"], j, r, 8), table))
 
-    return _let(rows, lambda r: F.aggregate(F.sequence(F.lit(0), r - 1), F.lit(0), lambda n, i: n + _let(
-        split(a, b, i, r, 17), lambda pair: group(pair, r))))
+    rows = F.ceil(F.sqrt((F.size(a) + F.size(b)) / LOAD)).cast("int")
+    return _let(F.greatest(rows, F.lit(1)), lambda r: F.aggregate(
+        F.sequence(F.lit(0), r - 1), F.lit(0), lambda n, i: n + _let(split(a, b, i, r, 0), lambda pair: group(pair, r))))
 
 
 def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """How many digests only one of two texts has, from their sketches; larger tables where those fail."""
-    first = peel(subtract(sketch_a, sketch_b), F.size(a) + F.size(b))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ATTEMPTS)), first,
-                       lambda found, attempt: F.coalesce(found, _dealt(a, b, attempt)))
+    """How many digests only one of two texts has, from their sketches; many tables where that one is too small."""
+    return F.coalesce(peel(subtract(sketch_a, sketch_b), F.size(a) + F.size(b)), _dealt(a, b))
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
