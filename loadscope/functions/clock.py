@@ -14,4 +14,5 @@ from pyspark.sql import functions as F
 def hour_start(ts: Column | str) -> Column:
     """Start of the wall-clock hour of a zone-less timestamp, still zone-less."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    seconds = F.minute(c) * 60 + F.second(c)
+    return c - F.make_dt_interval(secs=seconds + F.date_format(c, "SSSSSS").cast("decimal(12,6)") / 1_000_000)
