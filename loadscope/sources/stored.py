@@ -97,7 +97,7 @@ def store_stage(spark: SparkSession, store: str, rows: DataFrame, stage: int) ->
     if bad.limit(1).count() > 0:
         bad.withColumn("version", F.lit(version)).write.mode("append").parquet(
             os.path.join(store, "candidates_rejected"))
-        rows = rows.join(bad.select(*CANDIDATE_KEY), CANDIDATE_KEY, "left_anti")
+        rows = _without(rows, bad, list(CANDIDATE_KEY))
     previous = None if current is None else spark.read.schema(CANDIDATES_SCHEMA).parquet(version_path(table_dir, current))
     merged = replace_stage(previous, rows, stage)
     path = write_version(merged, table_dir, version)
@@ -112,12 +112,19 @@ def replace_table(spark: SparkSession, store: str, name: str, rows: DataFrame) -
     return write_version(rows, table_dir, 0 if current is None else current + 1)
 
 
-def append_history(spark: SparkSession, rows: DataFrame, path: str, id_col: str = "id",
-                   ts_col: str = "poll_ts") -> None:
-    """Append rows to a history partitioned by date, skipping ids it already holds.
+def _without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` that equal none of ``others`` in ``columns``; nulls are equal to each other."""
+    right = others.select(*[F.col(c).alias(f"_other_{i}") for i, c in enumerate(columns)])
+    same = [F.col(c).eqNullSafe(F.col(f"_other_{i}")) for i, c in enumerate(columns)]
+    return rows.join(right, same, "left_anti")
 
-    Only the date partitions the new rows touch are read back, so a retried
-    append costs one pruned scan and leaves no repeated ids.
+
+def append_history(spark: SparkSession, rows: DataFrame, path: str, ts_col: str = "poll_ts") -> None:
+    """Append rows to a history partitioned by date, skipping rows it already holds.
+
+    Whole rows are compared, not only their hashed ids, so two keys that share an id
+    are both kept.  Only the date partitions the new rows touch are read back, so a
+    retried append costs one pruned scan and leaves no repeated rows.
     """
     dated = rows.withColumn("poll_date", F.to_date(ts_col))
     jvm = spark.sparkContext._jvm
@@ -125,8 +132,8 @@ def append_history(spark: SparkSession, rows: DataFrame, path: str, id_col: str
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(root):
         dates = dated.select("poll_date").distinct()
-        existing = spark.read.parquet(path).join(dates, "poll_date", "left_semi").select(id_col)
-        dated = dated.join(existing, id_col, "left_anti")
+        existing = spark.read.schema(dated.schema).parquet(path).join(dates, "poll_date", "left_semi")
+        dated = _without(dated, existing, dated.columns)
     dated.write.mode("append").partitionBy("poll_date").parquet(path)
 
 
