@@ -166,7 +166,10 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     read = settle(map_rows(rows, _pages, f"page {kind}, url string, host string, marked boolean, blocks array<string>"),
                   "blocks")
-    gone = _covered(read.where(~F.col("marked")), kind)
+    columns = [F.col("page").alias(id_column), F.col("url").alias(url_column)]
+    # Marked articles are complete, so only the other pages meet the repeated passages in a shuffle.
+    marked = read.where("marked").select(*columns, F.array_join("blocks", "\n\n").alias("text"))
+    unmarked = read.where(~F.col("marked"))
     kept = F.filter("blocks", lambda block, i: F.col("gone").isNull() | ~F.array_contains("gone", i))
-    return read.join(gone, "page", "left").select(F.col("page").alias(id_column), F.col("url").alias(url_column),
-                                                  F.array_join(kept, "\n\n").alias("text"))
+    cleaned = unmarked.join(_covered(unmarked, kind), "page", "left").select(*columns, F.array_join(kept, "\n\n").alias("text"))
+    return marked.unionByName(cleaned)
