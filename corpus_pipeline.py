@@ -19,45 +19,53 @@ from loadscope.llm.texts import read_texts
 from loadscope.llm.tokens import tokenizer_path
 from loadscope.session import settle
 
-KEY = "_row_key"
+KEY, REPEATS = "_row_key", "_repeats"
+BROADCAST_ROWS = 1_000_000  # keys of about 60 bytes
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Add what tells a row apart: its id, and a digest of its text for rows that share one or have none."""
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
     return docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
-                                         F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")))
+                                         digest.alias("digest")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents with a toxicity score at or above the threshold."""
-    scored = toxicity.score(_keyed(docs), jobs.train_toxicity(spark, tables_dir), KEY)
-    rejected = scored.where(F.col("score") >= toxicity.THRESHOLD).select(KEY)
-    return _keyed(docs).join(rejected, KEY, "left_anti").select(*docs.columns)
+    score = toxicity.scorer(spark, jobs.train_toxicity(spark, tables_dir))
+    return docs.where(score(F.col("text")) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group within 3 bits of SimHash over 3-word shingles."""
+    """Keep one document, the one with the smallest id, of each group within 3 bits of SimHash over 3-word shingles.
+
+    Texts are shuffled once and only those of repeated rows are sorted.
+    """
     groups = simhash.near_duplicates(_keyed(docs), KEY, shingle=3, radius=3)
-    kept = groups.where(F.col(KEY) == F.col("component_id")).select(KEY)
-    return _keyed(docs).join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(*docs.columns)
+    first = groups.where(F.col(KEY) == F.col("component_id")).groupBy(KEY).agg(F.count("*").alias(REPEATS))
+    kept = _keyed(docs).join(settle(first, "kept").hint("shuffle_hash"), KEY)
+    repeated = kept.where(F.col(REPEATS) > 1).dropDuplicates([KEY])
+    return kept.where(F.col(REPEATS) == 1).unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents of whose words a twentieth or more lies in benchmark passages."""
     found = decontamination.find_benchmark_text(_keyed(docs), read_texts(spark, tables_dir, "benchmark"), KEY)
     rejected = found.where(decontamination.contaminated(decontamination.hit_words(), F.col("n_words"))).select(KEY)
-    return _keyed(docs).join(rejected, KEY, "left_anti").select(*docs.columns)
+    rejected = settle(rejected, "contaminated")
+    # A short list goes to the texts; a long one meets them in a shuffle.
+    way = "broadcast" if rejected.count() <= BROADCAST_ROWS else "shuffle_hash"
+    return _keyed(docs).join(rejected.hint(way), KEY, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and update their lengths."""
-    found = personal_data.find_personal_data(_keyed(docs), KEY).where(F.size("spans") > 0)
-    spans = found.dropDuplicates([KEY]).select(KEY, F.col("spans").alias("_spans"))
-    clean = _keyed(docs).join(spans, KEY, "left").withColumn(
-        "text", F.when(F.col("_spans").isNotNull(), personal_data.redact(F.col("text"), F.col("_spans")))
-        .otherwise(F.col("text")))
-    return clean.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast("long"))
-                            .otherwise(F.col("n_chars"))).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # whole rows as ids: nothing to join afterwards
+    found = personal_data.find_personal_data(rows, "row")
+    clean = found.withColumn("clean", personal_data.redact(F.col("row.text"), F.col("spans")))
+    length = F.when(F.size("spans") > 0, F.length("clean").cast("long")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("clean"), "n_chars": length}
+    return clean.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

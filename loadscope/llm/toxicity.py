@@ -14,11 +14,11 @@ to about ``FIT_ROWS`` labelled rows, those with the smallest hashes of their ids
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.llm.texts import map_rows, row_dicts
@@ -198,19 +198,18 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     return Classifier(columns, weights, bias)
 
 
-class _Scores:
-    def __init__(self, model):
-        self.model = model
+def scorer(spark: SparkSession, model: Classifier) -> Callable[[Column], Column]:
+    """A column function that gives each text its score; empty and null texts get that of a text without features."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def __call__(self, rows: Iterable[dict]) -> Iterator[dict]:
-        features, model = Features(), self.model.value
-        for row in rows:
-            yield {"id": row["id"], "score": model.score(features, row["text"])}
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        features = Features()
+        for texts in batches:
+            yield pa.array([shared.value.score(features, text.as_py()) for text in texts], pa.float64())
+
+    return F.arrow_udf(scores, "double")
 
 
 def score(docs: DataFrame, model: Classifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, score) of every row; empty and null texts get the score of a text without features."""
-    kind = docs.schema[id_column].dataType.simpleString()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return map_rows(rows, _Scores(shared), f"id {kind}, score double", 5000).withColumnRenamed("id", id_column)
+    """(id, score) of every row."""
+    return docs.select(id_column, scorer(docs.sparkSession, model)(F.col(text_column)).alias("score"))
