@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.functions.clock import hour_start
 from loadscope.functions.names import norm
 from loadscope.operators.joins import substring_semi_join
+from loadscope.operators.running import running_total
+from loadscope.session import settle
 
 # Event classes the trace watches: RPC completed and starting (10, 11),
 # transaction events (181-188, 191, 192) and assembly load (196).
@@ -57,11 +59,8 @@ def call_durations(events: DataFrame) -> DataFrame:
 
     The quantile is the smallest duration whose cumulative share reaches the
     target.  Durations are counted per distinct value first (map-side
-    combine).  The value counts are then range-partitioned by (procedure,
-    duration), so a procedure with many distinct durations spans several
-    partitions; each partition's share of a procedure is summed, offsets come
-    from a running sum over those few slices, and cumulative counts are
-    completed slice by slice.  No task has to hold a whole procedure.
+    combine); a running total over (procedure, duration) then gives each value's
+    rank.  No task has to hold a whole procedure.
     """
     calls = (events.filter((F.col("event_class") == RPC_COMPLETED) & F.col("object_name").isNotNull()
                            & F.col("duration").isNotNull())
@@ -69,17 +68,13 @@ def call_durations(events: DataFrame) -> DataFrame:
              .select("database_name", norm("object_name").alias("object_name"), "duration"))
     key = ["database_name", "object_name"]
     values = calls.groupBy(*key, "duration").agg(F.count(F.lit(1)).alias("k"))
-    ranged = values.repartitionByRange(*key, "duration").withColumn("slice", F.spark_partition_id())
-    slices = ranged.groupBy(*key, "slice").agg(F.sum("k").alias("slice_n"))
-    before = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (slices.withColumn("offset", F.coalesce(F.sum("slice_n").over(before), F.lit(0)))
-              .withColumn("n", F.sum("slice_n").over(Window.partitionBy(*key))))
-    inside = Window.partitionBy(*key, "slice").orderBy("duration").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (ranged.withColumn("local", F.sum("k").over(inside))
-           .join(slices, key + ["slice"])
-           .withColumn("cum", F.col("offset") + F.col("local")))
-    return (cum.groupBy(*key).agg(
+    values = settle(values, "durations")
+    sizes = values.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.sum("k").alias("n"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    ranked = running_total(values, ["duration"], "k", "before", key).join(sizes, same)
+    cum = F.col("before") + F.col("k")
+    return (ranked.groupBy(*key).agg(
         F.max("n").cast("long").alias("calls"),
-        F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("duration"))).alias("median"),
-        F.min(F.when(F.col("cum") * 100 >= F.col("n") * 95, F.col("duration"))).alias("p95"),
+        F.min(F.when(cum * 2 >= F.col("n"), F.col("duration"))).alias("median"),
+        F.min(F.when(cum * 100 >= F.col("n") * 95, F.col("duration"))).alias("p95"),
         F.max("duration").alias("max_duration")))
