@@ -119,22 +119,36 @@ def _without(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFram
     return rows.join(right, same, "left_anti")
 
 
-def append_history(spark: SparkSession, rows: DataFrame, path: str, ts_col: str = "poll_ts") -> None:
+def append_history(spark: SparkSession, rows: DataFrame, path: str, ts_col: str = "poll_ts",
+                   key: list[str] | None = None, max_records_per_file: int = 0) -> None:
     """Append rows to a history partitioned by date, skipping rows it already holds.
 
-    Whole rows are compared, not only their hashed ids, so two keys that share an id
-    are both kept.  Only the date partitions the new rows touch are read back, so a
-    retried append costs one pruned scan and leaves no repeated rows.
+    Rows are compared by ``key``, or whole without one: never by hashed ids alone, so
+    two keys that share an id are both kept.  Only the days that the new rows touch
+    are read back, however old, so a retried append costs one pruned scan and leaves
+    no repeated rows.
     """
-    dated = rows.withColumn("poll_date", F.to_date(ts_col))
+    dated = rows.withColumn("poll_date", F.to_date(ts_col)).persist()
+    new = dated
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(root):
-        dates = dated.select("poll_date").distinct()
-        existing = spark.read.schema(dated.schema).parquet(path).join(dates, "poll_date", "left_semi")
-        dated = _without(dated, existing, dated.columns)
-    dated.write.mode("append").partitionBy("poll_date").parquet(path)
+    if root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        days = [r["poll_date"] for r in dated.select("poll_date").distinct().collect()]
+        touched = F.col("poll_date").isin([d for d in days if d is not None])
+        if None in days:
+            touched = touched | F.col("poll_date").isNull()
+        new = _without(dated, spark.read.schema(dated.schema).parquet(path).where(touched), key or dated.columns)
+    new.write.mode("append").option("maxRecordsPerFile", max_records_per_file).partitionBy("poll_date").parquet(path)
+    dated.unpersist()
+
+
+def read_history(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a history, or none where nothing was appended yet."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_text_list(names: DataFrame, column: str, path: str) -> None:

@@ -3,34 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadscope.operators.memory import PLE_COUNTER
+from loadscope.operators.memory import ple_samples
+from loadscope.sources import stored
 from loadscope.streaming.common import StreamPaths, run_available, source
 
-
-def ple_stream(counters: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
-    """PLE samples of a counter stream, one per server and poll.
-
-    Copies are dropped with state kept per (server, poll) until the watermark
-    passes the poll, so state stays bounded by the polls inside the delay.
-    """
-    rows = counters.filter(F.col("counter_name").contains(PLE_COUNTER) & (F.trim("counter_name") == PLE_COUNTER)
-                           & F.lower(F.trim("object_name")).contains("manager"))
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast keeps wall-clock values.
-    return (rows.select("server_name", "poll_ts", F.col("cntr_value").cast("long").alias("ple"),
-                        F.col("poll_ts").cast("timestamp").alias("_event_time"))
-            .withWatermark("_event_time", dedup_delay)
-            .dropDuplicates(["server_name", "poll_ts", "_event_time"])
-            .drop("_event_time"))
+SAMPLE = "server_name string, poll_ts timestamp_ntz, ple long"
 
 
 def _ple_writer(spark: SparkSession, tables_dir: str | None, paths: StreamPaths, source_path: str | None,
                 max_files_per_trigger: int | None):
-    samples = ple_stream(source(spark, tables_dir, "perf_counters", source_path, max_files_per_trigger))
-    return (samples.withColumn("poll_date", F.to_date("poll_ts")).writeStream.format("parquet")
-            .option("checkpointLocation", paths.checkpoint).option("path", paths.output)
-            .partitionBy("poll_date").outputMode("append"))
+    """Append each batch's samples that the sink does not hold yet; polls may arrive at any age and in any order."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        stored.append_history(batch.sparkSession, ple_samples(batch), paths.output, key=["server_name", "poll_ts"])
+
+    counters = source(spark, tables_dir, "perf_counters", source_path, max_files_per_trigger)
+    return counters.writeStream.foreachBatch(append).option("checkpointLocation", paths.checkpoint)
 
 
 def stream_ple(spark: SparkSession, tables_dir: str | None, paths: StreamPaths | None = None,
@@ -38,7 +26,7 @@ def stream_ple(spark: SparkSession, tables_dir: str | None, paths: StreamPaths |
     """Append PLE samples to a parquet sink partitioned by date, draining what is available; returns the sink's rows."""
     paths = paths or StreamPaths.fresh(spark, "stream_ple")
     run_available(_ple_writer(spark, tables_dir, paths, source_path, max_files_per_trigger))
-    return spark.read.parquet(paths.output).select("server_name", "poll_ts", "ple")
+    return stored.read_history(spark, paths.output, SAMPLE)
 
 
 def start_ple(spark: SparkSession, paths: StreamPaths, source_path: str, processing_time: str = "500 milliseconds"):

@@ -149,4 +149,7 @@ def stream_procedure_activity(spark: SparkSession, tables_dir: str, paths: Strea
 
     snapshots = source(spark, tables_dir, "procedure_snapshots", source_path, max_files_per_trigger)
     run_available(snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))
-    return spark.read.parquet(rows_dir).drop("batch")
+    # A poll cut over several batches left one partial row in each.
+    key = ["server_name", "database_name", "schema_name", "procedure_name", "poll_ts"]
+    sums = ["new_plans", "executions", "physical_reads", "worker_time", "elapsed_time"]
+    return spark.read.parquet(rows_dir).groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])

@@ -3,41 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadscope.operators import traces as TR
 from loadscope.sources import lists as L
+from loadscope.sources import stored
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
 
-
-def trace_stream(events: DataFrame, finalists: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
-    """Watched, finalist-matching events of a trace stream, each event once.
-
-    Copies share ``event_id`` and ``event_time``; state per event is dropped
-    once the watermark passes its time.
-    """
-    own_call = F.coalesce(F.lower("text_data").contains("sp_trace"), F.lit(False))
-    kept = events.filter(F.col("event_class").isin(*TR.WATCHED_CLASSES) & ~own_call)
-    text = F.when(F.col("event_class").isin(*TR.RPC_CLASSES), F.lit(None).cast("string")).otherwise(F.col("text_data"))
-    shaped = kept.select(*TR.TRACE_COLUMNS[:-1], text.alias("text_data"))
-    matched = TR.match_finalists(shaped, finalists)
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast keeps wall-clock values.
-    return (matched.withColumn("_event_time", F.col("event_time").cast("timestamp"))
-            .withWatermark("_event_time", dedup_delay)
-            .dropDuplicates(["event_id", "_event_time"])
-            .drop("_event_time"))
+EVENT = ("event_id long, event_time timestamp_ntz, event_class int, server_name string, database_name string, "
+         "object_name string, text_data string")
 
 
 def stream_trace(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                  source_path: str | None = None, max_files_per_trigger: int | None = None,
                  max_records_per_file: int = 1000000) -> DataFrame:
-    """Write the finalists' events to size-bounded parquet files; returns the written rows."""
+    """Append the finalists' events to size-bounded parquet files, each event once; returns the written rows.
+
+    Events may arrive at any age.  Copies share ``event_id`` and ``event_time``, so a
+    batch is compared with what the sink holds of the same days.
+    """
     paths = paths or StreamPaths.fresh(spark, "stream_trace")
     finalists = L.finalist_names(read_table(spark, tables_dir, "name_lists"))
-    out = trace_stream(source(spark, tables_dir, "trace_events", source_path, max_files_per_trigger), finalists)
-    writer = (out.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
-              .option("path", paths.output).option("maxRecordsPerFile", max_records_per_file)
-              .outputMode("append"))
-    run_available(writer)
-    return spark.read.parquet(paths.output)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        matched = TR.match_finalists(TR.filter_trace_events(batch), finalists)
+        stored.append_history(batch.sparkSession, matched, paths.output, "event_time", ["event_id"], max_records_per_file)
+
+    events = source(spark, tables_dir, "trace_events", source_path, max_files_per_trigger)
+    run_available(events.writeStream.foreachBatch(append).option("checkpointLocation", paths.checkpoint))
+    return stored.read_history(spark, paths.output, EVENT)

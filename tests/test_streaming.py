@@ -5,7 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from loadscope.operators.memory import ple_samples
+from loadscope.operators.traces import filter_trace_events, match_finalists
 from loadscope.plans import memory_jobs, procedure_jobs, trace_jobs, usage_jobs
+from loadscope.sources.lists import finalist_names
 from loadscope.sources.tables import read_table
 from loadscope.streaming import ple, procedures, table_usage, trace
 from loadscope.streaming.common import StreamPaths
@@ -64,3 +67,48 @@ def test_stream_equals_batch_across_restart(spark, data_root, scratch, name, ts_
     result = stream(spark, tables_dir, where, source_path=source, max_files_per_trigger=1)
     expected = batch(spark, tables_dir)
     assert _rows(result, expected.columns) == _rows(expected, expected.columns)
+
+
+def _aged(table, ts_col, days, id_col=None):
+    """The table's rows as they would look ``days`` earlier, with ids of their own."""
+    aged = table.withColumn(ts_col, F.col(ts_col) - F.expr(f"INTERVAL {days} DAYS"))
+    return aged.withColumn(id_col, F.col(id_col) + days * 10 ** 9) if id_col else aged
+
+
+LATE_CASES = [
+    ("perf_counters", "poll_ts", None, ple.stream_ple, lambda rows, finalists: ple_samples(rows)),
+    ("trace_events", "event_time", "event_id", trace.stream_trace,
+     lambda rows, finalists: match_finalists(filter_trace_events(rows), finalists)),
+]
+
+
+@pytest.mark.parametrize("name,ts_col,id_col,stream,batch", LATE_CASES, ids=[c[3].__name__ for c in LATE_CASES])
+def test_rows_weeks_behind_the_newest_are_kept(spark, data_root, scratch, name, ts_col, id_col, stream, batch):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    table = read_table(spark, tables_dir, name)
+    paths = []
+    for i, days in enumerate([0, 18, 0, 36]):  # newest first, and one file that comes twice
+        paths.append(os.path.join(scratch, "split", f"part{i}"))
+        _aged(table, ts_col, days, id_col).coalesce(1).write.parquet(paths[-1])
+    _stage(paths, os.path.join(scratch, "source"), len(paths))
+    where = StreamPaths(os.path.join(scratch, "checkpoint"), os.path.join(scratch, "output"))
+    result = stream(spark, tables_dir, where, source_path=os.path.join(scratch, "source"), max_files_per_trigger=1)
+    everything = spark.read.parquet(*paths)
+    expected = batch(everything, finalist_names(read_table(spark, tables_dir, "name_lists")))
+    assert _rows(result, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_activity_of_a_poll_cut_over_two_files(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    table = read_table(spark, tables_dir, "procedure_snapshots")
+    middle = sorted({r[0] for r in table.select("poll_ts").distinct().collect()})[5]
+    first = (F.col("poll_ts") < middle) | ((F.col("poll_ts") == middle) & (F.col("plan_id") % 2 == 0))
+    paths = [os.path.join(scratch, "split", p) for p in ("a", "b")]
+    table.where(first).coalesce(1).write.parquet(paths[0])
+    table.where(~first).coalesce(1).write.parquet(paths[1])
+    _stage(paths, os.path.join(scratch, "source"), 2)
+    where = StreamPaths(os.path.join(scratch, "checkpoint"), os.path.join(scratch, "output"))
+    result = procedures.stream_procedure_activity(spark, tables_dir, where, source_path=os.path.join(scratch, "source"),
+                                                  max_files_per_trigger=1)
+    expected = procedure_jobs.procedure_interval_activity(spark, tables_dir)
+    assert _rows(result, expected.columns) == _rows(expected, expected.columns)
