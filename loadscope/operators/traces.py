@@ -19,18 +19,24 @@ RPC_COMPLETED = 10
 TRACE_COLUMNS = ["event_id", "event_time", "event_class", "server_name", "database_name", "object_name", "text_data"]
 
 
-def filter_trace_events(events: DataFrame, classes=WATCHED_CLASSES, drop_rpc_text: bool = True) -> DataFrame:
-    """Watched classes without the tracer's own calls; RPC text blanked after the test.
-
-    Copies of an event (same ``event_id``, from overlapping trace files) count once.
-    """
+def watched_events(events: DataFrame, classes=WATCHED_CLASSES, drop_rpc_text: bool = True) -> DataFrame:
+    """Watched classes without the tracer's own calls; RPC text blanked after the test."""
     own_call = F.coalesce(F.lower("text_data").contains("sp_trace"), F.lit(False))
     kept = events.filter(F.col("event_class").isin(*classes) & ~own_call)
     text = F.col("text_data")
     if drop_rpc_text:
         text = F.when(F.col("event_class").isin(*RPC_CLASSES), F.lit(None).cast("string")).otherwise(text)
-    return (kept.select(*TRACE_COLUMNS[:-1], text.alias("text_data"))
-            .dropDuplicates(["event_id"]))
+    return kept.select(*TRACE_COLUMNS[:-1], text.alias("text_data"))
+
+
+def filter_trace_events(events: DataFrame, classes=WATCHED_CLASSES, drop_rpc_text: bool = True) -> DataFrame:
+    """Watched events, each once: copies (same ``event_id``) come from overlapping trace files."""
+    return watched_events(events, classes, drop_rpc_text).dropDuplicates(["event_id"])
+
+
+def finalist_events(events: DataFrame, finalists: DataFrame) -> DataFrame:
+    """Watched events of the finalists, each once; only matching events are shuffled."""
+    return match_finalists(watched_events(events), finalists).dropDuplicates(["event_id"])
 
 
 def match_finalists(filtered: DataFrame, finalists: DataFrame, max_broadcast_names: int = 100000) -> DataFrame:

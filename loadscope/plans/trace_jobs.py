@@ -22,7 +22,7 @@ def capture_trace(spark: SparkSession, tables_dir: str, out_path: str | None = N
     (``maxRecordsPerFile`` stands in for the trace's file rollover).
     """
     t = Tables(spark, tables_dir)
-    result = TR.match_finalists(TR.filter_trace_events(t.trace_events), L.finalist_names(t.name_lists))
+    result = TR.finalist_events(t.trace_events, L.finalist_names(t.name_lists))
     if out_path:
         result.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).parquet(out_path)
     return result

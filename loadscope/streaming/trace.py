@@ -26,7 +26,7 @@ def stream_trace(spark: SparkSession, tables_dir: str, paths: StreamPaths | None
     finalists = L.finalist_names(read_table(spark, tables_dir, "name_lists"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        matched = TR.match_finalists(TR.filter_trace_events(batch), finalists)
+        matched = TR.finalist_events(batch, finalists)
         stored.append_history(batch.sparkSession, matched, paths.output, "event_time", ["event_id"], max_records_per_file)
 
     events = source(spark, tables_dir, "trace_events", source_path, max_files_per_trigger)
