@@ -92,14 +92,16 @@ def test_page_text_without_a_marked_article_drops_template_text(spark):
 def test_sketches_recover_the_difference(spark):
     lines = [words(i, 8) for i in range(60)]
     rows = [(lines, lines), (lines, lines[:50]), (lines[:30], lines[30:]), ([], lines[:5]), ([], [])]
-    frame = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in rows], "x string, y string").coalesce(1)
+    lines_of = [(i, "\n".join(a), "\n".join(b)) for i, (a, b) in enumerate(rows)]
+    frame = spark.createDataFrame([*lines_of, (None, "x", "y")], "i int, x string, y string")
     from pyspark.sql import functions as F
 
-    frame = frame.select(fingerprints.digests(F.col("x")).alias("a"), fingerprints.digests(F.col("y")).alias("b"))
-    a, b = F.col("a"), F.col("b")
-    got = [r[0] for r in frame.select(fingerprints.likeness(a, b, fingerprints.sketch(a), fingerprints.sketch(b))).collect()]
+    frame = frame.select("i", fingerprints.digests(F.col("x")).alias("a"), fingerprints.digests(F.col("y")).alias("b"))
+    got = [r["likeness"] for r in fingerprints.likeness(frame, ["i"]).orderBy("i").collect()]
     exact = [len({*x} & {*y}) / len({*x} | {*y}) if x or y else 1.0 for x, y in rows]
     assert got == pytest.approx(exact)
+    drawn = [r["fingerprint"] for r in fingerprints.sketch(frame, "i", "a").orderBy("i").collect()]
+    assert len(drawn) == len(rows) and drawn[0] == drawn[1] != drawn[2] and drawn[3] == drawn[4]
 
 
 def test_language_model_sums_to_one(spark):
