@@ -66,11 +66,12 @@ def stream_procedure_stats(spark: SparkSession, tables_dir: str, paths: StreamPa
     objects = read_table(spark, tables_dir, "catalog_objects")
     schemas = read_table(spark, tables_dir, "catalog_schemas")
     candidates = L.candidates_from_list(read_table(spark, tables_dir, "name_lists"), "stage1")
+    written: list[str] = []
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         previous = _previous_version(batch.sparkSession, table_dir, batch_id)
         merged = fold_procedure_batch(batch, previous, objects, schemas, candidates)
-        stored.write_version(merged, table_dir, batch_id)
+        stored.write_state(merged, table_dir, batch_id, written)
 
     snapshots = source(spark, tables_dir, "procedure_snapshots", source_path, max_files_per_trigger)
     writer = (snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))
@@ -137,6 +138,7 @@ def stream_procedure_activity(spark: SparkSession, tables_dir: str, paths: Strea
     state_dir = os.path.join(paths.output, "plan_state")
     objects = read_table(spark, tables_dir, "catalog_objects")
     schemas = read_table(spark, tables_dir, "catalog_schemas")
+    written: list[str] = []
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -145,7 +147,7 @@ def stream_procedure_activity(spark: SparkSession, tables_dir: str, paths: Strea
             plans = session.createDataFrame([], PLAN_STATE)
         activity, new_plans = fold_activity_batch(batch, plans, objects, schemas)
         activity.write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id:012d}"))
-        stored.write_version(new_plans, state_dir, batch_id)
+        stored.write_state(new_plans, state_dir, batch_id, written)
 
     snapshots = source(spark, tables_dir, "procedure_snapshots", source_path, max_files_per_trigger)
     run_available(snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))

@@ -1,13 +1,16 @@
 """Continuous read and write deltas from index usage snapshots.
 
 Each micro-batch is folded with DataFrame operators (``foreachBatch``): the
-batch's polls get their server's previous poll from the server state, the same
-recency gate and per-table totals as the batch jobs are computed, and each
+batch's polls get their server's previous poll from the log of polls seen, the
+same recency gate and per-table totals as the batch jobs are computed, and each
 table's deltas run from the largest total it has emitted.  Two small state
-tables (last poll per server; largest total per database, table and action) are
-written as a new version named by the batch id, and output rows are appended to
-the usage history by key-derived id, so a retried batch changes nothing and a
-restart from the checkpoint resumes after the last committed batch.
+tables (last poll per table; largest total per database, table and action) are
+written as a new version named by the batch id, and polls and output rows are
+appended where not yet held, so a retried batch changes nothing and a restart
+from the checkpoint resumes after the last committed batch.
+
+A poll may be cut over several batches: what counts as late is settled for each
+table, by the last poll folded for it, and never for a whole server.
 
 Everything stays JVM-side and is partitioned by table or poll, so a server
 holding a large share of the rows is still spread over many tasks.
@@ -27,7 +30,9 @@ from loadscope.sources import stored
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
 
-SERVER_STATE = T.StructType([T.StructField("server_name", T.StringType()),
+POLL_LOG = "server_name string, poll_ts timestamp_ntz"
+FOLDED_STATE = T.StructType([T.StructField("database_name", T.StringType()),
+                             T.StructField("table_name", T.StringType()),
                              T.StructField("last_poll", T.TimestampNTZType())])
 TABLE_STATE = T.StructType([T.StructField("database_name", T.StringType()),
                             T.StructField("table_name", T.StringType()),
@@ -53,20 +58,20 @@ def _version_before(spark: SparkSession, table_dir: str, batch_id: int, schema:
     return spark.read.schema(schema).parquet(stored.version_path(table_dir, best))
 
 
-def fold_usage_batch(batch: DataFrame, servers: DataFrame, tables: DataFrame, catalog_partitions: DataFrame,
-                     catalog_objects: DataFrame, tracked: DataFrame):
-    """(history rows, new server state, new table state) after folding one batch of usage rows."""
-    rows = (U.distinct_usage(batch).join(servers, "server_name", "left")
-            .filter(F.col("last_poll").isNull() | (F.col("poll_ts") > F.col("last_poll")))
-            .drop("last_poll"))
+def fold_usage_batch(batch: DataFrame, seen: DataFrame, folded: DataFrame, tables: DataFrame,
+                     catalog_partitions: DataFrame, catalog_objects: DataFrame, tracked: DataFrame):
+    """(history rows, the batch's polls, new folded state, new table state) after folding one batch of usage rows.
+
+    ``seen`` holds the polls of earlier batches, ``folded`` each table's last poll.
+    """
+    rows = U.distinct_usage(batch)
     batch_polls = rows.select("server_name", "poll_ts").distinct()
-    known = servers.select("server_name", F.col("last_poll").alias("poll_ts"))
     w = Window.partitionBy("server_name").orderBy("poll_ts")
-    polls = (batch_polls.withColumn("is_new", F.lit(True))
-             .unionByName(known.withColumn("is_new", F.lit(False)))
-             .withColumn("prev_poll", F.lag("poll_ts").over(w))
-             .filter("is_new").drop("is_new"))
+    polls = batch_polls.unionByName(seen).distinct().withColumn("prev_poll", F.lag("poll_ts").over(w))
     resolved = U.restrict_to_tables(U.resolve_indexes(rows, catalog_partitions, catalog_objects), tracked)
+    table = ["database_name", "table_name"]
+    resolved = (resolved.join(folded, table, "left")
+                .filter(F.col("last_poll").isNull() | (F.col("poll_ts") > F.col("last_poll"))).drop("last_poll"))
     active = U.mark_activity(resolved, polls)
     totals = (U.read_totals(active).withColumn("action", F.lit("read"))
               .unionByName(U.write_totals(active).withColumn("action", F.lit("write"))))
@@ -78,9 +83,9 @@ def fold_usage_batch(batch: DataFrame, servers: DataFrame, tables: DataFrame, ca
                .select(*U.HISTORY_COLUMNS))
     new_tables = (tables.unionByName(totals.select(*key, F.col("total").alias("max_total")))
                   .groupBy(*key).agg(F.max("max_total").alias("max_total")))
-    new_servers = (servers.unionByName(batch_polls.select("server_name", F.col("poll_ts").alias("last_poll")))
-                   .groupBy("server_name").agg(F.max("last_poll").alias("last_poll")))
-    return history, new_servers, new_tables
+    new_folded = (folded.unionByName(resolved.select(*table, F.col("poll_ts").alias("last_poll")))
+                  .groupBy(*table).agg(F.max("last_poll").alias("last_poll")))
+    return history, batch_polls, new_folded, new_tables
 
 
 def stream_table_usage(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
@@ -92,20 +97,25 @@ def stream_table_usage(spark: SparkSession, tables_dir: str, paths: StreamPaths
     """
     paths = paths or StreamPaths.fresh(spark, "stream_table_usage")
     history_path = os.path.join(paths.output, "usage_history")
-    server_dir = os.path.join(paths.output, "state_servers")
+    polls_path = os.path.join(paths.output, "polls_seen")
+    folded_dir = os.path.join(paths.output, "state_folded")
     table_dir = os.path.join(paths.output, "state_tables")
     partitions = read_table(spark, tables_dir, "catalog_partitions")
     objects = read_table(spark, tables_dir, "catalog_objects")
     tracked = L.tracked_tables(read_table(spark, tables_dir, "name_lists"))
 
+    written: dict[str, list[str]] = {folded_dir: [], table_dir: []}
+
     def fold(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        servers = _version_before(session, server_dir, batch_id, SERVER_STATE)
+        seen = stored.read_history(session, polls_path, POLL_LOG).select("server_name", "poll_ts")
+        folded = _version_before(session, folded_dir, batch_id, FOLDED_STATE)
         tables = _version_before(session, table_dir, batch_id, TABLE_STATE)
-        history, new_servers, new_tables = fold_usage_batch(batch, servers, tables, partitions, objects, tracked)
+        history, polls, new_folded, new_tables = fold_usage_batch(batch, seen, folded, tables, partitions, objects, tracked)
         stored.append_history(session, U.with_history_id(history), history_path)
-        stored.write_version(new_tables, table_dir, batch_id)
-        stored.write_version(new_servers, server_dir, batch_id)
+        stored.write_state(new_tables, table_dir, batch_id, written[table_dir])
+        stored.write_state(new_folded, folded_dir, batch_id, written[folded_dir])
+        stored.append_history(session, polls, polls_path)
 
     usage = source(spark, tables_dir, "index_usage_snapshots", source_path, max_files_per_trigger)
     run_available(usage.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))

@@ -112,3 +112,26 @@ def test_activity_of_a_poll_cut_over_two_files(spark, data_root, scratch):
                                                   max_files_per_trigger=1)
     expected = procedure_jobs.procedure_interval_activity(spark, tables_dir)
     assert _rows(result, expected.columns) == _rows(expected, expected.columns)
+
+
+def test_table_usage_of_a_poll_cut_over_two_files(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    table = read_table(spark, tables_dir, "index_usage_snapshots")
+    polls = sorted({r[0] for r in table.select("poll_ts").distinct().collect()})
+    low, middle, high = (polls[len(polls) * i // 4] for i in (1, 2, 3))
+    half = F.crc32(F.col("database_name").cast("binary")) % 2 == 0  # a server's poll is cut, a table's is not
+    ts = F.col("poll_ts")
+    parts = [ts < low, (ts >= low) & ((ts < middle) | ((ts == middle) & half)),
+             ((ts == middle) & ~half) | ((ts > middle) & (ts < high)), ts >= high]
+    paths = [os.path.join(scratch, "split", str(i)) for i in range(len(parts))]
+    for rows, path in zip(parts, paths):
+        table.where(rows).coalesce(1).write.parquet(path)
+    _stage(paths, os.path.join(scratch, "source"), len(paths))
+    where = StreamPaths(os.path.join(scratch, "checkpoint"), os.path.join(scratch, "output"))
+    result = table_usage.stream_table_usage(spark, tables_dir, where, source_path=os.path.join(scratch, "source"),
+                                            max_files_per_trigger=1)
+    expected = usage_jobs.capture_read_metrics(spark, tables_dir).unionByName(
+        usage_jobs.capture_write_metrics(spark, tables_dir))
+    assert _rows(result, expected.columns) == _rows(expected, expected.columns)
+    states = [d for d in os.listdir(os.path.join(where.output, "state_tables")) if d.startswith("version=")]
+    assert len(states) == 2  # superseded state is removed
