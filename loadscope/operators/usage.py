@@ -96,13 +96,14 @@ def read_totals(active: DataFrame) -> DataFrame:
             .agg(F.max("last_user_seek").alias("last_action_time"), F.sum(reads).cast("long").alias("total")))
 
 
-def write_totals(active: DataFrame, require_updates: bool = False) -> DataFrame:
+def write_totals(active: DataFrame, require_updates: bool = False, gate: str = "update") -> DataFrame:
     """Per poll and table: updates of recently updated indexes.
 
     ``require_updates`` also drops index rows with no updates at all, as the
-    dependent-table tracker does.
+    dependent-table tracker does.  ``gate`` names the access that must be recent for
+    an index to count: ``update`` or ``seek``.
     """
-    rows = active.filter("update_active")
+    rows = active.filter({"update": "update_active", "seek": "seek_active"}[gate])
     if require_updates:
         rows = rows.filter(F.col("user_updates") > 0)
     return (rows.groupBy(*TOTALS_KEY)

@@ -43,9 +43,9 @@ def _write_deltas(t: Tables) -> DataFrame:
     return U.counter_deltas(U.write_totals(_active(t)), "write")
 
 
-def _dependent_deltas(t: Tables) -> DataFrame:
+def _dependent_deltas(t: Tables, gate: str = "update") -> DataFrame:
     active = _active(t, _dependent_table_set(t))
-    return U.counter_deltas(U.write_totals(active, require_updates=True), "dependent_write")
+    return U.counter_deltas(U.write_totals(active, require_updates=True, gate=gate), "dependent_write")
 
 
 def _append(spark: SparkSession, store: str | None, rows: DataFrame) -> None:
@@ -84,9 +84,13 @@ def capture_write_metrics(spark: SparkSession, tables_dir: str, store: str | Non
     return rows
 
 
-def track_dependent_writes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Write deltas for the tables stage-2 procedures use directly."""
-    rows = _dependent_deltas(Tables(spark, tables_dir))
+def track_dependent_writes(spark: SparkSession, tables_dir: str, store: str | None = None,
+                           gate: str = "update") -> DataFrame:
+    """Write deltas for the tables stage-2 procedures use directly.
+
+    ``gate="seek"`` counts the updates of indexes sought, not updated, since the previous poll.
+    """
+    rows = _dependent_deltas(Tables(spark, tables_dir), gate)
     _append(spark, store, rows)
     return rows
 

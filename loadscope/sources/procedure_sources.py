@@ -6,16 +6,38 @@ be read with :func:`read_source_folder` into the same shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.functions import dml
 
 
+def _decoded(content: Column) -> Column:
+    """File bytes as text: UTF-16 where a byte order mark says so, else UTF-8; the mark is dropped."""
+    head = F.hex(F.substring(content, 1, 2))
+    utf8_bom = F.hex(F.substring(content, 1, 3)) == "EFBBBF"
+    after = lambda mark: F.substring(content, F.lit(mark + 1), F.length(content))
+    return F.when(head == "FFFE", F.decode(after(2), "UTF-16LE")) \
+        .when(head == "FEFF", F.decode(after(2), "UTF-16BE")) \
+        .when(utf8_bom, F.decode(after(3), "UTF-8")) \
+        .otherwise(F.decode(content, "UTF-8"))
+
+
+def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, str]]:
+    """Files without content, which Spark's file readers leave out, as (path, "")."""
+    jvm = spark.sparkContext._jvm
+    wanted = jvm.org.apache.hadoop.fs.Path(folder, glob)
+    found = wanted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(wanted) or []
+    return [(status.getPath().toString(), "") for status in found
+            if status.getLen() == 0 and status.isFile() and status.getPath().getName()[0] not in "._"]
+
+
 def read_source_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every file directly in ``folder`` (not recursive, any extension) as (path, text)."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder))
-    return files.select(F.col("path"), F.decode("content", "UTF-8").alias("text"))
+    texts = files.select(F.col("path"), _decoded(F.col("content")).alias("text"))
+    empty = _empty_files(spark, folder, glob)
+    return texts.unionByName(spark.createDataFrame(empty, "path string, text string")) if empty else texts
 
 
 def source_files(sources: DataFrame) -> DataFrame:
@@ -57,10 +79,4 @@ def read_document_folder(spark: SparkSession, folder: str, glob: str = "*") -> D
     default); others as UTF-8, with a UTF-8 mark dropped.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    head = F.hex(F.substring("content", 1, 2))
-    utf8_bom = F.hex(F.substring("content", 1, 3)) == "EFBBBF"
-    body = F.when(head == "FFFE", F.decode(F.expr("substring(content, 3)"), "UTF-16LE")) \
-        .when(head == "FEFF", F.decode(F.expr("substring(content, 3)"), "UTF-16BE")) \
-        .when(utf8_bom, F.decode(F.expr("substring(content, 4)"), "UTF-8")) \
-        .otherwise(F.decode("content", "UTF-8"))
-    return files.select("path", body.alias("content"))
+    return files.select("path", _decoded(F.col("content")).alias("content"))

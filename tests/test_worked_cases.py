@@ -1,6 +1,7 @@
 """Small hand-built cases for the semantic rules of each operator."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from loadscope.operators import procedures as P
 from loadscope.operators import scoring as S
 from loadscope.operators import usage as U
 from loadscope.sources import lists as L
+from loadscope.sources.procedure_sources import read_source_folder
 
 TS = dt.datetime
 
@@ -262,6 +264,17 @@ def test_dependent_write_gate_needs_updates(spark):
     out = U.write_totals(active, require_updates=True).collect()
     assert [(r.total, r.last_action_time) for r in out] == [(4, TS(2026, 3, 2, 10, 30))]
     assert U.read_totals(active).count() == 0
+    assert U.write_totals(active, require_updates=True, gate="seek").count() == 0
+
+
+def test_source_folder_honours_byte_order_marks(spark, scratch):
+    text = "SELECT 'né'\r\nFROM t"
+    for name, data in {"le": b"\xff\xfe" + text.encode("utf-16-le"), "be": b"\xfe\xff" + text.encode("utf-16-be"),
+                       "mark": text.encode("utf-8-sig"), "plain": text.encode(), "empty": b""}.items():
+        with open(os.path.join(scratch, f"dbo.{name}.sql"), "wb") as file:
+            file.write(data)
+    got = {r.path.split(".")[-2]: r.text for r in read_source_folder(spark, scratch).collect()}
+    assert got == {"le": text, "be": text, "mark": text, "plain": text, "empty": ""}
 
 
 def test_empty_key_part_is_reported(spark):
