@@ -88,14 +88,9 @@ def fold_usage_batch(batch: DataFrame, seen: DataFrame, folded: DataFrame, table
     return history, batch_polls, new_folded, new_tables
 
 
-def stream_table_usage(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                       source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the usage history current from a usage snapshot stream; returns the history rows.
-
-    ``paths.output`` holds ``usage_history`` (partitioned by poll date, with a
-    key-derived id) and the versioned state tables.
-    """
-    paths = paths or StreamPaths.fresh(spark, "stream_table_usage")
+def _usage_writer(spark: SparkSession, tables_dir: str, paths: StreamPaths, source_path: str | None,
+                  max_files_per_trigger: int | None):
+    """Fold each batch into the history and state below ``paths.output``."""
     history_path = os.path.join(paths.output, "usage_history")
     polls_path = os.path.join(paths.output, "polls_seen")
     folded_dir = os.path.join(paths.output, "state_folded")
@@ -118,7 +113,25 @@ def stream_table_usage(spark: SparkSession, tables_dir: str, paths: StreamPaths
         stored.append_history(session, polls, polls_path)
 
     usage = source(spark, tables_dir, "index_usage_snapshots", source_path, max_files_per_trigger)
-    run_available(usage.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))
+    return usage.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint)
+
+
+def start_table_usage(spark: SparkSession, tables_dir: str, paths: StreamPaths, source_path: str,
+                      processing_time: str = "5 seconds"):
+    """Start the usage stream on a fixed cadence and return the running query."""
+    return _usage_writer(spark, tables_dir, paths, source_path, None).trigger(processingTime=processing_time).start()
+
+
+def stream_table_usage(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
+                       source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the usage history current from a usage snapshot stream; returns the history rows.
+
+    ``paths.output`` holds ``usage_history`` (partitioned by poll date, with a
+    key-derived id) and the versioned state tables.
+    """
+    paths = paths or StreamPaths.fresh(spark, "stream_table_usage")
+    history_path = os.path.join(paths.output, "usage_history")
+    run_available(_usage_writer(spark, tables_dir, paths, source_path, max_files_per_trigger))
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(history_path)
     if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):

@@ -135,3 +135,18 @@ def test_table_usage_of_a_poll_cut_over_two_files(spark, data_root, scratch):
     assert _rows(result, expected.columns) == _rows(expected, expected.columns)
     states = [d for d in os.listdir(os.path.join(where.output, "state_tables")) if d.startswith("version=")]
     assert len(states) == 2  # superseded state is removed
+
+
+def test_running_usage_stream_folds_what_arrives(spark, data_root, scratch):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    read_table(spark, tables_dir, "index_usage_snapshots").coalesce(1).write.parquet(os.path.join(scratch, "split"))
+    _stage([os.path.join(scratch, "split")], os.path.join(scratch, "source"), 1)
+    where = StreamPaths(os.path.join(scratch, "checkpoint"), os.path.join(scratch, "output"))
+    query = table_usage.start_table_usage(spark, tables_dir, where, os.path.join(scratch, "source"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored_rows = spark.read.parquet(os.path.join(where.output, "usage_history")).count()
+    assert stored_rows == (usage_jobs.capture_read_metrics(spark, tables_dir).count()
+                           + usage_jobs.capture_write_metrics(spark, tables_dir).count())
