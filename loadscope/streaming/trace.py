@@ -14,6 +14,25 @@ EVENT = ("event_id long, event_time timestamp_ntz, event_class int, server_name
          "object_name string, text_data string")
 
 
+def _trace_writer(spark: SparkSession, tables_dir: str, paths: StreamPaths, source_path: str | None,
+                  max_files_per_trigger: int | None, max_records_per_file: int):
+    finalists = L.finalist_names(read_table(spark, tables_dir, "name_lists"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        matched = TR.finalist_events(batch, finalists)
+        stored.append_history(batch.sparkSession, matched, paths.output, "event_time", ["event_id"], max_records_per_file)
+
+    events = source(spark, tables_dir, "trace_events", source_path, max_files_per_trigger)
+    return events.writeStream.foreachBatch(append).option("checkpointLocation", paths.checkpoint)
+
+
+def start_trace(spark: SparkSession, tables_dir: str, paths: StreamPaths, source_path: str,
+                processing_time: str = "5 seconds", max_records_per_file: int = 1000000):
+    """Start the trace stream on a fixed cadence and return the running query."""
+    writer = _trace_writer(spark, tables_dir, paths, source_path, None, max_records_per_file)
+    return writer.trigger(processingTime=processing_time).start()
+
+
 def stream_trace(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
                  source_path: str | None = None, max_files_per_trigger: int | None = None,
                  max_records_per_file: int = 1000000) -> DataFrame:
@@ -23,12 +42,5 @@ def stream_trace(spark: SparkSession, tables_dir: str, paths: StreamPaths | None
     batch is compared with what the sink holds of the same days.
     """
     paths = paths or StreamPaths.fresh(spark, "stream_trace")
-    finalists = L.finalist_names(read_table(spark, tables_dir, "name_lists"))
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        matched = TR.finalist_events(batch, finalists)
-        stored.append_history(batch.sparkSession, matched, paths.output, "event_time", ["event_id"], max_records_per_file)
-
-    events = source(spark, tables_dir, "trace_events", source_path, max_files_per_trigger)
-    run_available(events.writeStream.foreachBatch(append).option("checkpointLocation", paths.checkpoint))
+    run_available(_trace_writer(spark, tables_dir, paths, source_path, max_files_per_trigger, max_records_per_file))
     return stored.read_history(spark, paths.output, EVENT)
