@@ -2,15 +2,16 @@
 
 Counts are discounted by Good-Turing; what a history's discounts leave over goes to
 the words never seen after it, by their own probability, with a weight that makes
-each history's distribution sum to one exactly.  Words outside the ``VOCABULARY`` most
-frequent ones share one symbol as history and as prediction, and each has its own
-share of that symbol.  A word that training never saw gets an even part of the
-Good-Turing mass of unseen words, over Chao's estimate of how many there are.
-
-Only what belongs to single frequent words is sent to all tasks; its size is bounded
-by ``VOCABULARY``.  Bigram and rare-word tables stay partitioned.  A document is first
-scored as if it backed off everywhere; one join with those tables then adds the
-difference for each bigram and rare word that training did see.
+each history's distribution sum to one exactly.  Every word of the training texts has
+its own bigrams, as history and as prediction.  A word that training never saw gets an
+even part of the Good-Turing mass of unseen words, over Chao's estimate of how many
+there are.
+
+The ``VOCABULARY`` most frequent words are numbered, and what belongs to one of them is
+sent to all tasks; all other words are known by a hash, and what belongs to them is
+joined.  Scores do not depend on where that line is drawn.  A document is first scored
+as if it backed off everywhere; one join with the partitioned tables of bigrams and of
+hashed words then adds the difference for each that training did see.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from loadscope.llm.texts import ascii_words, row_dicts
 from loadscope.session import settle
@@ -30,7 +32,7 @@ from loadscope.session import settle
 VOCABULARY = 1 << 17
 HIGHEST = 5  # counts up to this one are discounted
 END = b""    # closes every text, and is the history of its first word
-_SHIFT = 1 << 32
+_WORD = 0    # stands in place of a prediction in rows about a word itself
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,69 +53,80 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def _hashed(word: bytes) -> int:
+    """Spark's ``xxhash64`` of a word, with the sign bit set."""
+    return (xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
+
+
 class _Symbols:
-    """Texts as symbols: a frequent word's number, or 0."""
+    """Texts as symbols: a frequent word's number from 1, or another word's hash below 0."""
 
     def __init__(self, words):
         self.words = words
 
-    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, list[bytes], np.ndarray]]:
+    def rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, np.ndarray]]:
         known = self.words.value
         for row in row_dicts(batches):
             words = [*ascii_words(row["text"]), END]
-            yield row["id"], words, np.fromiter((known.get(w, 0) for w in words), dtype=np.int64, count=len(words))
+            yield row["id"], np.fromiter((known.get(w) or _hashed(w) for w in words), dtype=np.int64, count=len(words))
 
 
 class _Keys(_Symbols):
-    """(id, key, n): a document's distinct bigrams, and its rare words with negative keys."""
+    """(id, h, w, n): distinct bigrams of each id, and with ``hashed`` its hashed words.
+
+    Rows are sorted by bigram over many texts, which keeps the shuffled files small.
+    """
 
-    def __init__(self, words, rare: bool, id_type: pa.DataType):
+    TOKENS = 1_000_000
+
+    def __init__(self, words, hashed: bool, id_type: pa.DataType):
         super().__init__(words)
-        self.rare, self.id_type = rare, id_type
+        self.hashed, self.id_type = hashed, id_type
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest
-
-        end = self.words.value.get(END, 0)
-        ids, sizes, keys, counts, held = [], [], [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            places = np.repeat(np.arange(len(ids)), sizes)
-            return pa.RecordBatch.from_arrays([pa.array(ids, self.id_type).take(pa.array(places)), pa.array(np.concatenate(keys)),
-                                               pa.array(np.concatenate(counts))], names=["id", "key", "n"])
-
-        for doc, words, symbols in self.rows(batches):
-            pairs = np.concatenate([[end], symbols[:-1]]) * _SHIFT + symbols
-            if self.rare:
-                rare = [xxh64_intdigest(words[i], 42) | 1 << 63 for i in np.nonzero(symbols == 0)[0].tolist()]
-                pairs = np.concatenate([pairs, np.array(rare, dtype=np.uint64).view(np.int64)])
-            key, n = np.unique(pairs, return_counts=True)
-            ids.append(doc)
-            sizes.append(len(key))
-            keys.append(key)
-            counts.append(n.astype(np.int32))
-            held += len(key)
-            if held > 200_000:
-                yield flush()
-                ids, sizes, keys, counts, held = [], [], [], [], 0
-        if ids:
-            yield flush()
+        end = self.words.value.get(END) or _hashed(END)
+        places: dict = {}
+        texts, held = [], 0
+        for doc, w in self.rows(batches):
+            h = np.concatenate([[end], w[:-1]])
+            if self.hashed:
+                rare = w[w < 0]
+                h, w = np.concatenate([h, rare]), np.concatenate([w, np.full(len(rare), _WORD)])
+            texts.append((np.full(len(w), places.setdefault(doc, len(places)), dtype=np.int32), h, w))
+            held += len(w)
+            if held > self.TOKENS:
+                yield from self._counted(places, texts)
+                places, texts, held = {}, [], 0
+        if texts:
+            yield from self._counted(places, texts)
+
+    def _counted(self, places: dict, texts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        doc, h, w = (np.concatenate(column) for column in zip(*texts))
+        order = np.lexsort((doc, w, h))
+        doc, h, w = doc[order], h[order], w[order]
+        first = np.nonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (w[1:] != w[:-1]) | (h[1:] != h[:-1])]))[0]
+        n = np.diff(np.append(first, len(doc))).astype(np.int32)
+        ids = pa.array(places.keys(), self.id_type).take(pa.array(doc[first]))
+        found = pa.RecordBatch.from_arrays([ids, pa.array(h[first]), pa.array(w[first]), pa.array(n)], names=["id", "h", "w", "n"])
+        for start in range(0, len(n), 100_000):
+            yield found.slice(start, 100_000)
 
 
 class _BackedOff(_Symbols):
-    """Scores of whole texts as if no bigram and no rare word had been seen."""
+    """Scores of whole texts as if no bigram and no hashed word had been seen."""
 
     def __init__(self, words, model, id_type: pa.DataType):
         super().__init__(words)
         self.model, self.id_type = model, id_type
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, end, found = self.model.value, self.words.value.get(END, 0), []
-        for doc, words, symbols in self.rows(batches):
-            before = np.concatenate([[end], symbols[:-1]])
-            rare = int((symbols == 0).sum())
-            found.append((doc, len(words), len(words) - rare, float(model["base"][symbols].sum()),
-                          float(model["backoff"][before].sum() + model["lower"][symbols].sum() + rare * model["unseen"])))
+        model, found = self.model.value, []
+        for doc, symbols in self.rows(batches):
+            # Each word is once a prediction and once a history, so both of its shares are looked up together.
+            known = symbols[symbols > 0]
+            rare = len(symbols) - len(known)
+            found.append((doc, len(symbols), len(known), float(model["base"][known].sum() + rare * model["base"][0]),
+                          float(model["score"][known].sum() + rare * model["score"][0])))
             if len(found) == 5000:
                 yield self._batch(found)
                 found = []
@@ -138,6 +151,12 @@ def discounts(counts: dict[int, int]) -> list[float]:
     return factors
 
 
+def _look_up(table: DataFrame, symbol: str, common: DataFrame, rare: DataFrame) -> DataFrame:
+    """Join by a symbol: numbered words, which fill most rows, stay where they are; hashed ones are shuffled."""
+    return (table.where(F.col(symbol) > 0).join(F.broadcast(common), symbol)
+            .unionByName(table.where(F.col(symbol) < 0).join(rare, symbol)))
+
+
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 vocabulary: int = VOCABULARY) -> DataFrame:
     """Score every text of ``docs`` with a model of the texts of ``training``; log10 probabilities.
@@ -145,7 +164,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     Returns the id, n_tokens (words and one end), n_known (tokens seen in training),
     train_tokens, base_score (add-one word frequencies) and score (this model).  Null
     and empty texts are an end alone.  Ids must be unique; rows with a null id are left
-    out.  Without training texts every probability is 1.
+    out.  Without training texts every probability is 1.  ``vocabulary`` is the number of
+    words whose values are sent to all tasks; it does not change the scores.
     """
     from pyspark.sql.pandas.types import to_arrow_type
 
@@ -167,58 +187,53 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
                            F.lit(0).cast("long").alias("train_tokens"), zero.alias("base_score"), zero.alias("score"))
     top = words.orderBy(F.col("c").desc(), "word").limit(vocabulary).collect()
     symbols = spark.sparkContext.broadcast({bytes(r["word"]): i + 1 for i, r in enumerate(top)})
-    count = np.array([0, *(r["c"] for r in top)], dtype=float)
-    count[0] = tokens - count.sum()
     lowest = (top[-1]["c"], bytes(top[-1]["word"]))
+    hashed = F.xxhash64("word").bitwiseOR(F.lit(-(1 << 63)))
+    rare = words.where((F.col("c") < lowest[0]) | ((F.col("c") == lowest[0]) & (F.col("word") > F.lit(lowest[1]))))
 
     missing = max(1, total["once"]) / (tokens + 1)            # mass of words that training never saw
     unseen_types = max(1.0, total["once"] ** 2 / (2 * max(1, total["twice"])))
-    lower = (1 - missing) * count / tokens                    # unigram probability of each symbol
-    lower[0] += missing
+    each = (1 - missing) / tokens                             # a word's own probability, per time it was seen
+    common_words = spark.createDataFrame([(i + 1, r["c"] * each) for i, r in enumerate(top)], "w long, p double")
+    rare_words = rare.select(hashed.alias("w"), (F.col("c") * each).alias("p"))
 
-    pairs = settle(learned.mapInArrow(_Keys(symbols, False, arrow), f"id {kind.simpleString()}, key long, n int")
-                   .groupBy("key").agg(F.sum("n").alias("c")), "bigrams")
+    pairs = settle(learned.mapInArrow(_Keys(symbols, False, arrow), f"id {kind.simpleString()}, h long, w long, n int")
+                   .groupBy("h", "w").agg(F.sum("n").alias("c")), "bigrams")
     often = {r["c"]: r["n"] for r in pairs.where(F.col("c") <= HIGHEST + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
     factor = F.coalesce(F.get(F.array(*map(F.lit, discounts(often))), F.least("c", F.lit(HIGHEST + 1)).cast("int")), F.lit(1.0))
-    chances = F.broadcast(spark.createDataFrame([(i, float(p)) for i, p in enumerate(lower)], "w int, p double"))
-    # Two numbers per frequent word: bounded by the vocabulary, like the other broadcasts here.
-    known = pairs.select("key", F.shiftright("key", 32).cast("int").alias("h"), F.col("key").bitwiseAND(F.lit(_SHIFT - 1))
-                         .cast("int").alias("w"), "c", (factor * F.col("c")).alias("kept")).join(chances, "w")
-    after = known.groupBy("h").agg(F.sum("c").alias("all"), F.sum("kept").alias("kept"), F.sum("p").alias("seen")).collect()
-    scale, backoff = np.ones(len(lower)), np.zeros(len(lower))
-    for r in after:
-        share, free = r["kept"] / r["all"], 1 - r["seen"]
-        if free > 1e-12:
-            used = min(share, r["all"] / (r["all"] + 1))      # always leave something to back off to
-            backoff[r["h"]] = math.log10((1 - used) / free)
-        else:
-            used = 1.0                                        # every symbol was seen: nothing backs off
-        scale[r["h"]] = used / share / r["all"]
-
-    histories = F.broadcast(spark.createDataFrame([(i, float(s), float(b)) for i, (s, b) in enumerate(zip(scale, backoff))],
-                                                  "h int, scale double, backoff double"))
+    known = _look_up(pairs.select("h", "w", "c", (factor * F.col("c")).alias("kept")), "w", common_words, rare_words)
+
+    # Always leave something to back off to; words that training never saw follow no history.
+    share, used = F.col("kept") / F.col("all"), F.least(F.col("kept") / F.col("all"), F.col("all") / (F.col("all") + 1))
+    histories = settle(known.groupBy("h").agg(F.sum("c").alias("all"), F.sum("kept").alias("kept"), F.sum("p").alias("seen")).select(
+        "h", (used / share / F.col("all")).alias("scale"),
+        F.log10((1 - used) / F.greatest(1 - F.col("seen"), F.lit(missing))).alias("backoff")), "histories")
+    common_histories, rare_histories = histories.where("h > 0"), histories.where("h < 0")
+
+    size = math.log10(tokens + types + 1)
+    unseen = math.log10(missing / unseen_types)
+    base, score = np.full(len(top) + 1, -size), np.full(len(top) + 1, unseen)
+    counts = np.array([r["c"] for r in top], dtype=float)
+    base[1:] += np.log10(counts + 1)
+    score[1:] = np.log10(counts * each)
+    for r in common_histories.collect():
+        score[r["h"]] += r["backoff"]
+    model = spark.sparkContext.broadcast({"base": base, "score": score})
+
     zero = F.lit(0.0)
-    bigram_gains = known.join(histories, "h").select(
-        "key", (F.log10(F.col("kept") * F.col("scale")) - F.col("backoff") - F.log10("p")).alias("score"), zero.alias("base"),
+    bigram_gains = _look_up(known, "h", common_histories, rare_histories).select(
+        "h", "w", (F.log10(F.col("kept") * F.col("scale")) - F.col("backoff") - F.log10("p")).alias("score"), zero.alias("base"),
         F.lit(0).alias("known"))
-    inside = math.log10(lower[0])
-    unseen = math.log10(missing / unseen_types) - inside
-    rare = words.where((F.col("c") < lowest[0]) | ((F.col("c") == lowest[0]) & (F.col("word") > F.lit(lowest[1]))))
-    rare_gains = rare.select(
-        F.xxhash64("word").bitwiseOR(F.lit(-(1 << 63))).alias("key"),
-        (F.log10((1 - missing) / tokens * F.col("c")) - inside - unseen).alias("score"), F.log10(F.col("c") + 1).alias("base"),
-        F.lit(1).alias("known"))
-    gains = bigram_gains.unionByName(rare_gains)
+    word_gains = rare.select(hashed.alias("h"), "c").join(rare_histories, "h").select(
+        "h", F.lit(_WORD).cast("long").alias("w"), (F.log10(F.col("c") * each) + F.col("backoff") - unseen).alias("score"),
+        F.log10(F.col("c") + 1).alias("base"), F.lit(1).alias("known"))
+    gains = bigram_gains.unionByName(word_gains)
 
-    size = math.log10(tokens + types + 1)
-    base = np.log10(count + 1) - size
-    base[0] = -size
-    model = spark.sparkContext.broadcast({"base": base, "lower": np.log10(lower), "backoff": backoff, "unseen": unseen})
     plain = rows.mapInArrow(_BackedOff(symbols, model, arrow),
                             f"id {kind.simpleString()}, n_tokens long, known long, base double, score double")
-    keys = rows.mapInArrow(_Keys(symbols, True, arrow), f"id {kind.simpleString()}, key long, n int")
-    added = keys.join(gains, "key").groupBy("id").agg(*[F.sum(F.col("n") * F.col(c)).alias(f"more_{c}")
-                                                        for c in ("score", "base", "known")])
+    keys = rows.mapInArrow(_Keys(symbols, True, arrow), f"id {kind.simpleString()}, h long, w long, n int")
+    added = keys.join(gains, ["h", "w"]).groupBy("id").agg(*[F.sum(F.col("n") * F.col(c)).alias(f"more_{c}")
+                                                             for c in ("score", "base", "known")])
     whole = lambda c: F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0))
     return plain.join(added, "id", "left").select(
         F.col("id").alias(id_column), "n_tokens", whole("known").cast("long").alias("n_known"),

@@ -123,6 +123,16 @@ def test_language_model_sums_to_one(spark):
     assert katz.score_texts(docs.limit(1), train.limit(0)).first()["score"] == 0
 
 
+def test_language_model_learns_what_follows_rare_words(spark):
+    train = texts(spark, *["a b a c"] * 9, "x y", "x y", "x y", "z q z", "q q")
+    docs = texts(spark, "x y", "x q", "z q", "a b", "new y", "", "a z new")
+    scores = [{r["doc_id"]: (r["n_known"], r["base_score"], r["score"]) for r in
+               katz.score_texts(docs, train, vocabulary=size).collect()} for size in (katz.VOCABULARY, 3, 1)]
+    for other in scores[1:]:
+        assert all(other[i] == pytest.approx(scores[0][i]) for i in scores[0])
+    assert scores[2][0][2] > scores[2][1][2] + 0.5  # y follows x, q does not
+
+
 def test_packing_places_every_token_once(spark):
     docs = texts(spark, *[words(i, 5 * i) for i in range(60)], None, "").unionByName(texts(spark, "repeated id"))
     pieces = packing.pack(docs, tokenizer_path(), window=64).collect()
