@@ -2,8 +2,9 @@
 
 Four rules find e-mail addresses, IP addresses, payment cards and phone numbers
 exactly.  Wider generators propose further spans: addresses written with "(at)"
-and "[dot]" or with letters of other scripts, and phone numbers without a plus
-sign.  Gradient-boosted trees learn from all documents what accepted and rejected
+and "[dot]" or with letters of other scripts, phone numbers without a plus sign, and
+cards, phone numbers and IP addresses inside a match that failed because it ran into
+the number beside it.  Gradient-boosted trees learn from all documents what accepted and rejected
 matches look like (length, grouping, neighbouring characters, words just before)
 and decide about the proposals.
 
@@ -24,6 +25,7 @@ from loadscope.session import settle
 
 KINDS = ("email", "ip", "card", "phone")
 _SPAN = "array<struct<start:int,value:string>>"
+_PLAIN = "array<struct<kind:int,start:int,end:int>>"
 
 # The rules.  Possessive repeats and the look-behind keep matching linear in long runs of letters or digits
 # without changing what matches: a later start in the same run fails where the first one did.
@@ -39,6 +41,14 @@ PROPOSALS = {
              r"(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[\p{L}\p{N}-]++)++",
     "phone": r"(?<![0-9+.-])(?<![0-9]\x20)(?:\([0-9]{2,4}\)\x20?|[0-9]{2,4}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{3,4}(?!\x20?[0-9]|[.-])",
 }
+# Numbers inside a longer run of numbers, each from one group's start to another's end.  A card or phone number has a
+# pattern per count of digits, so that all ends are tried.
+INSIDE = {
+    "card": [rf"(?<![0-9])(?=([0-9](?:[\x20-]?[0-9]){{{n - 1}}})(?![0-9]))" for n in range(13, 20)],
+    "phone": [rf"(?=(\+[0-9](?:[\x20().-]*+[0-9]){{{n - 1}}})(?![0-9]))" for n in range(9, 16)],
+    "ip": [r"(?<![0-9])(?=([0-9]++(?:\.[0-9]++){3}))"],
+}
+_DOTTED = r"(?<![0-9])[0-9]++(?:\.[0-9]++){4,}+"  # more groups than an IP address has
 # A cheap test that a text can hold a match at all.
 _HINTS = {"email": r"@|\((?:at)\)|\[at\]", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 # Words that announce personal data, in the languages of the corpora this was written for.
@@ -88,6 +98,26 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _inside(kind: str, runs: Column) -> Column:
+    """Valid numbers of a kind inside longer matches; they may overlap."""
+    def search(run: Column, pattern: str) -> Column:
+        # The patterns match before a number, without width; the added blank keeps a match at the start from being lost.
+        value = F.concat(F.lit(" "), run["value"])
+        parts = F.arrays_zip(F.regexp_extract_all(value, F.lit(pattern), F.lit(1)).alias("value"),
+                             F.split(value, pattern, -1).alias("gap"))
+
+        def step(done: Column, part: Column) -> Column:
+            at = done["at"] + F.length(part["gap"])
+            return F.struct(at.alias("at"), F.when(F.coalesce(_valid(kind, part["value"]), F.lit(False)), F.concat(
+                done["found"], F.array(F.struct(at.alias("start"), part["value"].alias("value"))))).otherwise(done["found"])
+                .alias("found"))
+
+        first = F.struct((run["start"] - 1).alias("at"), F.array().cast(_SPAN).alias("found"))
+        return F.aggregate(parts, first, step, lambda done: done["found"])
+
+    return F.flatten(F.transform(runs, lambda run: F.concat(*[search(run, pattern) for pattern in INSIDE[kind]])))
+
+
 def _near(text: Column, position: Column) -> Column:
     """0 for white space or the text's end, 1 for a sign, 2 for a letter or digit."""
     at = F.when(position >= 0, F.substring(text, position + 1, F.lit(1))).otherwise("")
@@ -124,6 +154,9 @@ def candidates(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         if kind == "card":  # short numbers say nothing about cards
             found = F.filter(found, lambda s: F.length(s["value"]) >= 12)
         parts.append(_describe_all(text, kind, found, checked=True))
+        if kind in INSIDE:
+            runs = _matches(text, _DOTTED, _HINTS[kind]) if kind == "ip" else F.filter(found, lambda s: ~_valid(kind, s["value"]))
+            parts.append(_describe_all(text, kind, _inside(kind, runs), checked=False))
     for kind, pattern in PROPOSALS.items():
         found = _matches(text, pattern, _HINTS[kind])
         parts.append(_describe_all(text, kind, found, checked=False))
@@ -206,13 +239,36 @@ def train(found: DataFrame, precision: float = 0.95) -> tuple[Trees, float]:
     return trees, float(scores[order][np.nonzero(exact)[0][-1]]) - 1e-9 if exact.any() else float("inf")
 
 
+def _checked(odds: Column, kind: Column) -> Column:
+    """Log-odds of a proposal after its check digit.
+
+    The trees give the share of such matches that pass the Luhn check, and one in ten
+    numbers passes by chance.  A proposed card has passed, so by Bayes' rule its odds of
+    being one are 9 times the trees' odds, less 1.
+    """
+    return F.when(kind != KINDS.index("card"), odds).otherwise(F.log(F.greatest(9 * F.exp(odds) - 1, F.lit(1e-9))))
+
+
+def _apart(spans: Column) -> Column:
+    """Of (odds, start, end, kind) spans that overlap, the likeliest; of equals the first, then the longest."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        (-s["odds"]).alias("odds"), s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
+
+    def step(done: Column, s: Column) -> Column:
+        taken = F.exists(done, lambda d: (d["start"] < -s["end"]) & (s["start"] < d["end"]))
+        return F.when(taken, done).otherwise(F.concat(done, F.array(
+            F.struct(s["kind"].alias("kind"), s["start"].alias("start"), (-s["end"]).alias("end")))))
+
+    return F.aggregate(ordered, F.array().cast(_PLAIN), step)
+
+
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        precision: float = 0.95) -> DataFrame:
     """Per row: its id, ``base`` (spans of the rules) and ``spans`` (those and accepted proposals).
 
     Spans are (kind, start, end): the kind's number in ``KINDS``, code points from 0,
     end exclusive, ordered by kind and start.  A proposal that overlaps a rule's span
-    is left out.  Null and empty texts have no spans; repeated rows are kept.
+    is left out, and of proposals that overlap the likeliest stays.  Null and empty texts have no spans; repeated rows are kept.
     """
     found = settle(candidates(docs, id_column, text_column), "candidates")
     trees, threshold = train(found, precision)
@@ -220,10 +276,12 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     base = F.array_sort(F.transform(F.filter("spans", lambda s: s["label"] == 1), plain))
     rows = found.select("id", base.alias("base"), F.filter("spans", lambda s: s["label"].isNull()).alias("proposed"))
     if threshold == float("inf"):
-        accepted = F.array().cast("array<struct<kind:int,start:int,end:int>>")
+        accepted = F.array().cast(_PLAIN)
     else:
         free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        accepted = F.transform(F.filter("proposed", lambda s: (trees.expression(s) >= threshold) & free(s)), plain)
+        judged = F.transform(F.filter("proposed", free), lambda s: F.struct(
+            _checked(trees.expression(s), s["kind"]).alias("odds"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+        accepted = _apart(F.filter(judged, lambda s: s["odds"] >= threshold))
     return rows.select(F.col("id").alias(id_column), "base", F.array_sort(F.concat("base", accepted)).alias("spans"))
 
 
