@@ -3,7 +3,8 @@
 A page becomes blocks of text.  Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts, styles and reader comments are known by their elements or by the
 words of their class, id and role.  Where a page marks its article, the blocks inside
-are its text.
+are its text; there only whole class names and roles tell other parts, since ids and
+parts of names often speak of the article's subject.
 
 Pages without such a mark keep templates in plain containers.  For these, the token
 streams of a host's pages are laid end to end and their suffixes sorted by the first
@@ -31,7 +32,7 @@ COVERED = 0.8  # share of a block's tokens inside such passages from which it go
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
                      r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"(?<![^\s\"'/])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _BLOCK = {"address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "dialog", "div", "dl", "dt",
@@ -48,20 +49,30 @@ comment comments respond disqus replies
 share sharing social related recommended widget search
 """.split())
 
+# Whole class names and roles that tell other parts inside an article, where a notice or a menu can be its subject.
+_INSIDE_CLASSES = _OUTSIDE_NAMES - {"header", "masthead", "notice", "notices", "alert", "menu", "search", "banner"} | set("""
+ad-banner ad-container ad-slot author-social comment-list comments-area cookie-banner cookie-notice newsletter-signup
+post-navigation read-more-links related-articles related-links related-posts share-bar share-buttons sharing-buttons
+social-links social-share sponsored-content
+""".split())
+_INSIDE_ROLES = {"navigation", "complementary", "contentinfo", "search", "menu", "menubar", "toolbar", "dialog", "alertdialog"}
+
 
 def _outside(tag: str, attributes: str, article: bool) -> bool:
     """Whether an element's name, class, id or role says that it is not part of the article.
 
     A header inside the article holds its title, not the site's.  Classes of the page
-    itself and of its main part describe the layout.
+    itself, of its main part and of its article describe the layout or the subject.
     """
     if tag in _OUTSIDE:
         return not (article and tag == "header")
-    if tag in {"html", "body", "main"}:
+    if tag in {"html", "body", "main"} or tag == "article" and not article:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return bool(names) and not (_OUTSIDE_NAMES - ({"header", "masthead"} if article else set())).isdisjoint(
-        re.split(r"[^a-z]+", names))
+    names = [(name.lower(), (a or b or c).lower()) for name, a, b, c in _NAMES.findall(attributes)]
+    if article:
+        known = {"class": _INSIDE_CLASSES, "role": _INSIDE_ROLES, "id": set()}
+        return any(not known[name].isdisjoint(value.split()) for name, value in names)
+    return any(not _OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)) for _, value in names)
 
 
 def blocks(page: str | None) -> list[tuple[str, bool]]:

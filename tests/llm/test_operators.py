@@ -81,6 +81,13 @@ def test_page_text_keeps_the_article_only(spark):
     assert got == {1: "Title & more\n\nOne two three\n\nFour", 2: "", 3: ""}
 
 
+def test_names_inside_an_article_do_not_remove_its_text():
+    page = ('<div class="site-menu">Menu</div><article class="post category-social"><h2 id="related-work">Related work</h2>'
+            '<section id="search-methods" class="social-science"><p>We searched</p></section><div class="wide share">Share</div>'
+            '<div role="navigation">Next</div><article class="comment">Nice</article></article>')
+    assert [text for text, *_ in html_text.blocks(page)] == ["Related work", "We searched"]
+
+
 def test_page_text_without_a_marked_article_drops_template_text(spark):
     shared = "This sentence stands on every page of the site and says nothing new"
     rows = [(i, "http://a.example/x", f"<div>{shared}</div><div>{words(i, 30)}</div>") for i in range(4)]
