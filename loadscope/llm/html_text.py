@@ -10,6 +10,8 @@ Pages without such a mark keep templates in plain containers.  For these, the to
 streams of a host's pages are laid end to end and their suffixes sorted by the first
 ``LONG`` tokens: neighbours that agree come from a repeated passage.  Blocks covered by
 passages that occur on several pages are template text and go; the unique runs stay.
+All pages of the host count, with their menus and footers; only marked articles do not,
+since what articles share is text.
 Sorting by a hash of those tokens gives the same neighbours, spreads a host over all
 tasks, and counts each passage before the shuffle, so one huge host is no hot spot.
 """
@@ -75,14 +77,17 @@ def _outside(tag: str, attributes: str, article: bool) -> bool:
     return any(not _OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)) for _, value in names)
 
 
-def blocks(page: str | None) -> list[tuple[str, bool]]:
+def blocks(page: str | None, others: list[str] | None = None) -> list[tuple[str, bool]]:
     """(text, inside the marked article) of each block, in page order, without known non-article parts.
 
+    The text of those parts is added to ``others``, block by block.
+
     White space inside a block becomes one space and character references are
     decoded.  Unclosed elements end with the element around them.
     """
     found: list[tuple[str, bool]] = []
     held: list[str] = []
+    left_out: list[str] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]  # name, left out, in the article
     at = 0
     page = page or ""
@@ -92,11 +97,14 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
         if text:
             found.append((text, stack[-1][2]))
         held.clear()
+        other = " ".join(html.unescape("".join(left_out)).split())
+        if other and others is not None:
+            others.append(other)
+        left_out.clear()
 
     while True:
         tag = _MARKUP.search(page, at)
-        if not stack[-1][1]:
-            held.append(page[at:tag.start() if tag else len(page)])
+        (left_out if stack[-1][1] else held).append(page[at:tag.start() if tag else len(page)])
         if tag is None:
             break
         at = tag.end()
@@ -107,6 +115,7 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
             close()
         elif name == "br":
             held.append(" ")
+            left_out.append(" ")
         if tag[1]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
@@ -133,10 +142,12 @@ def host_of(url: str | None) -> str:
 
 def _pages(rows: Iterable[dict]) -> Iterator[dict]:
     for row in rows:
-        found = blocks(row["html"])
+        others: list[str] = []
+        found = blocks(row["html"], others)
         marked = [text for text, inside in found if inside]
         yield {"page": row["page"], "url": row["url"], "host": host_of(row["url"]), "marked": bool(marked),
-               "blocks": marked or [text for text, _ in found]}
+               "blocks": marked or [text for text, _ in found],
+               "others": others + [text for text, inside in found if marked and not inside]}
 
 
 def _suffixes(rows: Iterable[dict]) -> Iterator[dict]:
@@ -151,11 +162,13 @@ def _suffixes(rows: Iterable[dict]) -> Iterator[dict]:
                 yield {"start": start, "page": row["page"], "block": number, "at": i, "length": min(LONG, len(tokens))}
 
 
-def _covered(pages: DataFrame, kind: str) -> DataFrame:
-    """(page, gone): numbers of the blocks that repeated passages cover."""
-    suffixes = map_rows(pages.select("page", "host", "blocks"), _suffixes,
-                        f"start long, page {kind}, block int, at int, length int", 20_000)
-    once = suffixes.select("start", "page").distinct().groupBy("start").agg(F.count("*").alias("n"))
+def _covered(pages: DataFrame, others: DataFrame, kind: str) -> DataFrame:
+    """(page, gone): numbers of the blocks that passages cover which repeat in ``pages`` and ``others``."""
+    found = lambda texts: map_rows(texts.select("page", "host", "blocks"), _suffixes,
+                                   f"start long, page {kind}, block int, at int, length int", 20_000)
+    suffixes = found(pages)
+    once = (suffixes.select("start", "page").unionByName(found(others).select("start", "page")).distinct()
+            .groupBy("start").agg(F.count("*").alias("n")))
     repeated = suffixes.join(once.where(F.col("n") >= PAGES).select("start"), "start")
     tokens = repeated.select("page", "block", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("i"))
     sizes = pages.select("page", F.posexplode("blocks").alias("block", "text")).select(
@@ -175,12 +188,17 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """
     kind = pages.schema[id_column].dataType.simpleString()
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    read = settle(map_rows(rows, _pages, f"page {kind}, url string, host string, marked boolean, blocks array<string>"),
+    read = settle(map_rows(rows, _pages, f"page {kind}, url string, host string, marked boolean, blocks array<string>, "
+                                      "others array<string>"),
                   "blocks")
     columns = [F.col("page").alias(id_column), F.col("url").alias(url_column)]
-    # Marked articles are complete, so only the other pages meet the repeated passages in a shuffle.
+    # Marked articles are complete, so only the other pages meet the repeated passages in a shuffle, and only their hosts count.
     marked = read.where("marked").select(*columns, F.array_join("blocks", "\n\n").alias("text"))
     unmarked = read.where(~F.col("marked"))
+    if unmarked.isEmpty():
+        return marked
+    others = (read.select("page", "host", F.col("others").alias("blocks"))
+              .join(unmarked.select("host").distinct(), "host", "left_semi"))
     kept = F.filter("blocks", lambda block, i: F.col("gone").isNull() | ~F.array_contains("gone", i))
-    cleaned = unmarked.join(_covered(unmarked, kind), "page", "left").select(*columns, F.array_join(kept, "\n\n").alias("text"))
+    cleaned = unmarked.join(_covered(unmarked, others, kind), "page", "left").select(*columns, F.array_join(kept, "\n\n").alias("text"))
     return marked.unionByName(cleaned)

@@ -96,6 +96,15 @@ def test_page_text_without_a_marked_article_drops_template_text(spark):
     assert got == {i: words(i, 30) for i in range(4)}
 
 
+def test_page_text_counts_template_text_of_marked_pages(spark):
+    menu, quote = "Home and news and weather and sport and all the rest", "This passage stands in several articles of the site word by word"
+    rows = [(i, "http://a.example/x", f"<{tag}>{menu}</{tag}><article>{quote}</article>") for i, tag in enumerate(["nav", "div", "div"])]
+    rows.append((3, "http://a.example/y", f"<div>{menu}</div><div>{quote}</div><div>{words(3, 30)}</div>"))
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: quote, 1: quote, 2: quote, 3: f"{quote}\n\n{words(3, 30)}"}
+
+
 def test_sketches_recover_the_difference(spark):
     lines = [words(i, 8) for i in range(60)]
     rows = [(lines, lines), (lines, lines[:50]), (lines[:30], lines[30:]), ([], lines[:5]), ([], [])]
