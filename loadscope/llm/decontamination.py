@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loadscope.llm.texts import map_rows
 from loadscope.operators.running import running_total
+from loadscope.session import settle
 
 WINDOW = 13
 BLOCK_WORDS = 1_000_000
@@ -105,13 +106,12 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_column: str =
     """Per document: id, n_words, ``spans`` of hit words [start, end) and the ``items`` found in it.
 
     Null and empty texts have no words and no hits.  Items without words have no
-    window; items with a null id count as one item each time they occur.  Repeated
-    rows are scanned like others (with several blocks, rows with one id are merged).
+    window; items with a null id count as one item each time they occur.  Rows that
+    repeat an id or have none are scanned and returned like others.
     """
     spark = docs.sparkSession
     item_type = benchmark.schema[item_column].dataType.simpleString()
     id_type = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {id_type}, n_words long, spans array<array<int>>, items array<{item_type}>"
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("text"))
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long")
@@ -122,6 +122,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_column: str =
         placed = running_total(items.withColumn("size", size), ["item"], "size", "before")
         number = F.floor(F.col("before") / bound)
         blocks = [placed.where(number == i) for i in range(int(characters // bound) + 1)]
+        # The scans' results are put together by row, so each row gets a number that stays the same for all of them.
+        rows = settle(rows.select(F.struct(F.monotonically_increasing_id().alias("row"), "id").alias("id"), "text"), "numbered")
+        id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, n_words long, spans array<array<int>>, items array<{item_type}>"
     scans = []
     for block in blocks:
         windows = spark.sparkContext.broadcast(WindowSet(((r["item"], r["text"]) for r in block.toLocalIterator()), window))
@@ -133,7 +137,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_column: str =
         union = union.unionByName(scan)
     merged = union.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
                                      F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return merged.select(F.col("id").alias(id_column), "n_words", _merge(F.col("spans")).alias("spans"), "items")
+    return merged.select(F.col("id.id").alias(id_column), "n_words", _merge(F.col("spans")).alias("spans"), "items")
 
 
 def hit_words(spans: str = "spans") -> Column:

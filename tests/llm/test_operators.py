@@ -204,6 +204,14 @@ def test_benchmark_windows_and_blocks(spark):
         assert got[2] == (0, [], []) and got[3][1] == [] and got[4][1] == []
 
 
+def test_benchmark_blocks_keep_rows_with_one_id_apart(spark):
+    items = spark.createDataFrame([(1, "short item with words"), (2, "another item of words")], "item_id long, text string")
+    docs = spark.createDataFrame([(7, "a short item with words"), (7, "clean"), (None, "another item of words"), (None, "x y")], TEXTS)
+    for block in (decontamination.BLOCK_WORDS, 3):
+        found = decontamination.find_benchmark_text(docs, items, block_words=block).collect()
+        assert sorted((r["doc_id"] or 0, r["n_words"], r["items"]) for r in found) == [(0, 2, []), (0, 4, [2]), (7, 1, []), (7, 5, [1])]
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     ids = np.random.default_rng(2).integers(0, 300, 3000)
     matrix = wavelet.WaveletMatrix.build(ids)
