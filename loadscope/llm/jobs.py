@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadscope.llm import decontamination, html_text, katz, packing, personal_data, simhash, toxicity, wavelet
+from loadscope.llm import (decontamination, filter_audit, html_text, katz, mixing, packing, personal_data, simhash,
+                           toxicity, wavelet)
 from loadscope.llm.texts import read_texts
 from loadscope.llm.tokens import tokenizer_path
-from loadscope.session import run_folder
+from loadscope.session import run_folder, settle
 
 BROADCAST_LABELS = 2_000_000  # 12 bytes each
 
@@ -87,3 +88,23 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_texts(spark, tables_dir, "documents").select("doc_id", "text")
     scored = katz.score_texts(docs, docs.where(_remainder(7) != 2))
     return scored.withColumn("held_out", _remainder(7) == 2)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, beside its source's size and target."""
+    docs = read_texts(spark, tables_dir, "documents")
+    sized = settle(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"),
+                               mixing.draw("doc_id", "text").alias("draw")), "sizes")
+    return mixing.mix(sized).select("doc_id", "size", "source_size", "target",
+                                    (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, at each place of each order of the filters."""
+    labels = read_texts(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("long")).alias("good"), F.max((F.col("toxic") == 1).cast("long")).alias("toxic"))
+    failures = filter_audit.quality_failures(read_texts(spark, tables_dir, "documents"))
+    rows = failures.join(labels, "doc_id", "left").withColumn("part", F.coalesce("source", F.lit("")))
+    return filter_audit.audit(rows, "part", filter_audit.QUALITY_FILTERS, ["good", "toxic"]).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails",
+        F.col("good_removed").alias("good_lost"), F.col("toxic_removed").alias("toxic_lost"), "shapley")
