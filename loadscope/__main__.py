@@ -12,10 +12,11 @@ import inspect
 
 from loadscope.plans import (dependency_jobs, document_jobs, memory_jobs, procedure_jobs, source_jobs,
                              trace_jobs, usage_jobs)
-from loadscope.streaming import ple, procedures, table_usage, trace
+from loadscope.streaming import ple, pressure, procedures, table_usage, trace
 
 MODULES = [procedure_jobs, usage_jobs, memory_jobs, trace_jobs, source_jobs, document_jobs, dependency_jobs]
-STREAMS = {"stream_ple": ple.stream_ple, "stream_trace": trace.stream_trace,
+STREAMS = {"watch_memory_pressure": pressure.watch_memory_pressure,
+           "stream_ple": ple.stream_ple, "stream_trace": trace.stream_trace,
            "stream_table_usage": table_usage.stream_table_usage,
            "stream_procedure_stats": procedures.stream_procedure_stats,
            "stream_procedure_activity": procedures.stream_procedure_activity}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadscope.functions.clock import hour_start
 from loadscope.functions.names import norm
+from loadscope.operators.asof import as_of
 from loadscope.operators.joins import substring_semi_join
 from loadscope.operators.running import running_total
 from loadscope.session import settle
@@ -60,6 +61,35 @@ def call_volume(events: DataFrame) -> DataFrame:
                  *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ["duration", "cpu", "reads"]]))
 
 
+def session_calls(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Completed RPC calls, each once, with the login of the session that held their ``spid`` at the time.
+
+    A server hands a ``spid`` to one session after another, so the session is the one
+    that logged in last before the call.  Where it had logged out by then, or there was
+    none, the login is empty.  Texts are reduced to a digest that ignores their case.
+    """
+    calls = events.filter((F.col("event_class") == RPC_COMPLETED) & F.col("object_name").isNotNull()
+                          & F.col("text_data").isNotNull())
+    calls = calls.select("event_id", "event_time", "server_name", "spid", "database_name",
+                         norm("object_name").alias("object_name"),
+                         F.unhex(F.sha2(F.lower("text_data"), 256)).alias("request")).dropDuplicates(["event_id"])
+    held = as_of(calls, sessions.select("server_name", "spid", "login_time", "session_id", "login_name", "logout_time"),
+                 ["server_name", "spid"], "event_time", "login_time", "session_id", "session")
+    connected = F.coalesce(F.col("session.logout_time") >= F.col("event_time"), F.lit(True))
+    return held.withColumn("login_name", F.coalesce(F.when(connected, norm("session.login_name")), F.lit(""))).drop("session")
+
+
+def repeated_requests(calls: DataFrame) -> DataFrame:
+    """Per login and called procedure: its calls, its distinct requests, and the calls that repeat one.
+
+    Calls are first counted per request, so a busy login or procedure is spread over tasks.
+    """
+    key = ["login_name", "database_name", "object_name"]
+    requests = calls.groupBy(*key, "request").agg(F.count(F.lit(1)).alias("k"))
+    counted = requests.groupBy(*key).agg(F.sum("k").alias("calls"), F.count(F.lit(1)).alias("distinct_requests"))
+    return counted.withColumn("repeated_calls", F.col("calls") - F.col("distinct_requests"))
+
+
 def call_durations(events: DataFrame) -> DataFrame:
     """Exact median, 95th percentile and maximum duration of completed RPC calls.
 

@@ -12,14 +12,14 @@ Tables are matched by database and normalized name, across schemas.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadscope.functions.names import norm
 from loadscope.operators.catalog import user_tables
-from loadscope.session import ship_package
 
 USAGE_KEY = ["database_name", "object_id", "index_id", "poll_ts", "server_name"]
 INDEX_KEY = ["database_name", "object_id", "index_id"]
@@ -132,55 +132,65 @@ def with_history_id(history: DataFrame) -> DataFrame:
     return history.select(key_id.alias("id"), *HISTORY_COLUMNS)
 
 
-_PER_POLL_SCHEMA = T.StructType([
-    T.StructField("server_name", T.StringType()), T.StructField("database_name", T.StringType()),
-    T.StructField("table_name", T.StringType()), T.StructField("poll_ts", T.TimestampNTZType()),
-    T.StructField("last_action_time", T.TimestampNTZType()), T.StructField("total", T.LongType()),
-    T.StructField("delta", T.LongType())])
-
-
-def _poll_by_poll(rows: pd.DataFrame) -> pd.DataFrame:
-    """One table's polls in order against its own stored rows, as a live poller stores them."""
-    import bisect
-
-    rows = rows.sort_values("poll_ts", kind="stable")
-    times: list = []          # sorted distinct stored action times
-    best: dict = {}           # stored action time -> largest stored total at that time
-    out = []
-    for r in rows.itertuples(index=False):
-        prior = 0
-        if pd.notna(r.prev_poll) and times:
-            i = bisect.bisect_left(times, r.prev_poll) - 1
-            if i >= 0:
-                prior = best[times[i]]
-        delta = int(r.total) - int(prior)
-        if delta > 0:
-            out.append((r.server_name, r.database_name, r.table_name, r.poll_ts, r.last_action_time,
-                        int(r.total), delta))
-            t = r.last_action_time
-            if pd.notna(t):
-                if t not in best:
-                    bisect.insort(times, t)
-                    best[t] = int(r.total)
-                else:
-                    best[t] = max(best[t], int(r.total))
-    return pd.DataFrame(out, columns=[f.name for f in _PER_POLL_SCHEMA.fields])
+_READINGS = "array<struct<time:timestamp_ntz,total:bigint>>"
+_STORED = "array<struct<poll_ts:timestamp_ntz,last_action_time:timestamp_ntz,total:bigint,delta:bigint>>"
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _store_poll(state: Column, poll: Column) -> Column:
+    """One poll's step: its increase over the prior reading, stored if positive.
+
+    A server's cutoffs only move forward.  So of the stored readings older than one,
+    only the latest (``prior``) can matter again; the few others wait in ``newer``.
+    """
+    older = F.filter(state["newer"], lambda r: r["time"] < poll["prev_poll"])
+    newer = F.filter(state["newer"], lambda r: F.coalesce(r["time"] >= poll["prev_poll"], F.lit(True)))
+    reading = F.struct(poll["last_action_time"].alias("time"), poll["total"].alias("total"))
+
+    def step(prior: Column) -> Column:
+        delta = poll["total"] - F.coalesce(prior["total"], F.lit(0))
+        row = F.struct(poll["poll_ts"], poll["last_action_time"], poll["total"], delta.alias("delta"))
+        kept = lambda one, kind: F.when(delta > 0, F.array(one)).otherwise(F.array()).cast(kind)
+        timed = F.filter(kept(reading, _READINGS), lambda r: r["time"].isNotNull())
+        return F.struct(prior.alias("prior"), F.concat(newer, timed).alias("newer"),
+                        F.concat(state["stored"], kept(row, _STORED)).alias("stored"))
+
+    # Structs compare by time, then by total; a missing time is the smallest.
+    return _named(F.array_max(F.concat(F.array(state["prior"]), older)), step)
 
 
 def deltas_per_poll(totals: DataFrame, polls: DataFrame) -> DataFrame:
-    """Deltas computed poll by poll with an as-of lookup against the stored rows.
+    """Deltas computed poll by poll with an as-of lookup against the rows stored so far.
+
+    The prior reading of a server's table is its stored row with the greatest action
+    time strictly before the server's previous poll (ties: the greatest total); a row
+    without a time never is.  The increase over it, or the whole total without one, is
+    stored if positive.  As action times can go backwards, the prior reading is not
+    always the largest earlier one.
 
-    The prior reading of a table is its stored row with the greatest action
-    time strictly before the server's previous poll (ties: the greatest
-    total).  Each table is one group holding one row per poll, folded in poll
-    order inside the group.
+    Each table's polls are folded in order, day by day, so what is copied while rows are
+    added never exceeds a day's rows.
     """
-    ship_package(totals.sparkSession)
-    with_prev = totals.join(polls, ["server_name", "poll_ts"], "inner")
-    return (with_prev.select("server_name", "database_name", "table_name", "poll_ts", "prev_poll",
-                             "last_action_time", "total")
-            .groupBy("database_name", "table_name")
-            .applyInPandas(_poll_by_poll, _PER_POLL_SCHEMA))
+    table = ["server_name", "database_name", "table_name"]
+    poll = F.struct("poll_ts", "prev_poll", "last_action_time", F.col("total").cast("long").alias("total"))
+    days = (totals.join(polls, ["server_name", "poll_ts"]).groupBy(*table, F.to_date("poll_ts").alias("day"))
+            .agg(F.sort_array(F.collect_list(poll)).alias("polls")))
+    per_table = days.groupBy(*table).agg(F.sort_array(F.collect_list(F.struct("day", "polls"))).alias("days"))
+    nothing = F.struct(F.lit(None).cast("struct<time:timestamp_ntz,total:bigint>").alias("prior"),
+                       F.array().cast(_READINGS).alias("newer"), F.array().cast(_STORED).alias("stored"))
+    start = F.struct(nothing.alias("state"), F.array().cast(f"array<{_STORED}>").alias("days"))
+
+    def fold_day(done: Column, day: Column) -> Column:
+        opening = F.struct(done["state"]["prior"], done["state"]["newer"], F.array().cast(_STORED).alias("stored"))
+        return _named(F.aggregate(day["polls"], opening, _store_poll), lambda state: F.struct(
+            state.alias("state"), F.concat(done["days"], F.array(state["stored"])).alias("days")))
+
+    stored = F.aggregate("days", start, fold_day, lambda done: F.flatten(done["days"]))
+    return per_table.select(*table, F.inline(stored))
 
 
 def prior_readings(history: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -187,7 +187,7 @@ FROM ranked r JOIN procs p USING (database_name, schema_name, procedure_name)
 JOIN object_dependencies d ON d.object_id = p.object_id
 JOIN catalog_objects t ON t.object_id = d.referenced_major_id AND trim(t.type) = 'U'"""
 
-_ACTIVITY = RESOLVED_CTE + """,
+ACTIVITY_CTE = RESOLVED_CTE + """,
 plan_rows AS (
   SELECT server_name, database_name, schema_name, procedure_name, plan_id, poll_ts,
          coalesce(execution_count, 0) AS e, coalesce(total_physical_reads, 0) AS r,
@@ -205,15 +205,15 @@ activity AS (
          CAST(sum(CASE WHEN is_new THEN el ELSE greatest(el - pel, 0) END) AS BIGINT) AS elapsed_time
   FROM plan_rows GROUP BY server_name, database_name, schema_name, procedure_name, poll_ts)"""
 
-PROCEDURE_INTERVAL_ACTIVITY_SQL = "WITH " + _ACTIVITY + " SELECT * FROM activity"
+PROCEDURE_INTERVAL_ACTIVITY_SQL = "WITH " + ACTIVITY_CTE + " SELECT * FROM activity"
 
-PROCEDURE_HOURLY_LOAD_SQL = "WITH " + _ACTIVITY + """
+PROCEDURE_HOURLY_LOAD_SQL = "WITH " + ACTIVITY_CTE + """
 SELECT database_name, schema_name, procedure_name, date_trunc('hour', poll_ts) AS hour, count(*) AS polls,
        CAST(sum(executions) AS BIGINT) AS executions, CAST(sum(physical_reads) AS BIGINT) AS physical_reads,
        CAST(sum(worker_time) AS BIGINT) AS worker_time, CAST(sum(elapsed_time) AS BIGINT) AS elapsed_time
 FROM activity GROUP BY ALL"""
 
-FLEET_TOP_PROCEDURES_SQL = "WITH " + _ACTIVITY + """
+FLEET_TOP_PROCEDURES_SQL = "WITH " + ACTIVITY_CTE + """
 SELECT server_name, CAST(rank AS INTEGER) AS rank, database_name, schema_name, procedure_name, worker_time FROM (
   SELECT *, row_number() OVER (PARTITION BY server_name ORDER BY worker_time DESC, database_name, schema_name, procedure_name) AS rank
   FROM (SELECT server_name, database_name, schema_name, procedure_name, CAST(sum(worker_time) AS BIGINT) AS worker_time
@@ -279,7 +279,7 @@ JOIN lines l USING (list_name, database_name, line_no)
 WHERE NOT EXISTS (SELECT 1 FROM procs p WHERE p.database_name = x.database_name
   AND p.s = lower(rtrim(x.schema_name)) AND p.p = lower(rtrim(x.procedure_name)))"""
 
-TABLE_CPU_ATTRIBUTION_SQL = "WITH " + _ACTIVITY + """,
+TABLE_CPU_ATTRIBUTION_SQL = "WITH " + ACTIVITY_CTE + """,
 cpu AS (SELECT database_name, schema_name, procedure_name, sum(worker_time) AS cpu FROM activity GROUP BY ALL),
 procs AS (SELECT o.object_id, o.database_name, s.name AS schema_name, o.name AS procedure_name
           FROM catalog_objects o JOIN (SELECT DISTINCT database_name, schema_id, name FROM catalog_schemas) s
@@ -311,7 +311,7 @@ FROM agg
 WHERE epochs > 1 AND CAST(aw - lw AS DOUBLE) / (ac - lc) > 0
   AND CAST(lw AS DOUBLE) / lc >= 2.0 * (CAST(aw - lw AS DOUBLE) / (ac - lc))"""
 
-WAIT_BY_DATABASE_SQL = "WITH " + _ACTIVITY + """,
+WAIT_BY_DATABASE_SQL = "WITH " + ACTIVITY_CTE + """,
 h AS (SELECT database_name, date_trunc('hour', poll_ts) AS hour, CAST(sum(elapsed_time) AS BIGINT) AS elapsed_time,
              CAST(sum(worker_time) AS BIGINT) AS worker_time FROM activity GROUP BY ALL)
 SELECT database_name, hour, elapsed_time, worker_time, greatest(elapsed_time - worker_time, 0) AS wait_time,

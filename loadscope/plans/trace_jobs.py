@@ -36,3 +36,9 @@ def trace_call_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def procedure_call_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median, 95th percentile and maximum duration per called procedure."""
     return TR.call_durations(Tables(spark, tables_dir).trace_events)
+
+
+def repeated_requests_by_login(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per login and called procedure, how many completed remote calls repeat an earlier request of the login."""
+    t = Tables(spark, tables_dir)
+    return TR.repeated_requests(TR.session_calls(t.trace_events, t.trace_sessions))

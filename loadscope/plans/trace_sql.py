@@ -38,3 +38,20 @@ SELECT database_name, object_name, count(*) AS calls,
        CAST(quantile_disc(duration, 0.5) AS BIGINT) AS median, CAST(quantile_disc(duration, 0.95) AS BIGINT) AS p95,
        max(duration) AS max_duration
 FROM calls WHERE duration IS NOT NULL GROUP BY ALL"""
+
+REPEATED_REQUESTS_BY_LOGIN_SQL = """
+WITH calls AS (
+  SELECT DISTINCT event_id, event_time, server_name, spid, database_name, lower(rtrim(object_name)) AS object_name,
+         lower(text_data) AS request
+  FROM trace_events WHERE event_class = 10 AND object_name IS NOT NULL AND text_data IS NOT NULL),
+sessions AS (
+  SELECT server_name, spid, login_time, max_by(lower(rtrim(login_name)), session_id) AS login_name,
+         max_by(coalesce(logout_time, TIMESTAMP '9999-12-31'), session_id) AS logout_time
+  FROM trace_sessions GROUP BY ALL),
+held AS (
+  SELECT c.*, CASE WHEN s.logout_time >= c.event_time THEN s.login_name ELSE '' END AS login_name
+  FROM calls c ASOF LEFT JOIN sessions s
+    ON s.server_name = c.server_name AND s.spid = c.spid AND c.event_time >= s.login_time)
+SELECT login_name, database_name, object_name, count(*) AS calls, count(DISTINCT request) AS distinct_requests,
+       count(*) - count(DISTINCT request) AS repeated_calls
+FROM held GROUP BY login_name, database_name, object_name"""

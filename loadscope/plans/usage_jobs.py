@@ -17,7 +17,8 @@ from loadscope.sources.tables import Tables
 
 
 def _resolved_usage(t: Tables) -> DataFrame:
-    return U.resolve_indexes(U.distinct_usage(t.index_usage_snapshots), t.catalog_partitions, t.catalog_objects)
+    """Usage rows of known indexes, copies included."""
+    return U.resolve_indexes(t.index_usage_snapshots, t.catalog_partitions, t.catalog_objects)
 
 
 def _polls(t: Tables) -> DataFrame:
@@ -26,7 +27,8 @@ def _polls(t: Tables) -> DataFrame:
 
 def _active(t: Tables, table_set: DataFrame | None = None) -> DataFrame:
     table_set = L.tracked_tables(t.name_lists) if table_set is None else table_set
-    rows = U.restrict_to_tables(_resolved_usage(t), table_set)
+    # Only the rows of the tables asked for are shuffled.
+    rows = U.distinct_usage(U.restrict_to_tables(_resolved_usage(t), table_set))
     return U.mark_activity(rows, _polls(t))
 
 
@@ -95,6 +97,19 @@ def track_dependent_writes(spark: SparkSession, tables_dir: str, store: str | No
     return rows
 
 
+def track_contended_writes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Write deltas of the stage-2 procedures' tables, counting only indexes that are also being sought.
+
+    Computed poll by poll against the rows stored so far, as a live tracker does; with
+    ``store``, appended to the usage history.
+    """
+    t = Tables(spark, tables_dir)
+    totals = U.write_totals(_active(t, _dependent_table_set(t)), require_updates=True, gate="seek")
+    rows = U.deltas_per_poll(totals, _polls(t)).withColumn("action", F.lit("contended_write")).select(*U.HISTORY_COLUMNS)
+    _append(spark, store, rows)
+    return rows
+
+
 def read_deltas_per_poll(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read deltas computed poll by poll with an as-of lookup, as a live poller stores them."""
     t = Tables(spark, tables_dir)

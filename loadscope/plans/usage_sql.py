@@ -74,6 +74,27 @@ TRACK_DEPENDENT_WRITES_SQL = ("WITH dependent AS (SELECT DISTINCT database_name,
                               + _deltas("dep_deltas", "write_totals", "dependent_write")
                               + " SELECT * FROM dep_deltas")
 
+TRACK_CONTENDED_WRITES_SQL = (
+    "WITH RECURSIVE dependent AS (SELECT DISTINCT database_name, lower(rtrim(table_name)) AS table_norm FROM ("
+    + DEPENDENT_TABLES_SQL + ")), " + _BASE + "," + _active("dependent") + """,
+totals AS (
+  SELECT server_name, database_name, table_name, poll_ts, prev_poll, max(last_user_update) AS last_action_time,
+         CAST(sum(user_updates) AS BIGINT) AS total,
+         row_number() OVER (PARTITION BY server_name, database_name, table_name ORDER BY poll_ts) AS n
+  FROM active WHERE seek_active AND user_updates > 0
+  GROUP BY server_name, database_name, table_name, poll_ts, prev_poll),
+fold AS (
+  SELECT *, total AS delta, [{'t': last_action_time, 'v': total}] AS history FROM totals WHERE n = 1
+  UNION ALL
+  SELECT * EXCLUDE (history), CASE WHEN delta > 0 THEN list_append(history, {'t': last_action_time, 'v': total})
+                                   ELSE history END AS history
+  FROM (SELECT t.*, t.total - coalesce(list_sort(list_filter(f.history, lambda x: x.t < t.prev_poll), 'DESC')[1].v, 0) AS delta,
+               f.history
+        FROM fold f JOIN totals t ON t.server_name = f.server_name AND t.database_name = f.database_name
+                                 AND t.table_name = f.table_name AND t.n = f.n + 1))
+SELECT server_name, database_name, table_name, 'contended_write' AS action, poll_ts, last_action_time, total, delta
+FROM fold WHERE delta > 0""")
+
 _MIX = """,
 mix AS (
   SELECT database_name, table_name,

@@ -53,6 +53,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("duration", _L), ("cpu", _L), ("reads", _L)),
     "trace_documents": _schema(("path", _S), ("content", _S)),
     "plan_documents": _schema(("path", _S), ("content", _S)),
+    "catalog_indexes": _schema(
+        ("object_id", _L), ("index_id", _I), ("name", _S), ("type_desc", _S), ("is_unique", _B),
+        ("used_pages", _L)),
+    "trace_sessions": _schema(
+        ("session_id", _L), ("server_name", _S), ("spid", _I), ("login_name", _S), ("login_time", _TS),
+        ("logout_time", _TS)),
     "name_lists": _schema(("list_name", _S), ("database_name", _S), ("line_no", _I), ("line", _S)),
 }
 
