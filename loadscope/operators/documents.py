@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadscope.functions import xmldoc
-from loadscope.operators.joins import substring_pairs
+from loadscope.operators.names_in_text import names_in_text
 from loadscope.session import ship_package
 
 TRACE_EXTENSIONS = r"(?i)\.(rml|bece)$"
@@ -47,10 +47,23 @@ def check_documents(documents: DataFrame) -> DataFrame:
     return documents.select("kind", "path", "content").mapInPandas(_check, CHECK_SCHEMA)
 
 
+def _pieces(rows: Iterator[tuple], columns: list[str], characters: int = 8 << 20) -> Iterator[pd.DataFrame]:
+    """Rows as data frames that are sent off once their texts add up."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 64 + sum(len(v) for v in row if isinstance(v, str))
+        if size >= characters:
+            yield pd.DataFrame(held, columns=columns)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
 def _commands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        rows = [(p, *cmd) for p, c in zip(b["path"], b["content"]) for cmd in xmldoc.commands(c)]
-        yield pd.DataFrame(rows, columns=[f.name for f in COMMAND_SCHEMA.fields])
+        rows = ((p, *cmd) for p, c in zip(b["path"], b["content"]) for cmd in xmldoc.commands(c))
+        yield from _pieces(rows, COMMAND_SCHEMA.names)
 
 
 def trace_commands(trace_documents: DataFrame) -> DataFrame:
@@ -60,27 +73,48 @@ def trace_commands(trace_documents: DataFrame) -> DataFrame:
     return docs.mapInPandas(_commands, COMMAND_SCHEMA)
 
 
-def match_requests(commands: DataFrame, names: DataFrame, max_broadcast: int = 100000) -> DataFrame:
+def match_requests(commands: DataFrame, names: DataFrame) -> DataFrame:
     """(command, name) pairs where the command text contains the name (case-sensitive)."""
-    hay = commands.withColumn("_k", F.lit(1))
-    needles = names.select(F.col("procedure_name"), F.lit(1).alias("_k"))
-    return (substring_pairs(hay, needles, "command_text", "procedure_name", ["_k"], ["path", "ordinal"], max_broadcast)
-            .select("path", "ordinal", "procedure_name", "parent_text", "command_text"))
+    found = names_in_text(commands, names, "command_text", "procedure_name", "_found")
+    return found.select("path", "ordinal", F.explode("_found").alias("procedure_name"), "parent_text", "command_text")
 
 
-def request_counts(matches: DataFrame, names: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Per name: matching commands, and distinct parent texts compared case-insensitively.
-
-    Names without a match report 0 and 0.
-    """
-    unique = (F.approx_count_distinct(F.lower("parent_text"), rsd).cast("double") if approximate
-              else F.count_distinct(F.lower("parent_text")))
-    counted = matches.groupBy("procedure_name").agg(F.count(F.lit(1)).alias("total_requests"),
-                                                   unique.alias("u"))
-    zero = F.lit(0.0) if approximate else F.lit(0).cast("long")
+def _for_every_name(names: DataFrame, counted: DataFrame, unique: str, zero) -> DataFrame:
+    """One row per name; names without a match report 0 and 0."""
     return (names.select("procedure_name").distinct().join(counted, "procedure_name", "left")
             .select("procedure_name", F.coalesce("total_requests", F.lit(0)).cast("long").alias("total_requests"),
-                    F.coalesce("u", zero).alias("approx_unique" if approximate else "unique_requests")))
+                    F.coalesce(unique, zero).alias(unique)))
+
+
+def request_counts(matches: DataFrame, names: DataFrame) -> DataFrame:
+    """Per name: matching commands, and distinct parent texts compared case-insensitively."""
+    counted = matches.groupBy("procedure_name").agg(F.count(F.lit(1)).alias("total_requests"),
+                                                   F.count_distinct(F.lower("parent_text")).alias("unique_requests"))
+    return _for_every_name(names, counted, "unique_requests", F.lit(0).cast("long"))
+
+
+SKETCH_SIZE = 15  # 2^15 registers of 1 byte: a standard error of 0.5%, so 5% is ten times that
+SKETCHES = "procedure_name string, total_requests long, requests binary"
+
+
+def request_sketches(matches: DataFrame) -> DataFrame:
+    """Per name: matching commands, and a sketch of their distinct parent texts that can be merged with others."""
+    return matches.groupBy("procedure_name").agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.hll_sketch_agg(F.lower("parent_text"), SKETCH_SIZE).alias("requests"))
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per name from sketches of any number of document sets, as if all had been read at once."""
+    return sketches.groupBy("procedure_name").agg(F.sum("total_requests").alias("total_requests"),
+                                                  F.hll_union_agg("requests").alias("requests"))
+
+
+def approximate_counts(sketches: DataFrame, names: DataFrame) -> DataFrame:
+    """As ``request_counts``, with the distinct requests estimated from one sketch per name."""
+    counted = sketches.select("procedure_name", "total_requests",
+                              F.hll_sketch_estimate("requests").cast("double").alias("approx_unique"))
+    return _for_every_name(names, counted, "approx_unique", F.lit(0.0))
 
 
 def _leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadscope.functions.clock import hour_start
 from loadscope.functions.names import norm
 from loadscope.operators.asof import as_of
-from loadscope.operators.joins import substring_semi_join
+from loadscope.operators.names_in_text import names_in_text
 from loadscope.operators.running import running_total
 from loadscope.session import settle
 
@@ -40,15 +40,15 @@ def finalist_events(events: DataFrame, finalists: DataFrame) -> DataFrame:
     return match_finalists(watched_events(events), finalists).dropDuplicates(["event_id"])
 
 
-def match_finalists(filtered: DataFrame, finalists: DataFrame, max_broadcast_names: int = 100000) -> DataFrame:
+def match_finalists(filtered: DataFrame, finalists: DataFrame) -> DataFrame:
     """Events of a finalist's database whose object name contains a finalist name.
 
     Literal, case-insensitive substring match; a null object name never matches.
     """
-    names = finalists.select("database_name", F.lower("procedure_name").alias("needle"))
-    hay = filtered.withColumn("_hay", F.lower("object_name"))
-    return substring_semi_join(hay, names, "_hay", "needle", ["database_name"], max_broadcast_names,
-                               id_cols=["event_id"]).drop("_hay")
+    names = finalists.select("database_name", F.lower("procedure_name").alias("procedure_name"))
+    lowered = filtered.withColumn("_text", F.lower("object_name"))
+    found = names_in_text(lowered, names, "_text", "procedure_name", "_found", "database_name")
+    return found.where(F.size("_found") > 0).drop("_text", "_found")
 
 
 def call_volume(events: DataFrame) -> DataFrame:

@@ -130,18 +130,3 @@ def test_closure_level_limit(spark):
     closure = G.dependency_closure(_edges(spark, DIAMOND), _roots(spark), max_level=2)
     assert max(r.level for r in closure.collect()) == 2
     assert G.dependency_closure(_edges(spark, DIAMOND), _roots(spark)).count() == 6
-
-
-def test_substring_join_paths_agree(spark):
-    from loadscope.operators.joins import substring_pairs
-
-    # Names share a prefix on purpose, and one is shorter than a q-gram.
-    hay = spark.createDataFrame([(1, "exec usp_Order_Get @id=1"), (2, "EXEC usp_Order_GetById"),
-                                 (3, "exec xy"), (4, "us"), (5, None)], "id long, text string").withColumn("k", F.lit(1))
-    names = spark.createDataFrame([("usp_Order_Get",), ("usp_Order_GetById",), ("xy",), ("usp_Zone",)],
-                                  "name string").withColumn("k", F.lit(1))
-    small = substring_pairs(hay, names, "text", "name", ["k"], ["id"], max_broadcast=100)
-    large = substring_pairs(hay, names, "text", "name", ["k"], ["id"], max_broadcast=0)
-    expected = [(1, "usp_Order_Get"), (2, "usp_Order_Get"), (2, "usp_Order_GetById"), (3, "xy")]
-    assert sorted((r.id, r.name) for r in small.collect()) == expected
-    assert sorted((r.id, r.name) for r in large.collect()) == expected
