@@ -18,7 +18,7 @@ from loadscope.operators import memory as M
 from loadscope.operators import procedures as P
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
-from loadscope.streaming.state import DayLog, Series, SlicedTable, slice_of
+from loadscope.streaming.state import PeriodLog, Series, SlicedTable, period_of, slice_of
 
 WORK = {"executions": "execution_count", "physical_reads": "total_physical_reads"}
 NAMES = "database_name string, schema_name string, procedure_name string"
@@ -64,12 +64,12 @@ class _Watch:
         self.plans = Series(spark, at("plans"), ["server_name", "database_name", "plan_id"],
                             "server_name string, database_name string, plan_id long, poll_ts timestamp_ntz, "
                             "schema_name string, procedure_name string, execution_count long, total_physical_reads long")
-        self.work = DayLog(spark, at("work"), f"server_name string, poll_ts timestamp_ntz, {NAMES}, executions long, "
+        self.work = PeriodLog(spark, at("work"), f"server_name string, poll_ts timestamp_ntz, {NAMES}, executions long, "
                                               "physical_reads long")
         # Every fall names the batch whose rows in ``causes`` are its current ones.
         self.falls = SlicedTable(spark, at("falls"), "server_name string, poll_ts timestamp_ntz, ple long, "
                                                      "since timestamp_ntz, current long")
-        self.causes = DayLog(spark, at("causes"), CAUSES)
+        self.causes = PeriodLog(spark, at("causes"), CAUSES)
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of both feeds; ``feed`` tells their rows apart."""
@@ -97,7 +97,7 @@ class _Watch:
                   & (F.col("worked") <= F.col("poll_ts")))
         touched = falls.join(worked.alias("w"), inside, "left_semi").unionByName(
             falls.where("current is null")).dropDuplicates(["server_name", "poll_ts"]).drop("current").persist()
-        first, last = touched.agg(F.min(F.to_date("since")), F.max(F.to_date("poll_ts"))).first()
+        first, last = touched.agg(F.min(period_of("since")), F.max(period_of("poll_ts"))).first()
         if first is not None:
             self.causes.append(M.pressure_causes(touched, self.work.read(batch_id + 1, first, last)), batch_id)
         settled = falls.join(touched.select("server_name", "poll_ts"), ["server_name", "poll_ts"], "left_anti").unionByName(

@@ -1,7 +1,7 @@
 """State of streams whose stored results stay open to late rows.
 
 ``SlicedTable`` keeps a table in slices, of which a batch rewrites only those that it
-changes.  ``DayLog`` keeps rows for good, by day.  ``Series`` keeps readings per key in
+changes.  ``PeriodLog`` keeps rows for good, by time.  ``Series`` keeps readings per key in
 time order on top of both: new readings come back together with the stored ones
 before and after them, at the same cost however much is stored.
 
@@ -11,18 +11,17 @@ attempt at the same batch left behind.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICES = 64
 
 
-def slice_of(*columns: str, slices: int = SLICES):
+def slice_of(*columns: str, slices: int = SLICES) -> Column:
     """The slice that rows with these values belong to."""
     return F.pmod(F.xxhash64(*columns), F.lit(slices)).cast("int")
 
@@ -84,19 +83,28 @@ class SlicedTable:
     def _slice_path(self, batch_id: int, number: str | int) -> str:
         return os.path.join(self.folder, f"batch={batch_id}", f"slice={number}")
 
-    def read(self, batch_id: int | None = None, slices: list[int] | None = None) -> DataFrame:
-        """Rows as stored before ``batch_id`` (or by the last batch), of all slices or those given."""
+    def slices(self, batch_id: int | None = None) -> list[int]:
+        """The slices stored before ``batch_id`` (or by now), in order."""
+        return sorted(int(s) for s in self._index_before(batch_id))
+
+    def read(self, batch_id: int | None = None, slices: list[int] | None = None, number: bool = False) -> DataFrame:
+        """Rows as stored before ``batch_id`` (or by the last batch), of all slices or those given.
+
+        With ``number``, a column ``slice`` says where each row lies.
+        """
+        schema = f"{self.schema}, slice int" if number else self.schema
         index = self._index_before(batch_id)
         wanted = index if slices is None else [str(s) for s in slices if str(s) in index]
         paths = [self._slice_path(index[s], s) for s in wanted]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        return rows.select(*[f.name for f in T.StructType.fromDDL(schema)])
 
     def write(self, rows: DataFrame, batch_id: int, slices: list[int]) -> None:
         """Replace the given slices by ``rows``, which name theirs in a column ``slice``."""
         if slices:
-            rows.repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(
+            rows.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(
                 os.path.join(self.folder, f"batch={batch_id}"))
         held = set(self._files.names(os.path.join(self.folder, f"batch={batch_id}"))) if slices else set()
         index = {s: b for s, b in self._index_before(batch_id).items() if int(s) not in slices}
@@ -112,26 +120,34 @@ class SlicedTable:
                     self._files.delete(self._slice_path(b, s))
 
 
-class DayLog:
-    """Rows kept for good in folders per day and batch."""
+def period_of(ts: str, hours: int = 24) -> Column:
+    """Number of the span of so many hours, counted from 1970, that a zone-less timestamp lies in."""
+    passed = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts))
+    return F.floor(passed / hours).cast("int")
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, ts: str = "poll_ts"):
-        self.spark, self.folder, self.schema, self.ts = spark, folder, schema, ts
+
+class PeriodLog:
+    """Rows kept for good in folders per span of time and batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, ts: str = "poll_ts", hours: int = 24):
+        self.spark, self.folder, self.schema, self.ts, self.hours = spark, folder, schema, ts, hours
         self._files = _Files(spark, folder)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        dated = rows.withColumn("day", F.to_date(self.ts)).withColumn("batch", F.lit(batch_id).cast("long"))
-        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(self.folder)
-
-    def read(self, before: int | None = None, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
-        """Rows of batches before ``before``, with their ``batch``; only the days from ``first`` to ``last`` are opened."""
-        days = sorted(n for n in self._files.names(self.folder) if n.startswith("day="))
-        inside = [d for d in days if (first is None or d >= f"day={first}") and (last is None or d <= f"day={last}")]
+        placed = rows.withColumn("period", period_of(self.ts, self.hours)).withColumn("batch", F.lit(batch_id).cast("long"))
+        placed.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "period", "batch").parquet(self.folder)
+
+    def read(self, before: int | None = None, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Rows of batches before ``before``, with their ``batch``; only periods from ``first`` to ``last`` are opened."""
+        periods = [n for n in self._files.names(self.folder) if n.startswith("period=")]
+        numbers = {int(n.split("=")[1]): n for n in periods}
+        inside = [n for i, n in numbers.items() if (first is None or i >= first) and (last is None or i <= last)]
         schema = f"{self.schema}, batch long"
         if not inside:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(
-            *[os.path.join(self.folder, d) for d in inside])
+            *[os.path.join(self.folder, n) for n in inside])
         names = [f.name for f in T.StructType.fromDDL(schema)]
         return (rows if before is None else rows.where(F.col("batch") < before)).select(*names)
 
@@ -146,14 +162,13 @@ class Series:
         self.key, self.point = key, [*key, "poll_ts"]
         self.columns = [f.name for f in T.StructType.fromDDL(schema)]
         self.latest = SlicedTable(spark, os.path.join(folder, "latest"), f"{schema}, first_poll timestamp_ntz")
-        self.log = DayLog(spark, os.path.join(folder, "readings"), schema)
+        self.log = PeriodLog(spark, os.path.join(folder, "readings"), schema)
 
     def _beside(self, late: DataFrame, batch_id: int) -> DataFrame:
         """Stored readings of the keys with late rows, reaching past the nearest on both sides of each."""
-        first, last = late.agg(F.min(F.to_date("poll_ts")), F.max(F.to_date("poll_ts"))).first()
-        day = dt.timedelta(days=1)
+        first, last = late.agg(F.min(period_of("poll_ts")), F.max(period_of("poll_ts"))).first()
         keys = late.select(*self.key).distinct()
-        near = self.log.read(batch_id, first - day, last + day).select(*self.columns).join(keys, self.key, "left_semi")
+        near = self.log.read(batch_id, first - 1, last + 1).select(*self.columns).join(keys, self.key, "left_semi")
         span = near.groupBy(*self.key).agg(F.min("poll_ts").alias("_from"), F.max("poll_ts").alias("_to"))
         # A neighbour that exists but lies beyond the days around it: look through all days.
         open_before = (F.col("first_poll") < F.col("poll_ts")) & F.coalesce(F.col("_from") >= F.col("poll_ts"), F.lit(True))
@@ -170,8 +185,8 @@ class Series:
         """
         readings = readings.select(*self.columns).dropDuplicates(self.point).persist()
         number = slice_of(*self.key[:1])
-        slices, first, last = readings.agg(F.collect_set(number), F.min(F.to_date("poll_ts")),
-                                           F.max(F.to_date("poll_ts"))).first()
+        slices, first, last = readings.agg(F.collect_set(number), F.min(period_of("poll_ts")),
+                                           F.max(period_of("poll_ts"))).first()
         latest = self.latest.read(batch_id, slices)
         known = latest.select(*self.key, "first_poll", F.col("poll_ts").alias("last_poll"))
         late = readings.select(*self.point).join(known, self.key).where("poll_ts <= last_poll").persist()

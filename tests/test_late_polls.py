@@ -1,4 +1,4 @@
-"""The memory pressure watch gives the batch result for any split and order of its files, also after a restart."""
+"""Streams that correct stored rows give the batch result for any split and order of their files, also after a restart."""
 
 import os
 import random
@@ -6,9 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loadscope.plans import memory_jobs
+from loadscope.plans import memory_jobs, usage_jobs
 from loadscope.sources.tables import read_table
-from loadscope.streaming import pressure
+from loadscope.streaming import pressure, table_usage
 from loadscope.streaming.common import StreamPaths
 
 
@@ -33,7 +33,7 @@ def _offer(files, source, first, last):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_any_arrival_gives_the_batch_result(spark, data_root, scratch, seed):
+def test_memory_pressure(spark, data_root, scratch, seed):
     tables_dir = os.path.join(data_root, "sf0.001")
     at = lambda name: os.path.join(scratch, name)
     counters = _scattered(spark, tables_dir, "perf_counters", at("c"), 3, seed)
@@ -47,3 +47,16 @@ def test_any_arrival_gives_the_batch_result(spark, data_root, scratch, seed):
     assert expected.count() > 0
     rows = lambda frame: sorted(map(tuple, frame.select(*expected.columns).collect()), key=repr)
     assert rows(found) == rows(expected)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_table_usage(spark, data_root, scratch, seed):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    files = _scattered(spark, tables_dir, "index_usage_snapshots", os.path.join(scratch, "u"), 3, seed)
+    paths, source = StreamPaths(os.path.join(scratch, "checkpoint"), os.path.join(scratch, "output")), os.path.join(scratch, "source")
+    for first, last in [(0, 2), (2, 9)]:
+        _offer(files, source, first, last)
+        found = table_usage.stream_table_usage(spark, tables_dir, paths, source, 1)
+    expected = usage_jobs.capture_read_metrics(spark, tables_dir).unionByName(usage_jobs.capture_write_metrics(spark, tables_dir))
+    rows = lambda frame: sorted(map(tuple, frame.select(*expected.columns).collect()), key=repr)
+    assert rows(found) == rows(expected)

@@ -133,8 +133,8 @@ def test_table_usage_of_a_poll_cut_over_two_files(spark, data_root, scratch):
     expected = usage_jobs.capture_read_metrics(spark, tables_dir).unionByName(
         usage_jobs.capture_write_metrics(spark, tables_dir))
     assert _rows(result, expected.columns) == _rows(expected, expected.columns)
-    states = [d for d in os.listdir(os.path.join(where.output, "state_tables")) if d.startswith("version=")]
-    assert len(states) == 2  # superseded state is removed
+    indexes = [f for f in os.listdir(os.path.join(where.output, "usage_history", "index")) if f.endswith(".json")]
+    assert len(indexes) == 2  # superseded versions are removed
 
 
 def test_running_usage_stream_folds_what_arrives(spark, data_root, scratch):
@@ -147,6 +147,6 @@ def test_running_usage_stream_folds_what_arrives(spark, data_root, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    stored_rows = spark.read.parquet(os.path.join(where.output, "usage_history")).count()
+    stored_rows = table_usage.stored_usage(spark, tables_dir, where).count()
     assert stored_rows == (usage_jobs.capture_read_metrics(spark, tables_dir).count()
                            + usage_jobs.capture_write_metrics(spark, tables_dir).count())
