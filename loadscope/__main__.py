@@ -10,11 +10,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from loadscope.plans import (dependency_jobs, document_jobs, memory_jobs, procedure_jobs, source_jobs,
+from loadscope.plans import (dependency_jobs, document_jobs, memory_jobs, procedure_jobs, review_jobs, source_jobs,
                              trace_jobs, usage_jobs)
 from loadscope.streaming import ple, pressure, procedures, table_usage, trace
 
-MODULES = [procedure_jobs, usage_jobs, memory_jobs, trace_jobs, source_jobs, document_jobs, dependency_jobs]
+MODULES = [procedure_jobs, usage_jobs, memory_jobs, trace_jobs, source_jobs, document_jobs, dependency_jobs, review_jobs]
 STREAMS = {"watch_memory_pressure": pressure.watch_memory_pressure,
            "stream_ple": ple.stream_ple, "stream_trace": trace.stream_trace,
            "stream_table_usage": table_usage.stream_table_usage,
@@ -42,6 +42,7 @@ def main() -> None:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding the exports as <name>.parquet")
     run.add_argument("--store", help="folder of stored tables the job maintains")
+    run.add_argument("--peak-hours", type=int, nargs=2, metavar=("FIRST", "LAST"), help="peak hours of jobs that use them")
     run.add_argument("--out", help="write the result as parquet here")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None)
@@ -55,7 +56,8 @@ def main() -> None:
 
     spark = build_session(args.master)
     fn = table[args.job]
-    kwargs = {"store": args.store} if args.store and "store" in inspect.signature(fn).parameters else {}
+    given = {"store": args.store, "peak_hours": args.peak_hours and tuple(args.peak_hours)}
+    kwargs = {k: v for k, v in given.items() if v and k in inspect.signature(fn).parameters}
     result = fn(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -8,7 +8,7 @@ counters per epoch, and whether the procedure ever ran at peak hours in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadscope.functions.clock import hour_start
@@ -19,7 +19,7 @@ COUNTERS = ["total_physical_reads", "total_worker_time", "total_elapsed_time", "
 SNAPSHOT_KEY = ["database_name", "object_id", "plan_id", "poll_ts", "server_name"]
 EPOCH_KEY = ["database_name", "schema_name", "procedure_name", "cache_creation_date"]
 PROC_KEY = ["database_name", "schema_name", "procedure_name"]
-PEAK_START, PEAK_END = 7, 18
+PEAK_HOURS = (7, 18)  # first and last hour, both counted
 
 
 def resolve_procedures(procedure_snapshots: DataFrame, catalog_objects: DataFrame,
@@ -42,12 +42,12 @@ def resolve_procedures(procedure_snapshots: DataFrame, catalog_objects: DataFram
                     "plan_id", "cached_time", "last_execution_time", *COUNTERS))
 
 
-def peak_flag(ts, start: int = PEAK_START, end: int = PEAK_END):
-    """True when the hour of ``ts`` lies in [start, end]; false for a null time."""
-    return F.coalesce(F.hour(ts).between(start, end), F.lit(False))
+def peak_flag(ts, peak_hours: tuple[int, int] = PEAK_HOURS):
+    """True when the hour of ``ts`` lies in ``peak_hours``; false for a null time."""
+    return F.coalesce(F.hour(ts).between(*peak_hours), F.lit(False))
 
 
-def procedure_rollup(resolved: DataFrame, peak_start: int = PEAK_START, peak_end: int = PEAK_END) -> DataFrame:
+def procedure_rollup(resolved: DataFrame, peak_hours: tuple[int, int] = PEAK_HOURS) -> DataFrame:
     """Per poll and procedure, across its plans: latest times, summed counters, peak flag.
 
     Resolved rows are one per plan and poll, so counting rows counts distinct plans.
@@ -57,7 +57,7 @@ def procedure_rollup(resolved: DataFrame, peak_start: int = PEAK_START, peak_end
             .agg(F.max("cached_time").alias("cache_creation_date"),
                  F.max("last_execution_time").alias("last_execution_date"),
                  F.count(F.lit(1)).alias("plans"), *sums)
-            .withColumn("peak", peak_flag(F.col("last_execution_date"), peak_start, peak_end))
+            .withColumn("peak", peak_flag(F.col("last_execution_date"), peak_hours))
             .select("server_name", "database_name", "poll_ts", "schema_name", "procedure_name",
                     "cache_creation_date", "last_execution_date", "plans", "peak", *COUNTERS))
 
@@ -69,12 +69,21 @@ def replay_procedure_stats(rollup: DataFrame) -> DataFrame:
     flag is sticky (true if any poll had it).  Late polls change nothing
     because the latest poll is chosen by ``poll_ts``, not arrival.
     """
+    return _latest_counters(rollup, F.bool_or("peak").alias("ran_on_peak"))
+
+
+def _latest_counters(rollup: DataFrame, peak: Column) -> DataFrame:
     # One max_by per column keeps every aggregation buffer fixed-width, so the
     # aggregate stays a hash aggregate with a map-side partial step.
     latest = [F.max_by(c, "poll_ts").alias(c) for c in ["last_execution_date", *COUNTERS]]
-    return (rollup.groupBy(*EPOCH_KEY)
-            .agg(F.bool_or("peak").alias("ran_on_peak"), F.max("poll_ts").alias("poll_ts"), *latest)
-            .select(*EPOCH_KEY, "ran_on_peak", "last_execution_date", "poll_ts", *COUNTERS))
+    found = rollup.groupBy(*EPOCH_KEY).agg(peak.alias("ran_on_peak"), F.max("poll_ts").alias("poll_ts"), *latest)
+    return found.select(*EPOCH_KEY, "ran_on_peak", "last_execution_date", "poll_ts", *COUNTERS)
+
+
+def replay_peak_windows(rollup: DataFrame, windows: dict[str, tuple[int, int]]) -> DataFrame:
+    """As ``replay_procedure_stats``, but ``ran_on_peak`` is a struct with one flag per window of peak hours."""
+    flags = [F.bool_or(peak_flag(F.col("last_execution_date"), hours)).alias(name) for name, hours in windows.items()]
+    return _latest_counters(rollup, F.struct(*flags))
 
 
 def stored_stats(replayed: DataFrame, always_peak: bool = False) -> DataFrame:

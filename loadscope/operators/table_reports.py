@@ -58,6 +58,45 @@ def unused_indexes(resolved_usage: DataFrame) -> DataFrame:
                     "index_id", F.col("max_updates").cast("long")))
 
 
+COUNTERS = ["user_seeks", "user_scans", "user_lookups", "user_updates"]
+
+
+def index_rises(usage: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per server and index, how much each usage counter rose over all polls.
+
+    A counter rises by its value less that at the server's previous poll.  Where the
+    index had no row at that poll, or any of its counters is lower now, the server
+    restarted in between: then all of them rise by their whole value.  The window runs
+    per index, over its polls.
+    """
+    rows = distinct_usage(usage).join(polls, ["server_name", "poll_ts"])
+    index = Window.partitionBy("server_name", *INDEX_KEY).orderBy("poll_ts")
+    held = F.coalesce(F.lag("poll_ts").over(index) == F.col("prev_poll"), F.lit(False))
+    for c in COUNTERS:
+        held = held & (F.col(c) >= F.lag(c).over(index))
+    rises = [(F.col(c) - F.when(held, F.lag(c).over(index)).otherwise(0)).alias(c) for c in COUNTERS]
+    return rows.select("server_name", *INDEX_KEY, *rises).groupBy("server_name", *INDEX_KEY).agg(
+        *[F.sum(c).alias(c) for c in COUNTERS])
+
+
+def write_heavy_indexes(rises: DataFrame, catalog_indexes: DataFrame, catalog_objects: DataFrame, factor: int = 10) -> DataFrame:
+    """Indexes and heaps of user tables with more than ``factor`` times as many writes as reads.
+
+    Within a table the index with the largest surplus of writes comes first.
+    """
+    reads = F.sum(F.col("user_seeks") + F.col("user_scans") + F.col("user_lookups")).cast("long")
+    totals = rises.groupBy(*INDEX_KEY).agg(reads.alias("reads"), F.sum("user_updates").cast("long").alias("writes"))
+    indexes = catalog_indexes.dropDuplicates(["object_id", "index_id"]).select(
+        "object_id", "index_id", F.col("name").alias("index_name"), F.col("type_desc").alias("index_type"), "used_pages")
+    tables = user_tables(catalog_objects).select("object_id", F.col("table_database").alias("database_name"),
+                                                 F.col("table_name_cat").alias("table_name"))
+    heavy = totals.where(F.col("writes") > factor * F.col("reads"))
+    table = Window.partitionBy("object_id").orderBy((F.col("reads") - F.col("writes")), "index_id")
+    return (heavy.join(tables, ["object_id", "database_name"]).join(indexes, ["object_id", "index_id"])
+            .select("database_name", "object_id", "table_name", "index_id", "index_name", "index_type", "used_pages",
+                    "reads", "writes", F.row_number().over(table).alias("rank")))
+
+
 def server_restarts(usage: DataFrame) -> DataFrame:
     """Polls at which indexes present at the server's previous poll vanished or fell.
 

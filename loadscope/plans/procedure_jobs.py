@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from loadscope.operators import scoring as S
 from loadscope.operators.catalog import procedures as catalog_procedures
 from loadscope.operators.catalog import unexecuted_procedures as _unexecuted
 from loadscope.operators.catalog import user_tables
+from loadscope.session import settle
 from loadscope.sources import lists as L
 from loadscope.sources import stored
 from loadscope.sources.tables import Tables
@@ -21,23 +23,27 @@ def _resolved(t: Tables) -> DataFrame:
     return P.resolve_procedures(t.procedure_snapshots, t.catalog_objects, t.catalog_schemas)
 
 
-def _rollup(t: Tables) -> DataFrame:
-    return P.procedure_rollup(_resolved(t))
+def _rollup(t: Tables, peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
+    return P.procedure_rollup(_resolved(t), peak_hours)
 
 
 def _stage1(t: Tables) -> DataFrame:
     return L.candidates_from_list(t.name_lists, "stage1")
 
 
-def _replayed(t: Tables, candidates: bool = False) -> DataFrame:
-    rollup = _rollup(t)
+def _replayed(t: Tables, candidates: bool = False, peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
+    rollup = _rollup(t, peak_hours)
     if candidates:
         rollup = P.restrict_to_candidates(rollup, _stage1(t))
     return P.replay_procedure_stats(rollup)
 
 
-def _rates(t: Tables, candidates: bool = False) -> DataFrame:
-    return S.procedure_rates(P.procedure_totals(P.eligible_epochs(_replayed(t, candidates))))
+def _rates(t: Tables, candidates: bool = False, peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
+    return _epoch_rates(_replayed(t, candidates, peak_hours))
+
+
+def _epoch_rates(epochs: DataFrame) -> DataFrame:
+    return S.procedure_rates(P.procedure_totals(P.eligible_epochs(epochs)))
 
 
 def resolve_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,13 +90,15 @@ def _store_procedure_stats(spark: SparkSession, store: str, result: DataFrame, n
     stored.write_version(merged, table_dir, 0 if current is None else current + 1)
 
 
-def collect_procedure_stats(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def collect_procedure_stats(spark: SparkSession, tables_dir: str, store: str | None = None,
+                            peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
     """Cache-epoch counters of the stage-1 candidates, with the sticky peak flag.
 
-    With ``store``, the epochs are upserted into ``<store>/procedure_stats``.
+    ``peak_hours`` are the first and last hour of peak load.  With ``store``, the epochs
+    are upserted into ``<store>/procedure_stats``.
     """
     t = Tables(spark, tables_dir)
-    result = P.stored_stats(_replayed(t, candidates=True))
+    result = P.stored_stats(_replayed(t, candidates=True, peak_hours=peak_hours))
     if store:
         _store_procedure_stats(spark, store, result)
     return result
@@ -144,7 +152,8 @@ def objective_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.objective_scores(_rates(Tables(spark, tables_dir))).drop("n")
 
 
-def _dependent_tables(t: Tables, ranked: DataFrame) -> DataFrame:
+def tables_used(t: Tables, ranked: DataFrame) -> DataFrame:
+    """Distinct tables that the given procedures reference directly."""
     procs = catalog_procedures(t.catalog_objects, t.catalog_schemas, ("P", "PC"))
     chosen = ranked.select(*S.PROC_KEY).join(procs, S.PROC_KEY, "inner")
     deps = t.object_dependencies.select("object_id", F.col("referenced_major_id").alias("ref_id")).distinct()
@@ -155,25 +164,45 @@ def _dependent_tables(t: Tables, ranked: DataFrame) -> DataFrame:
             .withColumn("total_writes", F.lit(0).cast("long")))
 
 
-def _ranked(t: Tables, cpu=1, reads=1, wait=1, percent=10) -> DataFrame:
-    return S.rank_procedures(_rates(t, candidates=True), cpu, reads, wait, percent)
+def _ranked(t: Tables, cpu=1, reads=1, wait=1, percent=10, peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
+    return S.rank_procedures(_rates(t, True, peak_hours), cpu, reads, wait, percent)
 
 
-def rank_procedures(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+def rank_procedures(spark: SparkSession, tables_dir: str, store: str | None = None,
+                    peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
     """Stage 2: the top tenth of each database's stage-1 procedures by objective value.
 
-    With ``store``, stage 2 of ``<store>/candidates`` and the whole of
+    Only epochs that ran between the first and last hour of ``peak_hours`` count.  With ``store``, stage 2 of ``<store>/candidates`` and the whole of
     ``<store>/dependent_tables`` are replaced.
     """
     t = Tables(spark, tables_dir)
-    ranked = _ranked(t)
+    ranked = _ranked(t, peak_hours=peak_hours)
     result = ranked.select(*S.PROC_KEY, "stage", "objective_value", "objective_weight")
     if store:
         stored.store_stage(spark, store, result, 2)
-        stored.replace_table(spark, store, "dependent_tables", _dependent_tables(t, ranked))
+        stored.replace_table(spark, store, "dependent_tables", tables_used(t, ranked))
     return result
 
 
+PEAK_WINDOWS = {"day": (7, 18), "night": (0, 6), "all": (0, 23)}
+
+
+def peak_window_comparison(spark: SparkSession, tables_dir: str,
+                           windows: dict[str, tuple[int, int]] = PEAK_WINDOWS) -> DataFrame:
+    """Which procedures make the stage-2 cut under each choice of peak hours, and with what objective value.
+
+    One row per procedure in any of the cuts, with a column ``<window>_value`` for each,
+    null where the procedure misses it.  The epochs are collected once for all windows.
+    """
+    t = Tables(spark, tables_dir)
+    rollup = P.restrict_to_candidates(_rollup(t), _stage1(t))
+    epochs = settle(P.replay_peak_windows(rollup, windows), "peak-windows")
+    cuts = [S.rank_procedures(_epoch_rates(epochs.withColumn("ran_on_peak", F.col("ran_on_peak")[name])), 1, 1, 1, 10)
+            .select(*S.PROC_KEY, F.lit(name).alias("window"), "objective_value") for name in windows]
+    values = [F.max(F.when(F.col("window") == name, F.col("objective_value"))).alias(f"{name}_value") for name in windows]
+    return reduce(DataFrame.unionByName, cuts).groupBy(*S.PROC_KEY).agg(*values)
+
+
 def rank_procedures_weighted(spark: SparkSession, tables_dir: str, cpu="2", reads="1", wait="0.5",
                              percent: int = 25) -> DataFrame:
     """The stage-2 cut with decimal weights and a chosen share (default CPU 2, reads 1, wait 0.5, top 25%)."""
@@ -184,7 +213,7 @@ def rank_procedures_weighted(spark: SparkSession, tables_dir: str, cpu="2", read
 def dependent_tables(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Distinct tables each stage-2 procedure references directly (total_writes 0)."""
     t = Tables(spark, tables_dir)
-    result = _dependent_tables(t, _ranked(t))
+    result = tables_used(t, _ranked(t))
     if store:
         stored.replace_table(spark, store, "dependent_tables", result)
     return result

@@ -165,6 +165,13 @@ FROM (SELECT *, CAST(cpu_term + reads_term + wait_term AS DECIMAL(10,6)) AS obje
 QUALIFY row_number() OVER (PARTITION BY database_name ORDER BY objective_value DESC, schema_name, procedure_name)
         <= (n * 10 + 99) // 100"""
 
+PEAK_WINDOW_COMPARISON_SQL = """
+SELECT database_name, schema_name, procedure_name, max(objective_value) FILTER (peak = 'day') AS day_value,
+       max(objective_value) FILTER (peak = 'night') AS night_value, max(objective_value) FILTER (peak = 'all') AS all_value
+FROM (""" + " UNION ALL ".join(
+    f"SELECT *, '{name}' AS peak FROM ({RANK_PROCEDURES_SQL.replace('BETWEEN 7 AND 18', f'BETWEEN {first} AND {last}')})"
+    for name, first, last in [("day", 7, 18), ("night", 0, 6), ("all", 0, 23)]) + ") GROUP BY ALL"
+
 RANK_PROCEDURES_WEIGHTED_SQL = "WITH " + _scoring(True) + """,
 weighted AS (
   SELECT *, CAST((2 * cpu_m) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(10,6))

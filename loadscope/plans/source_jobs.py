@@ -31,16 +31,21 @@ def non_dml_procedures(spark: SparkSession, tables_dir: str, list_path: str | No
     return result
 
 
-def source_dependency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Procedures whose source screen and dependency export disagree about writing data."""
-    t = Tables(spark, tables_dir)
+def procedure_files(t: Tables, types: tuple[str, ...] = PROCEDURE_TYPES) -> DataFrame:
+    """Source files with the catalog procedure that each belongs to, by the database folder and file name."""
     files = PS.source_files(t.procedure_sources).select(
         "path", F.split_part("path", F.lit("/"), F.lit(2)).alias("database_name"),
         norm("schema_name").alias("s_norm"), norm("procedure_name").alias("p_norm"))
-    procs = procedures(t.catalog_objects, t.catalog_schemas, PROCEDURE_TYPES).select(
+    procs = procedures(t.catalog_objects, t.catalog_schemas, types).select(
         "object_id", "database_name", "schema_name", "procedure_name",
         norm("schema_name").alias("s_norm"), norm("procedure_name").alias("p_norm"))
-    matched = files.join(procs, ["database_name", "s_norm", "p_norm"], "inner")
+    return files.join(procs, ["database_name", "s_norm", "p_norm"], "inner")
+
+
+def source_dependency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Procedures whose source screen and dependency export disagree about writing data."""
+    t = Tables(spark, tables_dir)
+    matched = procedure_files(t)
     flags = PS.flag_dml(t.procedure_sources).select("path", "has_dml")
     updated = (t.object_dependencies.filter(F.col("is_updated")).select("object_id").distinct()
                .withColumn("has_updated_dependency", F.lit(True)))
@@ -50,6 +55,19 @@ def source_dependency_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
             .select("path", "database_name", "schema_name", "procedure_name", "has_dml", "has_updated_dependency"))
 
 
+def screen_files(files: DataFrame, list_path: str | None = None) -> DataFrame:
+    """Screen source files given as bytes, ``files(path, content)``, for data-changing statements.
+
+    Each file is decoded as its byte order mark says.  With ``list_path``, the base names
+    of the files that neither change data nor are report procedures replace that text list.
+    """
+    texts = files.select("path", PS.encoding_of(F.col("content")).alias("encoding"), PS.decoded(F.col("content")).alias("text"))
+    flags = PS.flag_dml(texts, "encoding")
+    if list_path:
+        stored.write_text_list(PS.non_dml_procedures(texts), "base_name", list_path)
+    return flags
+
+
 def read_telemetry(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Validation report of the snapshot feeds; with ``quarantine``, bad rows are set aside."""
     return telemetry.read_telemetry(spark, tables_dir, quarantine)

@@ -29,11 +29,13 @@ SELECT path, file_name, base_name, lower(regexp_extract(file_name, '\.([^.]*)$',
             ELSE len(regexp_split_to_array(text, '\r\n|\r|\n')) END AS INTEGER) AS line_count
 FROM named"""
 
-SOURCE_DEPENDENCY_MISMATCH_SQL = "WITH " + _FILES + r""",
-named AS (SELECT *, regexp_replace(file_name, '\.[^.]*$', '') AS base_name, split_part(path, '/', 2) AS db FROM files),
+FILE_PARTS_CTE = _FILES.replace("files AS", "screened AS") + r""",
+named AS (SELECT *, regexp_replace(file_name, '\.[^.]*$', '') AS base_name, split_part(path, '/', 2) AS db FROM screened),
 parts AS (SELECT *, CASE WHEN contains(base_name, '.') THEN split_part(base_name, '.', 1) END AS s,
                  CASE WHEN contains(base_name, '.') THEN substr(base_name, strpos(base_name, '.') + 1) ELSE base_name END AS p
-          FROM named),
+          FROM named)"""
+
+SOURCE_DEPENDENCY_MISMATCH_SQL = "WITH " + FILE_PARTS_CTE + r""",
 procs AS (
   SELECT o.object_id, o.database_name, sc.name AS schema_name, o.name AS procedure_name
   FROM catalog_objects o JOIN (SELECT DISTINCT database_name, schema_id, name FROM catalog_schemas) sc

@@ -33,7 +33,7 @@ def _active(t: Tables, table_set: DataFrame | None = None) -> DataFrame:
 
 
 def _dependent_table_set(t: Tables) -> DataFrame:
-    deps = procedure_jobs._dependent_tables(t, procedure_jobs._ranked(t))
+    deps = procedure_jobs.tables_used(t, procedure_jobs._ranked(t))
     return deps.select("database_name", norm("table_name").alias("table_norm")).distinct()
 
 
@@ -45,11 +45,16 @@ def _write_deltas(t: Tables) -> DataFrame:
     return U.counter_deltas(U.write_totals(_active(t)), "write")
 
 
-def _dependent_deltas(t: Tables, gate: str = "update") -> DataFrame:
-    active = _active(t, _dependent_table_set(t))
+def dependent_writes(t: Tables, tables: DataFrame, gate: str = "update") -> DataFrame:
+    """Write deltas of the tables in ``tables(database_name, table_name)``."""
+    active = _active(t, tables.select("database_name", norm("table_name").alias("table_norm")))
     return U.counter_deltas(U.write_totals(active, require_updates=True, gate=gate), "dependent_write")
 
 
+def _dependent_deltas(t: Tables, gate: str = "update") -> DataFrame:
+    return dependent_writes(t, _dependent_table_set(t).withColumnRenamed("table_norm", "table_name"), gate)
+
+
 def _append(spark: SparkSession, store: str | None, rows: DataFrame) -> None:
     if store:
         stored.append_history(spark, U.with_history_id(rows), os.path.join(store, "usage_history"))
@@ -179,6 +184,13 @@ def unused_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.unused_indexes(_resolved_usage(Tables(spark, tables_dir)))
 
 
+def index_fragmentation_hints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table, the indexes written more than ten times as often as they are read, ranked for review."""
+    t = Tables(spark, tables_dir)
+    rises = R.index_rises(t.index_usage_snapshots, U.server_polls(t.index_usage_snapshots))
+    return R.write_heavy_indexes(rises, t.catalog_indexes, t.catalog_objects)
+
+
 def server_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls at which a server's index usage counters were reset."""
     return R.server_restarts(Tables(spark, tables_dir).index_usage_snapshots)

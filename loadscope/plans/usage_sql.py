@@ -173,3 +173,24 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog_objects c WHERE c.object_id = f.object_i
 GROUP BY feed, database_name"""
 
 STREAM_TABLE_USAGE_SQL = _TRACKED_CHAIN + " SELECT * FROM read_deltas UNION ALL SELECT * FROM write_deltas"
+
+INDEX_FRAGMENTATION_HINTS_SQL = "WITH " + _BASE + """,
+rows AS (
+  SELECT u.*, p.prev_poll, lag(u.poll_ts) OVER w AS row_before, lag(user_seeks) OVER w AS s, lag(user_scans) OVER w AS c,
+         lag(user_lookups) OVER w AS l, lag(user_updates) OVER w AS w
+  FROM usage u JOIN polls p USING (server_name, poll_ts)
+  WINDOW w AS (PARTITION BY server_name, u.database_name, object_id, index_id ORDER BY u.poll_ts)),
+kept AS (
+  SELECT *, CASE WHEN row_before = prev_poll AND user_seeks >= s AND user_scans >= c AND user_lookups >= l
+                      AND user_updates >= w THEN 1 ELSE 0 END AS k FROM rows),
+totals AS (
+  SELECT database_name, object_id, index_id,
+         CAST(sum(user_seeks + user_scans + user_lookups - CASE WHEN k = 1 THEN s + c + l ELSE 0 END) AS BIGINT) AS reads,
+         CAST(sum(user_updates - CASE WHEN k = 1 THEN w ELSE 0 END) AS BIGINT) AS writes
+  FROM kept GROUP BY ALL)
+SELECT t.database_name, t.object_id, o.name AS table_name, t.index_id, i.name AS index_name, i.type_desc AS index_type,
+       i.used_pages, t.reads, t.writes,
+       row_number() OVER (PARTITION BY t.object_id ORDER BY t.writes - t.reads DESC, t.index_id) AS rank
+FROM totals t JOIN catalog_indexes i ON i.object_id = t.object_id AND i.index_id = t.index_id
+JOIN catalog_objects o ON o.object_id = t.object_id AND o.database_name = t.database_name AND trim(o.type) = 'U'
+WHERE t.writes > 10 * t.reads"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadscope.functions import dml
 
 
-def _decoded(content: Column) -> Column:
+def decoded(content: Column) -> Column:
     """File bytes as text: UTF-16 where a byte order mark says so, else UTF-8; the mark is dropped."""
     head = F.hex(F.substring(content, 1, 2))
     utf8_bom = F.hex(F.substring(content, 1, 3)) == "EFBBBF"
@@ -23,6 +23,12 @@ def _decoded(content: Column) -> Column:
         .otherwise(F.decode(content, "UTF-8"))
 
 
+def encoding_of(content: Column) -> Column:
+    """The encoding that a file's byte order mark names; UTF-8 without one."""
+    head = F.hex(F.substring(content, 1, 2))
+    return F.when(head == "FFFE", "utf-16le").when(head == "FEFF", "utf-16be").otherwise("utf-8")
+
+
 def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, str]]:
     """Files without content, which Spark's file readers leave out, as (path, "")."""
     jvm = spark.sparkContext._jvm
@@ -35,7 +41,7 @@ def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str,
 def read_source_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Every file directly in ``folder`` (not recursive, any extension) as (path, text)."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder))
-    texts = files.select(F.col("path"), _decoded(F.col("content")).alias("text"))
+    texts = files.select(F.col("path"), decoded(F.col("content")).alias("text"))
     empty = _empty_files(spark, folder, glob)
     return texts.unionByName(spark.createDataFrame(empty, "path string, text string")) if empty else texts
 
@@ -53,10 +59,13 @@ def source_files(sources: DataFrame) -> DataFrame:
         "text")
 
 
-def flag_dml(sources: DataFrame) -> DataFrame:
-    """Per file: whether a line looks data-changing, and whether it is a report procedure."""
+def flag_dml(sources: DataFrame, *also: str) -> DataFrame:
+    """Per file: whether a line looks data-changing, and whether it is a report procedure.
+
+    Columns named in ``also`` are kept.
+    """
     fname = dml.file_name(F.col("path"))
-    return sources.select("path", dml.has_dml(F.col("text")).alias("has_dml"),
+    return sources.select("path", *also, dml.has_dml(F.col("text")).alias("has_dml"),
                           fname.rlike(dml.REPORT_NAME_PATTERN).alias("excluded"))
 
 
@@ -79,4 +88,4 @@ def read_document_folder(spark: SparkSession, folder: str, glob: str = "*") -> D
     default); others as UTF-8, with a UTF-8 mark dropped.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    return files.select("path", _decoded(F.col("content")).alias("content"))
+    return files.select("path", decoded(F.col("content")).alias("content"))

@@ -35,14 +35,15 @@ def _previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> Dat
 
 
 def fold_procedure_batch(batch: DataFrame, previous: DataFrame | None, catalog_objects: DataFrame,
-                         catalog_schemas: DataFrame, candidates: DataFrame | None) -> DataFrame:
+                         catalog_schemas: DataFrame, candidates: DataFrame | None,
+                         peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
     """The stored procedure_stats after folding one batch of snapshot rows.
 
     Polls at or before an epoch's stored poll are ignored; newer polls
     replace counters; the peak flag is sticky.
     """
     resolved = P.resolve_procedures(batch, catalog_objects, catalog_schemas)
-    rollup = P.procedure_rollup(resolved)
+    rollup = P.procedure_rollup(resolved, peak_hours)
     if candidates is not None:
         rollup = P.restrict_to_candidates(rollup, candidates)
     if previous is not None:

@@ -8,7 +8,8 @@ import pytest
 from oracle import compare, duck
 
 PAIRS = [("procedure_jobs", "procedure_sql"), ("usage_jobs", "usage_sql"), ("memory_jobs", "memory_sql"),
-         ("trace_jobs", "trace_sql"), ("source_jobs", "source_sql"), ("dependency_jobs", "dependency_sql")]
+         ("trace_jobs", "trace_sql"), ("source_jobs", "source_sql"), ("dependency_jobs", "dependency_sql"),
+         ("review_jobs", "review_sql")]
 
 
 def _cases():
