@@ -105,7 +105,9 @@ def restrict_to_candidates(frame: DataFrame, candidates: DataFrame) -> DataFrame
 
 def epoch_minutes(start, end):
     """Whole minute boundaries crossed from ``start`` to ``end`` (10:00:59 to 10:01:00 is 1)."""
-    return F.timestamp_diff("MINUTE", F.date_trunc("minute", start), F.date_trunc("minute", end))
+    minute = lambda ts: F.timestamp_diff("DAY", F.lit("1970-01-01").cast("timestamp_ntz"), ts.cast("date").cast(
+        "timestamp_ntz")) * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minute(end) - minute(start)
 
 
 def eligible_epochs(replayed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadscope.functions.names import obj_type
 from loadscope.operators.catalog import schemas, user_tables
+from loadscope.operators.running import running_total
 from loadscope.operators.usage import INDEX_KEY, distinct_usage
 
 
@@ -34,8 +35,8 @@ def row_count_report(catalog_partitions: DataFrame, catalog_objects: DataFrame,
                      tracked: DataFrame) -> DataFrame:
     """Tracked tables by size: rows of the heap or clustered index, smallest first.
 
-    A name listed twice counts once (semi join).  The report ranks a result
-    bounded by the tracked-table lists, so one ordered window over it is cheap.
+    A name listed twice counts once (semi join).  Ranks run over the whole report, whose
+    order is split over tasks.
     """
     keys = tracked.select("database_name", F.col("table_norm"))
     tables = (user_tables(catalog_objects).withColumnRenamed("table_database", "database_name")
@@ -44,8 +45,9 @@ def row_count_report(catalog_partitions: DataFrame, catalog_objects: DataFrame,
     sizes = _base_partitions(catalog_partitions).groupBy("object_id").agg(F.sum("rows").cast("long").alias("total_rows"))
     report = (tables.join(sizes, "object_id", "inner")
               .select("database_name", "schema_name", F.col("table_name_cat").alias("table_name"), "total_rows"))
-    w = Window.orderBy("total_rows", "schema_name", "table_name", "database_name")
-    return report.withColumn("rank", F.row_number().over(w).cast("long"))
+    before = running_total(report.withColumn("one", F.lit(1)), ["total_rows", "schema_name", "table_name", "database_name"],
+                           "one", "before")
+    return before.select(*report.columns, (F.col("before") + 1).alias("rank"))
 
 
 def unused_indexes(resolved_usage: DataFrame) -> DataFrame:

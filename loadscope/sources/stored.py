@@ -31,21 +31,6 @@ def write_version(df: DataFrame, table_dir: str, version: int) -> str:
     return path
 
 
-def write_state(df: DataFrame, table_dir: str, version: int, written: list[str]) -> None:
-    """Write a version of a stream's state and remove those that this run wrote before the previous one.
-
-    A retried batch starts from the previous version, so that one stays.  ``written``
-    holds the run's own versions; no other folder is ever removed.
-    """
-    path = write_version(df, table_dir, version)
-    if path not in written:
-        written.append(path)
-    spark = df.sparkSession
-    while len(written) > 2:
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
-
-
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """Highest complete version of a table folder, or None when it has none."""
     jvm = spark.sparkContext._jvm

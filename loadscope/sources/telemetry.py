@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadscope.session import settle
 from loadscope.sources.tables import SCHEMAS, table_path
 
 REQUIRED = {
@@ -62,18 +63,17 @@ def reasons(feed: str) -> F.Column:
 def validate(rows: DataFrame, feed: str) -> DataFrame:
     """Adds ``reasons``, ``valid`` and ``duplicate`` to rows that carry ``row_number``.
 
-    Duplicates are found by grouping on every column (map-side combine
-    collapses copies before the shuffle) and joining the first position back;
-    a hot row repeated many times becomes one skewed join key, which adaptive
-    execution splits.
+    Copies are found by grouping on every column.  Only the few rows that have any are
+    stored with their first position and joined back, so the feed itself stays where it is.
     """
     cols = [f.name for f in SCHEMAS[feed].fields]
     checked = rows.withColumn("reasons", reasons(feed)).withColumn("valid", F.size("reasons") == 0)
-    first = rows.groupBy(*cols).agg(F.min("row_number").alias("_first"))
+    copied = rows.groupBy(*cols).agg(F.min("row_number").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    first = settle(copied.where("_copies > 1"), "copied-rows")
     cond = [checked[c].eqNullSafe(first[c]) for c in cols]
     return (checked.join(first, cond, "left")
             .select(*[checked[c] for c in cols], checked["row_number"], "reasons", "valid",
-                    (checked["row_number"] != first["_first"]).alias("duplicate")))
+                    F.coalesce(checked["row_number"] != first["_first"], F.lit(False)).alias("duplicate")))
 
 
 def read_telemetry(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -6,32 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadscope.operators import procedures as P
 from loadscope.plans.procedure_jobs import upsert_procedure_stats
 from loadscope.sources import lists as L
-from loadscope.sources import stored
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
-
-
-def _previous_version(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
-    """Highest complete version written by an earlier batch."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version="):
-            v = int(name.split("=", 1)[1])
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            if done and v < batch_id and (best is None or v > best):
-                best = v
-    return None if best is None else spark.read.parquet(stored.version_path(table_dir, best))
+from loadscope.streaming.state import SlicedTable, slice_of
 
 
 def fold_procedure_batch(batch: DataFrame, previous: DataFrame | None, catalog_objects: DataFrame,
@@ -54,36 +35,57 @@ def fold_procedure_batch(batch: DataFrame, previous: DataFrame | None, catalog_o
     return upsert_procedure_stats(previous, P.stored_stats(P.replay_procedure_stats(rollup)))
 
 
-def stream_procedure_stats(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                           source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep procedure_stats current from a snapshot stream; returns the latest stored version.
+EPOCHS = ("database_name string, schema_name string, procedure_name string, cache_creation_date timestamp_ntz, "
+          "ran_on_peak boolean, total_physical_reads decimal(18,0), total_worker_time decimal(18,0), "
+          "total_elapsed_time decimal(18,0), execution_count decimal(18,0), last_execution_date timestamp_ntz, "
+          "poll_ts timestamp_ntz")
 
-    Each micro-batch writes a full new version of the table named by its batch
-    id, so a retried batch rewrites only its own version, and a restart from
-    the checkpoint resumes after the last committed batch.
-    """
-    paths = paths or StreamPaths.fresh(spark, "stream_procedure_stats")
-    table_dir = paths.output
+
+def _slices(batch: DataFrame, *columns: str) -> list[int]:
+    """The slices of state that a batch touches."""
+    return batch.agg(F.collect_set(slice_of(*columns))).first()[0]
+
+
+def _stats_writer(spark: SparkSession, tables_dir: str, table: SlicedTable, paths: StreamPaths, source_path: str | None,
+                  max_files_per_trigger: int | None, peak_hours: tuple[int, int]):
+    """Upsert each batch into the epochs of the databases that it holds."""
     objects = read_table(spark, tables_dir, "catalog_objects")
     schemas = read_table(spark, tables_dir, "catalog_schemas")
     candidates = L.candidates_from_list(read_table(spark, tables_dir, "name_lists"), "stage1")
-    written: list[str] = []
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        previous = _previous_version(batch.sparkSession, table_dir, batch_id)
-        merged = fold_procedure_batch(batch, previous, objects, schemas, candidates)
-        stored.write_state(merged, table_dir, batch_id, written)
+        slices = _slices(batch, "database_name")
+        merged = fold_procedure_batch(batch, table.read(batch_id, slices), objects, schemas, candidates, peak_hours)
+        table.write(merged.withColumn("slice", slice_of("database_name")), batch_id, slices)
 
     snapshots = source(spark, tables_dir, "procedure_snapshots", source_path, max_files_per_trigger)
-    writer = (snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))
-    run_available(writer)
-    return stored.read_latest(spark, table_dir)
+    return snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint)
+
+
+def stream_procedure_stats(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
+                           source_path: str | None = None, max_files_per_trigger: int | None = None,
+                           peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
+    """Keep procedure_stats current from a snapshot stream; takes in what is available and returns the stored table.
+
+    A batch rewrites the epochs of the databases that it holds, under its batch id, so a
+    retried batch changes nothing and a restart resumes after the last committed batch.
+    """
+    paths = paths or StreamPaths.fresh(spark, "stream_procedure_stats")
+    table = SlicedTable(spark, paths.output, EPOCHS)
+    run_available(_stats_writer(spark, tables_dir, table, paths, source_path, max_files_per_trigger, peak_hours))
+    return table.read()
+
+
+def start_procedure_stats(spark: SparkSession, tables_dir: str, paths: StreamPaths, source_path: str,
+                          processing_time: str = "30 seconds", peak_hours: tuple[int, int] = P.PEAK_HOURS):
+    """Keep procedure_stats current at a fixed interval until stopped; returns the running query."""
+    table = SlicedTable(spark, paths.output, EPOCHS)
+    writer = _stats_writer(spark, tables_dir, table, paths, source_path, None, peak_hours)
+    return writer.trigger(processingTime=processing_time).start()
 
 
-PLAN_STATE = T.StructType([
-    T.StructField("server_name", T.StringType()), T.StructField("database_name", T.StringType()),
-    T.StructField("plan_id", T.LongType()), T.StructField("last_poll", T.TimestampNTZType()),
-    *[T.StructField(c, T.LongType()) for c in P.COUNTERS]])
+PLAN_STATE = "server_name string, database_name string, plan_id long, last_poll timestamp_ntz, " + ", ".join(
+    f"{c} long" for c in P.COUNTERS)
 
 
 def fold_activity_batch(batch: DataFrame, plans: DataFrame, catalog_objects: DataFrame,
@@ -126,33 +128,44 @@ def fold_activity_batch(batch: DataFrame, plans: DataFrame, catalog_objects: Dat
     return activity, new_plans
 
 
-def stream_procedure_activity(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
-                              source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Produce the per-poll procedure load series from a snapshot stream; returns all rows produced.
-
-    Each micro-batch writes its rows to a folder named by its batch id and the
-    per-plan state as a version with the same id, so a retried batch rewrites
-    only its own output and a restart resumes after the last committed batch.
-    """
-    paths = paths or StreamPaths.fresh(spark, "stream_procedure_activity")
-    rows_dir = os.path.join(paths.output, "activity")
-    state_dir = os.path.join(paths.output, "plan_state")
+def _activity_writer(spark: SparkSession, tables_dir: str, paths: StreamPaths, source_path: str | None,
+                     max_files_per_trigger: int | None):
+    """Store each batch's activity rows in a folder of its own, and the readings of the plans on the servers it holds."""
+    plans = SlicedTable(spark, os.path.join(paths.output, "plan_state"), PLAN_STATE)
     objects = read_table(spark, tables_dir, "catalog_objects")
     schemas = read_table(spark, tables_dir, "catalog_schemas")
-    written: list[str] = []
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        plans = _previous_version(session, state_dir, batch_id)
-        if plans is None:
-            plans = session.createDataFrame([], PLAN_STATE)
-        activity, new_plans = fold_activity_batch(batch, plans, objects, schemas)
-        activity.write.mode("overwrite").parquet(os.path.join(rows_dir, f"batch={batch_id:012d}"))
-        stored.write_state(new_plans, state_dir, batch_id, written)
+        slices = _slices(batch, "server_name", "database_name")
+        activity, latest = fold_activity_batch(batch, plans.read(batch_id, slices), objects, schemas)
+        activity.write.mode("overwrite").parquet(os.path.join(paths.output, "activity", f"batch={batch_id:012d}"))
+        plans.write(latest.withColumn("slice", slice_of("server_name", "database_name")), batch_id, slices)
 
     snapshots = source(spark, tables_dir, "procedure_snapshots", source_path, max_files_per_trigger)
-    run_available(snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint))
+    return snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint)
+
+
+def stored_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The load series that a running or stopped stream has stored so far."""
     # A poll cut over several batches left one partial row in each.
     key = ["server_name", "database_name", "schema_name", "procedure_name", "poll_ts"]
     sums = ["new_plans", "executions", "physical_reads", "worker_time", "elapsed_time"]
-    return spark.read.parquet(rows_dir).groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
+    return spark.read.parquet(os.path.join(paths.output, "activity")).groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def stream_procedure_activity(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
+                              source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Produce the per-poll procedure load series from a snapshot stream; takes in what is available, returns all rows.
+
+    A retried batch rewrites only its own output, and a restart resumes after the last
+    committed batch.
+    """
+    paths = paths or StreamPaths.fresh(spark, "stream_procedure_activity")
+    run_available(_activity_writer(spark, tables_dir, paths, source_path, max_files_per_trigger))
+    return stored_activity(spark, paths)
+
+
+def start_procedure_activity(spark: SparkSession, tables_dir: str, paths: StreamPaths, source_path: str,
+                             processing_time: str = "30 seconds"):
+    """Keep the load series current at a fixed interval until stopped; returns the running query."""
+    return _activity_writer(spark, tables_dir, paths, source_path, None).trigger(processingTime=processing_time).start()
