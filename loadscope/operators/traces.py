@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadscope.functions.clock import hour_start
@@ -20,10 +20,14 @@ RPC_COMPLETED = 10
 TRACE_COLUMNS = ["event_id", "event_time", "event_class", "server_name", "database_name", "object_name", "text_data"]
 
 
+def _from_tracer() -> Column:
+    """True for the tracer's own calls."""
+    return F.coalesce(F.lower("text_data").contains("sp_trace"), F.lit(False))
+
+
 def watched_events(events: DataFrame, classes=WATCHED_CLASSES, drop_rpc_text: bool = True) -> DataFrame:
     """Watched classes without the tracer's own calls; RPC text blanked after the test."""
-    own_call = F.coalesce(F.lower("text_data").contains("sp_trace"), F.lit(False))
-    kept = events.filter(F.col("event_class").isin(*classes) & ~own_call)
+    kept = events.filter(F.col("event_class").isin(*classes) & ~_from_tracer())
     text = F.col("text_data")
     if drop_rpc_text:
         text = F.when(F.col("event_class").isin(*RPC_CLASSES), F.lit(None).cast("string")).otherwise(text)
@@ -73,10 +77,42 @@ def session_calls(events: DataFrame, sessions: DataFrame) -> DataFrame:
     calls = calls.select("event_id", "event_time", "server_name", "spid", "database_name",
                          norm("object_name").alias("object_name"),
                          F.unhex(F.sha2(F.lower("text_data"), 256)).alias("request")).dropDuplicates(["event_id"])
+    held = with_session(calls, sessions)
+    return held.withColumn("login_name", F.coalesce(norm("session.login_name"), F.lit(""))).drop("session")
+
+
+def with_session(calls: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add the ``session`` that held each call's ``spid``; null where there was none or it had logged out."""
     held = as_of(calls, sessions.select("server_name", "spid", "login_time", "session_id", "login_name", "logout_time"),
                  ["server_name", "spid"], "event_time", "login_time", "session_id", "session")
     connected = F.coalesce(F.col("session.logout_time") >= F.col("event_time"), F.lit(True))
-    return held.withColumn("login_name", F.coalesce(F.when(connected, norm("session.login_name")), F.lit(""))).drop("session")
+    return held.withColumn("session", F.when(connected, F.col("session")))
+
+
+def replay_schedule(events: DataFrame, sessions: DataFrame, finalists: DataFrame) -> DataFrame:
+    """The completed calls of every connection in order, with what is needed to replay them in time.
+
+    A connection is a ``spid`` of a server while one session holds it (or none).  ``seq``
+    counts its calls, ``pause_us`` is the time since the one before, ``offset_us`` since the
+    first call of the server.  A busy connection's order is split over tasks.
+    """
+    calls = events.where((F.col("event_class") == RPC_COMPLETED) & F.col("text_data").isNotNull() & ~_from_tracer()).select(
+        "event_id", "event_time", "server_name", "spid", "database_name", F.lower("object_name").alias("object_name"),
+        "text_data").dropDuplicates(["event_id"])
+    named = names_in_text(with_session(calls, sessions), finalists.select(
+        "database_name", F.lower("procedure_name").alias("procedure_name")), "object_name", "procedure_name", "found", "database_name")
+    rows = named.select("event_id", "event_time", "server_name", "spid", "session.session_id", "session.login_name",
+                        "database_name", F.col("text_data").alias("command"), (F.size("found") > 0).alias("is_finalist"), F.lit(1).alias("one"))
+    connection = ["server_name", "spid", "session_id"]
+    ordered = settle(running_total(rows, ["event_time", "event_id"], "one", "before", connection), "replay-order")
+    last = ordered.select(*[F.col(c).alias(f"_{c}") for c in connection], (F.col("before") + 1).alias("_before"),
+                          F.col("event_time").alias("_time"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in connection] + [F.col("before") == F.col("_before")]
+    first = ordered.groupBy("server_name").agg(F.min("event_time").alias("_first"))
+    since = lambda start: F.timestamp_diff("MICROSECOND", F.col(start), F.col("event_time"))
+    return ordered.join(last, same, "left").join(first, "server_name").select(
+        "event_id", "server_name", "spid", "session_id", "login_name", "database_name", (F.col("before") + 1).alias("seq"),
+        since("_first").alias("offset_us"), since("_time").alias("pause_us"), "command", "is_finalist")
 
 
 def repeated_requests(calls: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadscope.functions.names import norm
 from loadscope.operators import procedures as P
 from loadscope.operators import scoring as S
 from loadscope.operators.catalog import procedures as catalog_procedures
@@ -16,6 +17,7 @@ from loadscope.operators.catalog import user_tables
 from loadscope.session import settle
 from loadscope.sources import lists as L
 from loadscope.sources import stored
+from loadscope.sources.procedure_sources import non_dml_procedures
 from loadscope.sources.tables import Tables
 
 
@@ -184,6 +186,37 @@ def rank_procedures(spark: SparkSession, tables_dir: str, store: str | None = No
     return result
 
 
+def select_from_sources(spark: SparkSession, tables_dir: str, store: str | None = None,
+                        peak_hours: tuple[int, int] = P.PEAK_HOURS) -> DataFrame:
+    """The whole selection in one run, from the procedures' source files to the costly ones and their tables.
+
+    Files that only read and are no reports give stage 1, in place of the kept lists.
+    Their counters are collected and ranked as usual.  Returned per stage-2 procedure:
+    its objective value and how many tables it uses.
+
+    With ``store``, the run also writes the screened names as a text list, replaces stages
+    1 and 2 of the candidates (rows with a broken key are set aside), upserts
+    ``procedure_stats`` and replaces ``dependent_tables``.
+    """
+    t = Tables(spark, tables_dir)
+    screened = non_dml_procedures(t.procedure_sources)
+    lines = screened.select(F.lit("stage1").alias("list_name"), F.split_part("path", F.lit("/"), F.lit(2)).alias("database_name"),
+                            F.col("path").alias("line_no"), F.col("base_name").alias("line"))
+    stage1 = L.candidates_from_list(lines, "stage1")
+    epochs = settle(P.replay_procedure_stats(P.restrict_to_candidates(_rollup(t, peak_hours), stage1)), "source-epochs")
+    ranked = settle(S.rank_procedures(_epoch_rates(epochs), 1, 1, 1, 10), "source-ranking")
+    tables = tables_used(t, ranked)
+    if store:
+        stored.write_text_list(screened, "base_name", os.path.join(store, "read_only_procedures"))
+        stored.store_stage(spark, store, stage1, 1)
+        _store_procedure_stats(spark, store, P.stored_stats(epochs))
+        stored.store_stage(spark, store, ranked.select(*S.PROC_KEY, "stage", "objective_value", "objective_weight"), 2)
+        stored.replace_table(spark, store, "dependent_tables", tables)
+    counted = tables.select(*S.PROC_KEY, norm("table_name").alias("table_name")).distinct().groupBy(*S.PROC_KEY).agg(
+        F.count(F.lit(1)).alias("tables"))
+    return ranked.select(*S.PROC_KEY, "objective_value").join(counted, S.PROC_KEY, "left").fillna(0, ["tables"])
+
+
 PEAK_WINDOWS = {"day": (7, 18), "night": (0, 6), "all": (0, 23)}
 
 

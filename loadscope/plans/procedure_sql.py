@@ -6,6 +6,8 @@ returns.  The tests run both and compare.  Integer arithmetic is used for
 every rounding so both engines agree to the last digit.
 """
 
+from loadscope.plans.source_sql import NON_DML_PROCEDURES_SQL
+
 RESOLVED_CTE = """
 resolved AS (
   SELECT s.poll_ts, s.server_name, s.database_name, sch.name AS schema_name, o.name AS procedure_name,
@@ -324,3 +326,13 @@ h AS (SELECT database_name, date_trunc('hour', poll_ts) AS hour, CAST(sum(elapse
 SELECT database_name, hour, elapsed_time, worker_time, greatest(elapsed_time - worker_time, 0) AS wait_time,
        CASE WHEN elapsed_time > 0 THEN CAST(greatest(elapsed_time - worker_time, 0) AS DOUBLE) / elapsed_time END AS wait_share
 FROM h"""
+
+_SOURCE_LISTS = f"""WITH source_lists AS (
+  SELECT 'stage1' AS list_name, split_part(path, '/', 2) AS database_name, row_number() OVER () AS line_no, base_name AS line
+  FROM ({NON_DML_PROCEDURES_SQL}))"""
+
+SELECT_FROM_SOURCES_SQL = _SOURCE_LISTS + f"""
+SELECT r.database_name, r.schema_name, r.procedure_name, r.objective_value, count(DISTINCT lower(rtrim(d.table_name))) AS tables
+FROM ({RANK_PROCEDURES_SQL.replace("name_lists", "source_lists")}) r
+LEFT JOIN ({DEPENDENT_TABLES_SQL.replace("name_lists", "source_lists")}) d USING (database_name, schema_name, procedure_name)
+GROUP BY ALL"""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from loadscope.functions.names import norm
 from loadscope.operators import procedures as P
+from loadscope.operators import tuning
+from loadscope.operators.catalog import procedures as catalog_procedures
+from loadscope.operators.catalog import user_tables
 from loadscope.plans import procedure_jobs, source_jobs, usage_jobs
 from loadscope.session import settle
 from loadscope.sources.procedure_sources import flag_dml
@@ -39,3 +42,17 @@ def finalist_review(spark: SparkSession, tables_dir: str) -> DataFrame:
                         zero("tables").alias("tables"), zero("table_writes").alias("table_writes"),
                         F.when(zero("executions") > 0, zero("table_writes").cast("double") / F.col("executions"))
                         .alias("writes_per_call"))
+
+
+def tuning_effect(spark: SparkSession, tables_dir: str, tuned_at: str = "2026-03-05 00:00:00") -> DataFrame:
+    """What a procedure costs per call before and after a tuning date, set against the change of its whole database."""
+    return tuning.tuning_effect(procedure_jobs.procedure_interval_activity(spark, tables_dir), tuned_at)
+
+
+def blocking_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each stage-2 procedure, the procedures that write to its tables while it runs, and how much longer it waits then."""
+    t = Tables(spark, tables_dir)
+    procedures = catalog_procedures(t.catalog_objects, t.catalog_schemas)
+    pairs = settle(tuning.writers_of_used_tables(procedure_jobs.rank_procedures(spark, tables_dir), procedures,
+                                                 t.object_dependencies, user_tables(t.catalog_objects)), "writers")
+    return tuning.blocking_suspects(pairs, procedure_jobs.procedure_interval_activity(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadscope.functions.names import norm
-from loadscope.operators.catalog import PROCEDURE_TYPES, procedures
+from loadscope.operators.catalog import PROCEDURE_TYPES, procedures, user_tables
 from loadscope.sources import procedure_sources as PS
 from loadscope.sources import stored
 from loadscope.sources import telemetry
@@ -55,6 +55,20 @@ def source_dependency_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
             .select("path", "database_name", "schema_name", "procedure_name", "has_dml", "has_updated_dependency"))
 
 
+def undeclared_table_uses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables that a procedure's source uses but the dependency export doesn't list for it."""
+    t = Tables(spark, tables_dir)
+    tables = user_tables(t.catalog_objects).select(F.col("table_database").alias("database_name"),
+                                                   F.col("table_norm").alias("table_name"), F.col("object_id").alias("table_id"))
+    uses = (procedure_files(t, ("P",)).join(PS.named_tables(t.procedure_sources), "path")
+            .join(tables.select("database_name", "table_name").distinct(), ["database_name", "table_name"], "left_semi")
+            .groupBy("object_id", "database_name", "schema_name", "procedure_name", "table_name").agg(F.sum("uses").alias("uses")))
+    declared = t.object_dependencies.select("object_id", F.col("referenced_major_id").alias("table_id")).join(
+        tables, "table_id").select("object_id", "database_name", "table_name")
+    return uses.join(declared, ["object_id", "database_name", "table_name"], "left_anti").select(
+        "object_id", "database_name", "schema_name", "procedure_name", "table_name", "uses")
+
+
 def screen_files(files: DataFrame, list_path: str | None = None) -> DataFrame:
     """Screen source files given as bytes, ``files(path, content)``, for data-changing statements.
 

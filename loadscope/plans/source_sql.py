@@ -46,3 +46,28 @@ SELECT f.path, pr.database_name, pr.schema_name, pr.procedure_name, f.has_dml,
 FROM parts f JOIN procs pr ON pr.database_name = f.db AND lower(rtrim(pr.schema_name)) = lower(rtrim(f.s))
   AND lower(rtrim(pr.procedure_name)) = lower(rtrim(f.p))
 WHERE f.has_dml <> EXISTS (SELECT 1 FROM object_dependencies d WHERE d.object_id = pr.object_id AND d.is_updated)"""
+
+# The engine has no look-ahead, so each keyword is searched on its own.
+UNDECLARED_TABLE_USES_SQL = "WITH " + FILE_PARTS_CTE + r""",
+found AS (
+  SELECT path, unnest(regexp_extract_all(text, '(?i)(?:^|[^\pL\p{Nd}_@#$])' || k
+                      || '\s+((?:\[[^\[\]]*\]|[\pL\p{Nd}_@#$]+)(?:\.(?:\[[^\[\]]*\]|[\pL\p{Nd}_@#$]+))*)', 1)) AS name
+  FROM procedure_sources, (VALUES ('FROM'), ('JOIN'), ('INTO'), ('INSERT'), ('UPDATE'), ('DELETE'), ('MERGE')) w(k)),
+used AS (
+  SELECT path, lower(rtrim(regexp_replace(regexp_extract(name, '(\[[^\[\]]*\]|[\pL\p{Nd}_@#$]+)$', 1), '^\[|\]$', '', 'g'))) AS table_name
+  FROM found),
+procs AS (
+  SELECT o.object_id, o.database_name, sc.name AS schema_name, o.name AS procedure_name
+  FROM catalog_objects o JOIN (SELECT DISTINCT database_name, schema_id, name FROM catalog_schemas) sc
+    ON sc.database_name = o.database_name AND sc.schema_id = o.schema_id
+  WHERE trim(o.type) = 'P')
+SELECT pr.object_id, pr.database_name, pr.schema_name, pr.procedure_name, u.table_name, count(*) AS uses
+FROM parts f JOIN procs pr ON pr.database_name = f.db AND lower(rtrim(pr.schema_name)) = lower(rtrim(f.s))
+  AND lower(rtrim(pr.procedure_name)) = lower(rtrim(f.p))
+JOIN used u ON u.path = f.path
+WHERE EXISTS (SELECT 1 FROM catalog_objects t WHERE t.database_name = pr.database_name AND trim(t.type) = 'U'
+              AND lower(rtrim(t.name)) = u.table_name)
+  AND NOT EXISTS (SELECT 1 FROM object_dependencies d JOIN catalog_objects t ON t.object_id = d.referenced_major_id
+                  WHERE d.object_id = pr.object_id AND trim(t.type) = 'U' AND t.database_name = pr.database_name
+                    AND lower(rtrim(t.name)) = u.table_name)
+GROUP BY ALL"""

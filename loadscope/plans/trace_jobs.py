@@ -42,3 +42,17 @@ def repeated_requests_by_login(spark: SparkSession, tables_dir: str) -> DataFram
     """Per login and called procedure, how many completed remote calls repeat an earlier request of the login."""
     t = Tables(spark, tables_dir)
     return TR.repeated_requests(TR.session_calls(t.trace_events, t.trace_sessions))
+
+
+def replay_workload(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """The traced calls of every session in order, as a schedule for replaying the load.
+
+    With ``out_path``, it is written as files per server, in order of time.
+    """
+    t = Tables(spark, tables_dir)
+    schedule = TR.replay_schedule(t.trace_events, t.trace_sessions, L.finalist_names(t.name_lists))
+    if out_path:
+        ordered = schedule.repartitionByRange("server_name", "offset_us", "event_id").sortWithinPartitions(
+            "server_name", "offset_us", "event_id")
+        ordered.write.mode("overwrite").partitionBy("server_name").parquet(out_path)
+    return schedule

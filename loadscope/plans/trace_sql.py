@@ -55,3 +55,22 @@ held AS (
 SELECT login_name, database_name, object_name, count(*) AS calls, count(DISTINCT request) AS distinct_requests,
        count(*) - count(DISTINCT request) AS repeated_calls
 FROM held GROUP BY login_name, database_name, object_name"""
+
+REPLAY_WORKLOAD_SQL = """
+WITH calls AS (
+  SELECT DISTINCT event_id, event_time, server_name, spid, database_name, object_name, text_data AS command
+  FROM trace_events WHERE event_class = 10 AND text_data IS NOT NULL AND NOT contains(lower(text_data), 'sp_trace')),
+sessions AS (
+  SELECT server_name, spid, login_time, max_by({'id': session_id, 'login': login_name, 'until': logout_time}, session_id) AS s
+  FROM trace_sessions GROUP BY ALL),
+held AS (
+  SELECT c.*, CASE WHEN s.s.until IS NULL OR s.s.until >= c.event_time THEN s.s.id END AS session_id,
+         CASE WHEN s.s.until IS NULL OR s.s.until >= c.event_time THEN s.s.login END AS login_name
+  FROM calls c ASOF LEFT JOIN sessions s
+    ON s.server_name = c.server_name AND s.spid = c.spid AND c.event_time >= s.login_time),
+kept AS (SELECT DISTINCT event_id FROM (""" + CAPTURE_TRACE_SQL + """))
+SELECT event_id, server_name, spid, session_id, login_name, database_name, row_number() OVER w AS seq,
+       epoch_us(event_time) - epoch_us(min(event_time) OVER (PARTITION BY server_name)) AS offset_us,
+       epoch_us(event_time) - epoch_us(lag(event_time) OVER w) AS pause_us, command,
+       event_id IN (SELECT event_id FROM kept) AS is_finalist
+FROM held WINDOW w AS (PARTITION BY server_name, spid, session_id ORDER BY event_time, event_id)"""

@@ -69,6 +69,23 @@ def flag_dml(sources: DataFrame, *also: str) -> DataFrame:
                           fname.rlike(dml.REPORT_NAME_PATTERN).alias("excluded"))
 
 
+# A keyword as a whole word, and behind it the name it applies to: parts in brackets or of identifier characters,
+# joined by dots.  The name is only looked at, so that a keyword in its place counts too ("DELETE FROM t").
+_LETTER = r"[\p{L}\p{Nd}_@#$]"
+_PART = rf"(?:\[[^\[\]]*\]|{_LETTER}+)"
+TABLE_USE = rf"(?i)(?<!{_LETTER})(?:FROM|JOIN|INTO|INSERT|UPDATE|DELETE|MERGE)(?=\s+({_PART}(?:\.{_PART})*))"
+
+
+def named_tables(sources: DataFrame) -> DataFrame:
+    """(path, table_name, uses): how often each file names something where a statement expects a table.
+
+    Names are reduced to their last part, lower-cased.  Comments and strings count as text.
+    """
+    names = sources.select("path", F.explode(F.regexp_extract_all("text", F.lit(TABLE_USE), F.lit(1))).alias("name"))
+    last = F.regexp_replace(F.regexp_extract("name", f"({_PART})$", 1), r"^\[|\]$", "")
+    return names.groupBy("path", F.lower(F.rtrim(last)).alias("table_name")).agg(F.count(F.lit(1)).alias("uses"))
+
+
 def exclude_by_name(sources: DataFrame, pattern: str = "usp_rpt") -> DataFrame:
     """Drop files whose file name contains ``pattern`` (unanchored, any case)."""
     return sources.filter(~dml.file_name(F.col("path")).rlike("(?i)" + pattern))
