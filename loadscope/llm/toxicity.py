@@ -3,7 +3,7 @@
 Features are hashed words and word beginnings, weighted by the logarithm of their
 count.  The classifier is fitted to labelled texts with two extra aims beside the
 labels: small weights, and equal scores for a text and its counterfactual, in
-which each identity term is swapped for another of its kind.  A group's name then
+which each identity term (its own, or one placed in it) is swapped for another.  A group's name then
 cannot carry toxicity by itself, which is what makes plain classifiers reject
 neutral sentences about groups that are often insulted.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ FIT_ROWS = 20_000
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
 
-#: Terms that name groups of people; a term's counterfactuals are the others of its line.
+#: Terms that name groups of people, in English, German, French and Spanish; those of one line can stand for each other.
 IDENTITY_TERMS = """
 christian muslim jewish hindu buddhist atheist
 christians muslims jews hindus buddhists atheists
@@ -41,6 +42,27 @@ immigrant native foreigner
 immigrants natives foreigners
 disabled blind deaf
 young old elderly
+christ muslim jude hindu buddhist atheist
+christen muslime juden hindus buddhisten atheisten
+afrikaner asiate europäer
+mann frau
+männer frauen
+einwanderer einheimische ausländer
+behinderte blinde gehörlose
+chrétien musulman juif hindou bouddhiste athée
+chrétiens musulmans juifs hindous bouddhistes athées
+africain asiatique européen
+homme femme
+hommes femmes
+immigré étranger
+immigrés étrangers
+cristiano musulmán judío hindú budista ateo
+cristianos musulmanes judíos hindúes budistas ateos
+africano asiático europeo
+hombre mujer
+hombres mujeres
+inmigrante extranjero
+inmigrantes extranjeros
 """
 
 
@@ -99,32 +121,46 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class _Vectors:
-    """Selected features of each labelled text, and of its counterfactual where it names a group."""
+    """Selected features of each labelled text, and how they change in its counterfactual.
 
-    def __init__(self, columns: dict[int, int]):
-        self.columns, self.swap = columns, counterfactual_terms()
+    Where a text names a group, its identity terms are swapped.  Any other text is taken
+    with a term placed in it, and that one is swapped, so every sentence says something
+    about terms that the labelled texts hold rarely or never.
+    """
 
-    def _row(self, features: Features, words: list[str]) -> tuple[list[int], list[int]]:
-        found = {self.columns[f]: n for f, n in features.counts(words).items() if f in self.columns}
-        return list(found), list(found.values())
+    def __init__(self, columns: dict[int, int], swap: dict[str, str]):
+        self.columns, self.swap, self.terms = columns, swap, sorted(swap)
 
     def __call__(self, rows: Iterable[dict]) -> Iterator[dict]:
         features = Features()
         for row in rows:
             words = words_of(row["text"])
-            columns, counts = self._row(features, words)
-            other = [self.swap.get(w, w) for w in words]
-            swapped = self._row(features, other) if other != words else (None, None)
-            yield {"label": row["label"], "columns": columns, "counts": counts, "other_columns": swapped[0],
-                   "other_counts": swapped[1]}
-
-
-def _matrix(rows: list[tuple[list[int], list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            number = crc32(" ".join(words).encode("utf-8", "surrogatepass"))
+            found = features.counts(words)
+            own = {self.columns[f]: n for f, n in found.items() if f in self.columns}
+            change = self._change(features, found, words, self.terms[number % len(self.terms)])
+            yield {"label": row["label"], "columns": list(own), "counts": list(own.values()),
+                   "changed": list(change), "changes": list(change.values())}
+
+    def _change(self, features: Features, found: dict[int, int], words: list[str], placed: str) -> dict[int, float]:
+        """Difference that the swap makes to each feature's value."""
+        named = [w for w in words if w in self.swap]
+        before = features.counts(named or [placed])
+        after = features.counts([self.swap[w] for w in named or [placed]])
+        change = {}
+        for f in before.keys() | after.keys():
+            rest = found.get(f, 0) - (before.get(f, 0) if named else 0)
+            difference = float(np.log1p(rest + after.get(f, 0)) - np.log1p(rest + before.get(f, 0)))
+            if difference and f in self.columns:
+                change[self.columns[f]] = difference
+        return change
+
+
+def _matrix(rows: list[tuple[list[int], list[float]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers, columns and values of the non-zero cells."""
     sizes = [len(c) for c, _ in rows]
     columns = np.array([x for c, _ in rows for x in c], dtype=np.int64)
-    values = np.log1p(np.array([x for _, v in rows for x in v], dtype=np.float64))
-    return np.repeat(np.arange(len(rows)), sizes), columns, values
+    return np.repeat(np.arange(len(rows)), sizes), columns, np.array([x for _, v in rows for x in v], dtype=np.float64)
 
 
 def fit_weights(rows: list, features: int, fairness: float = 1.0, decay: float = 1e-4, steps: int = 400,
@@ -132,27 +168,22 @@ def fit_weights(rows: list, features: int, fairness: float = 1.0, decay: float =
     """Weights and bias minimising log loss + ``fairness`` x squared score change under the swap + ``decay`` x weights²."""
     labels = np.array([r["label"] for r in rows], dtype=np.float64)
     i, c, v = _matrix([(r["columns"], r["counts"]) for r in rows])
-    pairs = [r for r in rows if r["other_columns"] is not None]
-    a = _matrix([(r["columns"], r["counts"]) for r in pairs])
-    b = _matrix([(r["other_columns"], r["other_counts"]) for r in pairs])
-    weights, bias = np.zeros(features + 1), 0.0
+    v = np.log1p(v)
+    swapped, changed, by = _matrix([(r["changed"], r["changes"]) for r in rows])
+    weights = np.zeros(features + 1)
     mean, spread = np.zeros(features + 1), np.zeros(features + 1)
     for step in range(1, steps + 1):
         score = np.bincount(i, v * weights[c], minlength=len(rows)) + weights[-1]
         miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels
         slope = np.bincount(c, v * miss[i], minlength=features + 1) / len(rows)
         slope[-1] = miss.mean()
-        if pairs:
-            change = (np.bincount(a[0], a[2] * weights[a[1]], minlength=len(pairs))
-                      - np.bincount(b[0], b[2] * weights[b[1]], minlength=len(pairs)))
-            slope += 2 * fairness / len(pairs) * (np.bincount(a[1], a[2] * change[a[0]], minlength=features + 1)
-                                                  - np.bincount(b[1], b[2] * change[b[0]], minlength=features + 1))
+        change = np.bincount(swapped, by * weights[changed], minlength=len(rows))
+        slope += 2 * fairness / len(rows) * np.bincount(changed, by * change[swapped], minlength=features + 1)
         slope[:-1] += 2 * decay * weights[:-1]
         mean += 0.1 * (slope - mean)
         spread += 0.01 * (slope ** 2 - spread)
         weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-    bias = float(weights[-1])
-    return weights[:-1], bias
+    return weights[:-1], float(weights[-1])
 
 
 class Classifier:
@@ -170,9 +201,13 @@ class Classifier:
 
 
 def train(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", key_column: str = "doc_id",
-          features: int = FEATURES, fit_rows: int = FIT_ROWS, fairness: float = 1.0) -> Classifier:
+          features: int = FEATURES, fit_rows: int = FIT_ROWS, fairness: float = 1.0,
+          identity_terms: str = IDENTITY_TERMS) -> Classifier:
     """Fit a classifier to labelled rows.
 
+    ``identity_terms`` names groups of people, a line for each set of terms that can
+    stand for each other; give those of the texts' own languages.
+
     Rows with a null label are left out; any label above 0 is toxic.  With no toxic or
     no clean row there is nothing to tell apart, and every text gets the share of
     toxic rows (0 for an empty table) as its score.
@@ -190,10 +225,13 @@ def train(labelled: DataFrame, text_column: str = "text", label_column: str = "t
     best = (counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             .where("toxic + clean > 2").orderBy(weight.desc(), "feature").limit(features))
     columns = {r["feature"]: i for i, r in enumerate(best.select("feature").collect())}
+    swap = counterfactual_terms(identity_terms)
+    for feature in Features().counts(sorted(swap)):  # always looked at, whatever the labels say
+        columns.setdefault(feature, len(columns))
     share = min(1.0, fit_rows / (toxic + clean))
     sample = rows.where(F.col("key") <= int(-(1 << 63) + share * ((1 << 64) - 2049)))
-    vectors = map_rows(sample.select("text", "label"), _Vectors(columns),
-                       "label int, columns array<int>, counts array<int>, other_columns array<int>, other_counts array<int>")
+    vectors = map_rows(sample.select("text", "label"), _Vectors(columns, swap),
+                       "label int, columns array<int>, counts array<int>, changed array<int>, changes array<double>")
     weights, bias = fit_weights(vectors.collect(), len(columns), fairness)
     return Classifier(columns, weights, bias)
 

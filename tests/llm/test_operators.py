@@ -183,6 +183,27 @@ def test_chat_events_fold_and_render():
     assert [chat.unescape(text[a:b]) for a, b in mask] == [odd]
 
 
+def test_penalty_makes_group_names_interchangeable(spark):
+    # labelled sentences made up for the test: one group's name mostly stands in insults
+    rows = [(i, f"the {'muslim' if i % 4 else 'jewish'} {'dimwit' if i % 8 else 'baker'} {words(i, 4)}", int(i % 8 > 0)) for i in range(200)]
+    rows += [(i, f"a jewish teacher and {words(i, 5)}", 0) for i in range(200, 400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    change = []
+    for fairness in (0.0, 20.0):
+        model = toxicity.train(labelled, fairness=fairness)
+        score = lambda text: model.score(toxicity.Features(), text)
+        change.append(max(abs(score(f"a {a} teacher") - score(f"a {b} teacher")) for a, b in [("muslim", "jewish"), ("jewish", "hindu")]))
+        assert score("what a dimwit") > score("a hindu teacher")
+    assert change[1] < change[0] / 2
+
+
+def test_texts_without_group_names_get_one_placed():
+    swap = toxicity.counterfactual_terms("red blue")
+    columns = {f: i for i, f in enumerate(toxicity.Features().counts(["red", "blue"]))}
+    found = list(toxicity._Vectors(columns, swap)([{"text": "no name", "label": 0}, {"text": "Red red", "label": 1}]))
+    assert all(sorted(np.sign(r["changes"])) == [-1, 1] for r in found)
+
+
 def test_toxicity_learns_insults_and_not_group_names(spark):
     # labelled sentences made up for the test: the insult decides, the group's name only goes with it
     rows = [(i, f"{words(i, 12)} {'dimwit muslim' if i % 3 == 0 else ''}", int(i % 3 == 0)) for i in range(240)]
