@@ -44,4 +44,4 @@ def scaled_term(x: Column, lo: Column, hi: Column) -> Column:
 
 def percent_count(n: Column, percent: int | float) -> Column:
     """``ceil(n * percent / 100)`` in integers; ``percent`` may have up to four decimals, such as 12.5."""
-    return F.floor((n * F.lit(round(percent * 10_000)) + 999_999) / 1_000_000).cast("long")
+    return F.floor((n.cast("long") * F.lit(round(percent * 10_000)) + 999_999) / 1_000_000).cast("long")

@@ -16,8 +16,8 @@ from loadscope.operators.catalog import unexecuted_procedures as _unexecuted
 from loadscope.operators.catalog import user_tables
 from loadscope.session import settle
 from loadscope.sources import lists as L
+from loadscope.sources import procedure_sources as PS
 from loadscope.sources import stored
-from loadscope.sources.procedure_sources import non_dml_procedures
 from loadscope.sources.tables import Tables
 
 
@@ -199,7 +199,7 @@ def select_from_sources(spark: SparkSession, tables_dir: str, store: str | None
     ``procedure_stats`` and replaces ``dependent_tables``.
     """
     t = Tables(spark, tables_dir)
-    screened = non_dml_procedures(t.procedure_sources)
+    screened = PS.non_dml_procedures(t.procedure_sources)
     lines = screened.select(F.lit("stage1").alias("list_name"), F.split_part("path", F.lit("/"), F.lit(2)).alias("database_name"),
                             F.col("path").alias("line_no"), F.col("base_name").alias("line"))
     stage1 = L.candidates_from_list(lines, "stage1")
