@@ -45,7 +45,8 @@ rates AS (
            (epoch_us(poll_ts) - epoch_us(lag(poll_ts) OVER w)) / 1e6 AS secs
     FROM batch WINDOW w AS (PARTITION BY server_name ORDER BY poll_ts))
   WHERE prev IS NOT NULL AND requests >= prev AND secs > 0),
-j AS (SELECT s.server_name, CAST(s.ple AS DOUBLE) AS ple, r.rate FROM samples s JOIN rates r USING (server_name, poll_ts))
-SELECT server_name, count(*) AS n,
-       CASE WHEN count(*) >= 3 AND var_pop(ple) > 0 AND var_pop(rate) > 0 THEN corr(ple, rate) END AS correlation
+j AS (SELECT s.server_name, CASE WHEN r.rate IS NOT NULL THEN CAST(s.ple AS DOUBLE) END AS ple, r.rate
+      FROM samples s LEFT JOIN rates r USING (server_name, poll_ts))
+SELECT server_name, count(rate) AS n,
+       CASE WHEN count(rate) >= 3 AND var_pop(ple) > 0 AND var_pop(rate) > 0 THEN corr(ple, rate) END AS correlation
 FROM j GROUP BY server_name"""

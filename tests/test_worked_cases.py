@@ -282,3 +282,13 @@ def test_empty_key_part_is_reported(spark):
                                   "list_name string, database_name string, line_no int, line string")
     rows = [(r.schema_name, r.procedure_name, r.stage, r.kind, r["count"]) for r in L.key_violations(lines).collect()]
     assert rows == [("sales", "", 3, "null", 1)]
+
+
+def test_server_without_rates_has_a_row_in_the_correlation(spark):
+    from loadscope.operators import memory as M
+
+    samples = spark.createDataFrame([("a", TS(2026, 3, 2, h), 100 + h * h) for h in range(4)] + [("b", TS(2026, 3, 2), 5)],
+                                    "server_name string, poll_ts timestamp_ntz, ple long")
+    rates = samples.where("server_name = 'a' and ple > 100").selectExpr("server_name", "poll_ts", "cast(ple as double) as rate")
+    got = {r["server_name"]: (r["n"], r["correlation"]) for r in M.ple_load_correlation(samples, rates).collect()}
+    assert got["b"] == (0, None) and got["a"][0] == 3 and abs(got["a"][1] - 1) < 1e-9
