@@ -2,16 +2,15 @@
 
 A page becomes blocks of text.  Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts, styles and reader comments are known by their elements or by the
-words of their class, id and role.  Where a page marks its article, the blocks inside
-are its text; there only whole class names and roles tell other parts, since ids and
-parts of names often speak of the article's subject.
-
-Pages without such a mark keep templates in plain containers.  For these, the token
-streams of a host's pages are laid end to end and their suffixes sorted by the first
-``LONG`` tokens: neighbours that agree come from a repeated passage.  Blocks covered by
-passages that occur on several pages are template text and go; the unique runs stay.
-All pages of the host count, with their menus and footers; only marked articles do not,
-since what articles share is text.
+words of their class, id and role.  Inside a marked article only whole class names and
+roles tell them, since ids and parts of names often speak of the article's subject.
+
+What stands in plain containers outside a marked article is open: it may be text or
+template.  For it, the token streams of a host's pages are laid end to end and their
+suffixes sorted by the first ``LONG`` tokens: neighbours that agree come from a repeated
+passage.  Open blocks covered by passages that occur on several pages are template text
+and go; the unique runs stay.  Known menus and footers count as pages' text here; marked
+articles do not, since what articles share is text, and they are kept whole.
 Sorting by a hash of those tokens gives the same neighbours, spreads a host over all
 tasks, and counts each passage before the shuffle, so one huge host is no hot spot.
 """
@@ -20,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ PAGES = 3     # distinct pages that make a passage template text
 COVERED = 0.8  # share of a block's tokens inside such passages from which it goes
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
-                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+                     r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(>?)", re.S)
 _NAMES = re.compile(r"(?<![^\s\"'/])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -83,12 +83,15 @@ def blocks(page: str | None, others: list[str] | None = None) -> list[tuple[str,
     The text of those parts is added to ``others``, block by block.
 
     White space inside a block becomes one space and character references are
-    decoded.  Unclosed elements end with the element around them.
+    decoded.  Unclosed elements end with the element around them, a tag with an unclosed
+    quote ends at the next ">", and without one it is text.  The page is read forwards
+    only, so time grows with its length.
     """
     found: list[tuple[str, bool]] = []
     held: list[str] = []
     left_out: list[str] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]  # name, left out, in the article
+    opened: Counter = Counter()  # names in the stack
     at = 0
     page = page or ""
 
@@ -104,10 +107,14 @@ def blocks(page: str | None, others: list[str] | None = None) -> list[tuple[str,
 
     while True:
         tag = _MARKUP.search(page, at)
+        end = tag.end() if tag else 0
+        if tag and tag[2] and not tag[4]:
+            end = page.find(">", end) + 1
+            tag = tag if end else None
         (left_out if stack[-1][1] else held).append(page[at:tag.start() if tag else len(page)])
         if tag is None:
             break
-        at = tag.end()
+        at = end
         name = (tag[2] or "").lower()
         if not name:
             continue
@@ -117,9 +124,10 @@ def blocks(page: str | None, others: list[str] | None = None) -> list[tuple[str,
             held.append(" ")
             left_out.append(" ")
         if tag[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while opened[name]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
                     break
         elif name in _RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -127,9 +135,11 @@ def blocks(page: str | None, others: list[str] | None = None) -> list[tuple[str,
         elif name not in _VOID and not tag[3].endswith("/"):
             if name in {"p", "li", "dt", "dd", "tr", "td", "th", "option"} and stack[-1][0] == name:
                 stack.pop()
+                opened[name] -= 1
             _, out, article = stack[-1]
             hidden = out or _outside(name, tag[3], article)
             stack.append((name, hidden, article or name in {"article", "main"}))
+            opened[name] += 1
     close()
     return found
 
@@ -144,27 +154,25 @@ def _pages(rows: Iterable[dict]) -> Iterator[dict]:
     for row in rows:
         others: list[str] = []
         found = blocks(row["html"], others)
-        marked = [text for text, inside in found if inside]
-        yield {"page": row["page"], "url": row["url"], "host": host_of(row["url"]), "marked": bool(marked),
-               "blocks": marked or [text for text, _ in found],
-               "others": others + [text for text, inside in found if marked and not inside]}
+        yield {"page": row["page"], "url": row["url"], "host": host_of(row["url"]), "blocks": [text for text, _ in found],
+               "open": [i for i, (_, inside) in enumerate(found) if not inside], "others": others}
 
 
 def _suffixes(rows: Iterable[dict]) -> Iterator[dict]:
-    """Hash of the first tokens of each suffix, by host and page; a short block is one suffix."""
+    """Hash of the first tokens of each suffix of the open blocks, by host and page; a short block is one suffix."""
     from xxhash import xxh3_64_intdigest
 
     for row in rows:
-        for number, block in enumerate(row["blocks"]):
-            tokens = block.split()
+        for number in row["open"]:
+            tokens = row["blocks"][number].split()
             for i in range(max(1, len(tokens) - LONG + 1)):
                 start = xxh3_64_intdigest("\0".join([row["host"], *tokens[i:i + LONG]])) - (1 << 63)
                 yield {"start": start, "page": row["page"], "block": number, "at": i, "length": min(LONG, len(tokens))}
 
 
 def _covered(pages: DataFrame, others: DataFrame, kind: str) -> DataFrame:
-    """(page, gone): numbers of the blocks that passages cover which repeat in ``pages`` and ``others``."""
-    found = lambda texts: map_rows(texts.select("page", "host", "blocks"), _suffixes,
+    """(page, gone): numbers of the open blocks that passages cover which repeat in ``pages`` and ``others``."""
+    found = lambda texts: map_rows(texts.select("page", "host", "blocks", "open"), _suffixes,
                                    f"start long, page {kind}, block int, at int, length int", 20_000)
     suffixes = found(pages)
     once = (suffixes.select("start", "page").unionByName(found(others).select("start", "page")).distinct()
@@ -188,17 +196,15 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     """
     kind = pages.schema[id_column].dataType.simpleString()
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-    read = settle(map_rows(rows, _pages, f"page {kind}, url string, host string, marked boolean, blocks array<string>, "
-                                      "others array<string>"),
-                  "blocks")
+    read = settle(map_rows(rows, _pages, f"page {kind}, url string, host string, blocks array<string>, open array<int>, "
+                                      "others array<string>"), "blocks")
     columns = [F.col("page").alias(id_column), F.col("url").alias(url_column)]
-    # Marked articles are complete, so only the other pages meet the repeated passages in a shuffle, and only their hosts count.
-    marked = read.where("marked").select(*columns, F.array_join("blocks", "\n\n").alias("text"))
-    unmarked = read.where(~F.col("marked"))
-    if unmarked.isEmpty():
-        return marked
-    others = (read.select("page", "host", F.col("others").alias("blocks"))
-              .join(unmarked.select("host").distinct(), "host", "left_semi"))
+    # Only pages with open blocks meet the repeated passages in a shuffle, and only their hosts count.
+    is_open = F.size("open") > 0
+    unsure = read.where(is_open)
+    others = (read.select("page", "host", F.col("others").alias("blocks"),
+                          F.expr("transform(others, (block, i) -> i)").alias("open"))
+              .join(unsure.select("host").distinct(), "host", "left_semi"))
     kept = F.filter("blocks", lambda block, i: F.col("gone").isNull() | ~F.array_contains("gone", i))
-    cleaned = unmarked.join(_covered(unmarked, others, kind), "page", "left").select(*columns, F.array_join(kept, "\n\n").alias("text"))
-    return marked.unionByName(cleaned)
+    cleaned = unsure.join(_covered(unsure, others, kind), "page", "left").select(*columns, F.array_join(kept, "\n\n").alias("text"))
+    return read.where(~is_open).select(*columns, F.array_join("blocks", "\n\n").alias("text")).unionByName(cleaned)

@@ -8,6 +8,12 @@ the number beside it.  Gradient-boosted trees learn from all documents what acce
 matches look like (length, grouping, neighbouring characters, words just before)
 and decide about the proposals.
 
+A number without a plus sign or an "@" between blanks is mostly no personal data, and
+no rule labels such forms.  So every accepted match also stands in for its looser forms:
+good where a word like "call" or "mail" announces it, bad where none does.
+
+Texts are read in pieces that no match crosses, so time grows with the length of a text.
+
 Features have few values, so the training table is a count per combination of
 values: it covers every document and stays small however many there are.  The trees
 become one column expression, and scoring is an ordinary projection.
@@ -32,7 +38,7 @@ _PLAIN = "array<struct<kind:int,start:int,end:int>>"
 RULES = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
+    "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",  # shorter numbers are no cards
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Wider forms, tried where the rules may have missed something.
@@ -41,10 +47,12 @@ PROPOSALS = {
              r"(?:(?:\.|\x20?(?:\(dot\)|\[dot\])\x20?)[\p{L}\p{N}-]++)++",
     "phone": r"(?<![0-9+.-])(?<![0-9]\x20)(?:\([0-9]{2,4}\)\x20?|[0-9]{2,4}[\x20.-])[0-9]{3,4}[\x20.-][0-9]{3,4}(?!\x20?[0-9]|[.-])",
 }
-# Numbers inside a longer run of numbers, each from one group's start to another's end.  A card or phone number has a
-# pattern per count of digits, so that all ends are tried.
+# Numbers inside a longer run of numbers, each from one group's start to another's end.  Cards are one group or are
+# grouped as printed on them; a phone number has a pattern per count of digits, so that all ends are tried.
+_FOURS = r"[3-6][0-9]{3}([\x20-])[0-9]{4}\2[0-9]{4}\2"
 INSIDE = {
-    "card": [rf"(?<![0-9])(?=([0-9](?:[\x20-]?[0-9]){{{n - 1}}})(?![0-9]))" for n in range(13, 20)],
+    "card": [rf"(?<![0-9])(?=({form})(?![0-9]))" for form in (
+        "[0-9]{13,19}+", _FOURS + "[0-9]{1,4}", _FOURS + r"[0-9]{4}\2[0-9]{3}", r"3[0-9]{3}([\x20-])[0-9]{6}\2[0-9]{4,5}")],
     "phone": [rf"(?=(\+[0-9](?:[\x20().-]*+[0-9]){{{n - 1}}})(?![0-9]))" for n in range(9, 16)],
     "ip": [r"(?<![0-9])(?=([0-9]++(?:\.[0-9]++){3}))"],
 }
@@ -52,7 +60,29 @@ _DOTTED = r"(?<![0-9])[0-9]++(?:\.[0-9]++){4,}+"  # more groups than an IP addre
 # A cheap test that a text can hold a match at all.
 _HINTS = {"email": r"@|\((?:at)\)|\[at\]", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 # Words that announce personal data, in the languages of the corpora this was written for.
-_CUES = r"(?i)(mail|tel|phone|fon|call|card|kart|tarjeta|visa|contact|kontakt|address|adress|host|server|ip)[^\n]{0,12}$"
+_CUES = {kind: rf"(?i)(?<!\p{{L}})(?:{words})(?!\p{{L}})[^\n]{{0,12}}$" for kind, words in {
+    "email": "e-?mail|mail|correo|courriel|contact|kontakt|contacto|address|adresse",
+    "ip": "ip|host|server|servidor|serveur|address|adresse",
+    "card": "card|karte|kreditkarte|tarjeta|carte|visa|mastercard",
+    "phone": "tel|telephone|telefon|teléfono|téléphone|phone|fon|fax|mobile|mobil|call|calls?|whatsapp|sms",
+}.items()}
+# A piece ends at a line's end if one is near, else behind a character that is in no pattern or between two words.
+_PIECE = (r"(?s).{1,2000}(?:.{0,2000}?\n|.*?(?:[^\p{L}\p{M}\p{N}._%+@()\[\]\x20-]|[^@)\]]\x20(?=\p{L})|\z))")
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pieces(text: Column) -> Column:
+    """(start, value) of consecutive pieces of a text; no match of any pattern crosses their borders."""
+    def step(done: Column, piece: Column) -> Column:
+        return F.struct((done["at"] + F.length(piece)).alias("at"),
+                        F.concat(done["found"], F.array(F.struct(done["at"].alias("start"), piece.alias("value")))).alias("found"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), first, step, lambda done: done["found"])
 
 
 def _matches(text: Column, pattern: str, hint: str) -> Column:
@@ -124,43 +154,56 @@ def _near(text: Column, position: Column) -> Column:
     return F.when(at.rlike(r"[\p{L}\p{N}]"), 2).when(at.rlike(r"\S"), 1).otherwise(0)
 
 
-FEATURES = ("kind", "digits", "groups", "before", "after", "cue")
+def _form(kind: str, value: Column) -> Column:
+    """0 for a match written as the rules ask, 1 for a looser form, 2 for an address with both signs spelled out."""
+    if kind == "phone":
+        return F.when(value.startswith("+"), 0).otherwise(1)
+    if kind == "email":
+        return (F.when(value.rlike(r"[(\[]at[)\]]") & value.rlike(r"[(\[]dot[)\]]"), 2)
+                .when(value.rlike(r"[(\[\x20]"), 1).otherwise(0))
+    return F.lit(0)
+
+
+FEATURES = ("kind", "digits", "groups", "before", "after", "cue", "form")
 
 
-def _described(text: Column, kind: str, span: Column, label: Column) -> Column:
+def _described(text: Column, offset: Column, kind: str, span: Column, label: Column) -> Column:
     value, start = span["value"], span["start"]
     end = start + F.length(value)
     lead = F.substring(text, F.greatest(start - 24, F.lit(0)) + 1, F.least(start, F.lit(24)))
     groups = F.size(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)))
     return F.struct(
-        start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
+        (offset + start).alias("start"), (offset + end).alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
         F.least(F.floor(F.length(_digits(value)) / 3), F.lit(7)).cast("int").alias("digits"),
         F.least(groups, F.lit(5)).alias("groups"), _near(text, start - 1).alias("before"),
-        _near(text, end).alias("after"), lead.rlike(_CUES).cast("int").alias("cue"), label.alias("label"))
+        _near(text, end).alias("after"), lead.rlike(_CUES[kind]).cast("int").alias("cue"),
+        _form(kind, value).alias("form"), label.alias("label"))
 
 
-def _describe_all(text: Column, kind: str, found: Column, checked: bool) -> Column:
-    return F.transform(found, lambda s: _described(
-        text, kind, s, (_valid(kind, s["value"]) if checked else F.lit(None)).cast("int")))
+def _proposed(piece: Column) -> Column:
+    """Every span found in a piece: rule matches with label 1 (valid) or 0, wider proposals with a null label."""
+    text, offset = piece["value"], piece["start"]
 
+    def described(kind: str, found: Column, checked: bool) -> Column:
+        return F.transform(found, lambda s: _described(
+            text, offset, kind, s, (_valid(kind, s["value"]) if checked else F.lit(None)).cast("int")))
 
-def candidates(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """(id, spans): every rule match with label 1 (valid) or 0, and wider proposals with a null label."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    parts = []
-    for kind in KINDS:
-        found = _matches(text, RULES[kind], _HINTS[kind])
-        if kind == "card":  # short numbers say nothing about cards
-            found = F.filter(found, lambda s: F.length(s["value"]) >= 12)
-        parts.append(_describe_all(text, kind, found, checked=True))
-        if kind in INSIDE:
+    def with_inside(kind: str) -> Column:
+        def both(found: Column) -> Column:
             runs = _matches(text, _DOTTED, _HINTS[kind]) if kind == "ip" else F.filter(found, lambda s: ~_valid(kind, s["value"]))
-            parts.append(_describe_all(text, kind, _inside(kind, runs), checked=False))
-    for kind, pattern in PROPOSALS.items():
-        found = _matches(text, pattern, _HINTS[kind])
-        parts.append(_describe_all(text, kind, found, checked=False))
-    return rows.select("id", F.concat(*parts).alias("spans"))
+            return F.concat(described(kind, found, True), described(kind, _inside(kind, runs), False))
+
+        return _let(_matches(text, RULES[kind], _HINTS[kind]), both)
+
+    parts = [described("email", _matches(text, RULES["email"], _HINTS["email"]), True), *map(with_inside, INSIDE)]
+    parts += [described(kind, _matches(text, pattern, _HINTS[kind]), False) for kind, pattern in PROPOSALS.items()]
+    return F.concat(*parts)
+
+
+def candidates(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """(id, pieces): for each piece of a text, the described spans of all rules and proposals."""
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    return docs.select(F.col(id_column).alias("id"), F.transform(_pieces(text), _proposed).alias("pieces"))
 
 
 class Trees:
@@ -216,27 +259,52 @@ class Trees:
                       F.lit(self.base))
 
 
-def train(found: DataFrame, precision: float = 0.95) -> tuple[Trees, float]:
-    """Trees and the lowest log-odds from which at least ``precision`` of the labelled matches are valid.
-
-    Without labelled matches nothing is proposed: the threshold is infinite.
+def _with_looser_forms(x: np.ndarray, positive: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add what the accepted addresses and phone numbers would be in looser forms: good if announced, else bad."""
+    kind, cue, form = (FEATURES.index(f) for f in ("kind", "cue", "form"))
+    rows = (positive > 0) & np.isin(x[:, kind], [KINDS.index("email"), KINDS.index("phone")])
+    made = [(x, positive, count)]
+    for announced in (0, 1):
+        loose = x[rows].copy()
+        loose[:, form], loose[:, cue] = 1, announced
+        made.append((loose, positive[rows] * announced, positive[rows]))
+    rows &= x[:, kind] == KINDS.index("email")
+    spelled = x[rows].copy()
+    spelled[:, form] = 2
+    made.append((spelled, positive[rows], positive[rows]))
+    return tuple(np.concatenate(column) for column in zip(*made))
+
+
+def train(found: DataFrame, precision: float = 0.95) -> list[tuple[Trees, float]]:
+    """Per kind, its trees and the log-odds from which proposals count as personal data.
+
+    At that threshold at least ``precision`` of the kind's labelled matches are valid, and a
+    match at the threshold itself is valid with that probability.  A proposed card has
+    passed its check digit already and need only be likelier a card than not.  A kind
+    without valid matches proposes nothing: its threshold is infinite.
     """
-    span = found.select(F.explode("spans").alias("s")).where("s.label is not null")
+    span = found.select(F.explode(F.flatten("pieces")).alias("s")).where("s.label is not null")
     table = span.groupBy(*[F.col(f"s.{f}").alias(f) for f in FEATURES]).agg(
         F.sum("s.label").alias("positive"), F.count("*").alias("count")).orderBy(*FEATURES).collect()
-    if not table:
-        return Trees(), float("inf")
-    x = np.array([[r[f] for f in FEATURES] for r in table])
-    positive = np.array([r["positive"] for r in table], dtype=float)
-    count = np.array([r["count"] for r in table], dtype=float)
-    trees = Trees().fit(x, positive, count)
-    scores = np.full(len(x), trees.base)
-    for top, *sides in trees.trees:
-        for rows, (test, values) in zip((x[:, top[0]] <= top[1], x[:, top[0]] > top[1]), sides):
-            scores += np.where(rows, np.where(x[:, test[0]] <= test[1], *values) if test else values[0], 0)
-    order = np.argsort(-scores, kind="stable")
-    exact = positive[order].cumsum() / count[order].cumsum() >= precision
-    return trees, float(scores[order][np.nonzero(exact)[0][-1]]) - 1e-9 if exact.any() else float("inf")
+    models = []
+    for kind, name in enumerate(KINDS):
+        rows = [r for r in table if r["kind"] == kind]
+        if not any(r["positive"] for r in rows):
+            models.append((Trees(), float("inf")))
+            continue
+        x, positive, count = _with_looser_forms(np.array([[r[f] for f in FEATURES] for r in rows]),
+                                                np.array([r["positive"] for r in rows], dtype=float),
+                                                np.array([r["count"] for r in rows], dtype=float))
+        trees = Trees().fit(x, positive, count)
+        scores = np.full(len(x), trees.base)
+        for top, *sides in trees.trees:
+            for side, (test, values) in zip((x[:, top[0]] <= top[1], x[:, top[0]] > top[1]), sides):
+                scores += np.where(side, np.where(x[:, test[0]] <= test[1], *values) if test else values[0], 0)
+        order = np.argsort(-scores, kind="stable")
+        exact = np.nonzero(positive[order].cumsum() / count[order].cumsum() >= precision)[0]
+        lowest = float(scores[order][exact[-1]]) - 1e-9 if len(exact) else float("inf")
+        models.append((trees, 0.0 if name == "card" else max(lowest, float(np.log(precision / (1 - precision))))))
+    return models
 
 
 def _checked(odds: Column, kind: Column) -> Column:
@@ -271,18 +339,23 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     is left out, and of proposals that overlap the likeliest stays.  Null and empty texts have no spans; repeated rows are kept.
     """
     found = settle(candidates(docs, id_column, text_column), "candidates")
-    trees, threshold = train(found, precision)
+    models = train(found, precision)
     plain = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
-    base = F.array_sort(F.transform(F.filter("spans", lambda s: s["label"] == 1), plain))
-    rows = found.select("id", base.alias("base"), F.filter("spans", lambda s: s["label"].isNull()).alias("proposed"))
-    if threshold == float("inf"):
-        accepted = F.array().cast(_PLAIN)
-    else:
-        free = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        judged = F.transform(F.filter("proposed", free), lambda s: F.struct(
-            _checked(trees.expression(s), s["kind"]).alias("odds"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-        accepted = _apart(F.filter(judged, lambda s: s["odds"] >= threshold))
-    return rows.select(F.col("id").alias(id_column), "base", F.array_sort(F.concat("base", accepted)).alias("spans"))
+
+    def by_kind(span: Column, value) -> Column:
+        """``value`` of the model of the span's kind."""
+        return reduce(lambda done, i: F.when(span["kind"] == i, value(*models[i])).otherwise(done), range(len(KINDS)), F.lit(None))
+
+    def judged(piece: Column, base: Column) -> Column:
+        free = lambda s: s["label"].isNull() & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        odds = F.transform(F.filter(piece, free), lambda s: F.struct(
+            _checked(by_kind(s, lambda trees, _: trees.expression(s)), s["kind"]).alias("odds"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+        return F.struct(base.alias("base"), _apart(F.filter(odds, lambda s: s["odds"] >= by_kind(s, lambda _, threshold: F.lit(threshold)))).alias("more"))
+
+    rows = found.select("id", F.transform("pieces", lambda piece: _let(
+        F.transform(F.filter(piece, lambda s: s["label"] == 1), plain), lambda base: judged(piece, base))).alias("judged"))
+    base, more = F.flatten("judged.base"), F.flatten("judged.more")
+    return rows.select(F.col("id").alias(id_column), F.array_sort(base).alias("base"), F.array_sort(F.concat(base, more)).alias("spans"))
 
 
 def written(spans: str) -> Column:

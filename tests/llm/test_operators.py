@@ -268,8 +268,7 @@ def test_personal_data_rules_and_redaction(spark):
     rows = docs.join(found, "doc_id").select("doc_id", personal_data.written("base").alias("b"),
                                              personal_data.redact(F.col("text"), F.col("base")).alias("t"))
     got = {r["doc_id"]: (r["b"], r["t"]) for r in rows.collect()}
-    assert got[0] == ("email:5:18,ip:42:50,phone:22:40", "mail [EMAIL] or [PHONE], [IP] 300.1.1.1") or \
-        got[0][1] == "mail [EMAIL] or [PHONE], [IP] 300.1.1.1"
+    assert got[0] == ("email:5:18,ip:42:50,phone:22:40", "mail [EMAIL] or [PHONE], [IP] 300.1.1.1")
     assert got[2] == ("", None) and got[3] == ("", "") and got[4][0] == ""
 
 
@@ -280,7 +279,7 @@ def test_numbers_that_run_into_each_other_are_found(spark):
     usual = ["card 4111111111111111 end", "call +1 (555) 010-4477 now", "host 10.0.0.1 up"] * 20
     docs = texts(spark, "pay 4111111111111111 5500005555555559 ok", "pay 4111 1111 1111 1111 12 ok",
                  "call +1 (555) 010-4477 190.0.2.204 ok", "1 4000.10.0.0.1", *usual)
-    found = personal_data.candidates(docs, "doc_id", "text").where("id < 4").select("id", F.explode("spans").alias("s"))
+    found = personal_data.candidates(docs, "doc_id", "text").where("id < 4").select("id", F.explode(F.flatten("pieces")).alias("s"))
     proposed = {(r["id"], r["kind"], r["start"], r["end"]) for r in
                 found.where("s.label is null").select("id", "s.*").collect()}
     assert {(0, 2, 4, 20), (0, 2, 21, 37), (1, 2, 4, 23), (2, 3, 5, 22), (3, 1, 7, 15)} <= proposed
