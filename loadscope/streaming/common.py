@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loadscope.session import run_folder
-from loadscope.sources.tables import read_stream
+from loadscope.sources.tables import read_stream, table_path
 
 
 @dataclass
@@ -25,10 +25,9 @@ class StreamPaths:
 
 def source(spark: SparkSession, tables_dir: str | None, name: str, path: str | None = None,
            max_files_per_trigger: int | None = None) -> DataFrame:
-    """The export ``name`` as a stream: the files of folder ``path``, or its file in the tables folder."""
-    if path:
-        return read_stream(spark, path, name, max_files_per_trigger)
-    return read_stream(spark, tables_dir, name, max_files_per_trigger, glob=f"{name}.parquet")
+    """The export ``name`` as a stream: the files of folder ``path``, or its file or part files in the tables folder."""
+    # The braces make the path a pattern: only a pattern may name a single file as well as a folder.
+    return read_stream(spark, path or table_path(tables_dir, f"{{{name}}}"), name, max_files_per_trigger)
 
 
 def run_available(writer, timeout_s: int | None = None):

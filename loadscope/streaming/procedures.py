@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadscope.operators import procedures as P
 from loadscope.plans.procedure_jobs import upsert_procedure_stats
 from loadscope.sources import lists as L
+from loadscope.sources.stored import read_history
 from loadscope.sources.tables import read_table
 from loadscope.streaming.common import StreamPaths, run_available, source
 from loadscope.streaming.state import SlicedTable, slice_of
@@ -145,12 +146,17 @@ def _activity_writer(spark: SparkSession, tables_dir: str, paths: StreamPaths, s
     return snapshots.writeStream.foreachBatch(fold).option("checkpointLocation", paths.checkpoint)
 
 
+ACTIVITY = ("server_name string, database_name string, schema_name string, procedure_name string, poll_ts timestamp_ntz, "
+            "new_plans long, executions long, physical_reads long, worker_time long, elapsed_time long")
+
+
 def stored_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The load series that a running or stopped stream has stored so far."""
+    """The load series that a running or stopped stream has stored so far; no rows before its first batch."""
     # A poll cut over several batches left one partial row in each.
     key = ["server_name", "database_name", "schema_name", "procedure_name", "poll_ts"]
     sums = ["new_plans", "executions", "physical_reads", "worker_time", "elapsed_time"]
-    return spark.read.parquet(os.path.join(paths.output, "activity")).groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
+    stored = read_history(spark, os.path.join(paths.output, "activity"), ACTIVITY)
+    return stored.groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def stream_procedure_activity(spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None,
