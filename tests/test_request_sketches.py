@@ -1,6 +1,7 @@
 """Estimated request counts against exact ones, on requests made up for the test, and documents added later."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def test_every_name_is_within_five_percent(spark):
 def test_only_new_documents_are_read(spark, data_root, scratch):
     whole, first = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "first")
     os.makedirs(first)
-    os.link(os.path.join(whole, "name_lists.parquet"), os.path.join(first, "name_lists.parquet"))
+    shutil.copyfile(os.path.join(whole, "name_lists.parquet"), os.path.join(first, "name_lists.parquet"))
     documents = spark.read.parquet(os.path.join(whole, "trace_documents.parquet"))
     documents.where("hash(path) % 2 = 0").write.parquet(os.path.join(first, "trace_documents.parquet"))
     store = os.path.join(scratch, "store")
