@@ -55,4 +55,7 @@ def blocking_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     procedures = catalog_procedures(t.catalog_objects, t.catalog_schemas)
     pairs = settle(tuning.writers_of_used_tables(procedure_jobs.rank_procedures(spark, tables_dir), procedures,
                                                  t.object_dependencies, user_tables(t.catalog_objects)), "writers")
-    return tuning.blocking_suspects(pairs, procedure_jobs.procedure_interval_activity(spark, tables_dir))
+    # Waiters, writers and totals all come from the same series, so it is worked out once.
+    active = settle(procedure_jobs.procedure_interval_activity(spark, tables_dir).where("executions > 0")
+                    .select(*P.PROC_KEY, "server_name", "poll_ts", "executions", "elapsed_time", "worker_time"), "active-polls")
+    return tuning.blocking_suspects(pairs, active)
