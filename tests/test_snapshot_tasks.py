@@ -44,3 +44,13 @@ def test_new_epochs_are_those_of_the_last_poll_alone(spark):
                                     ("b", "d", "dbo", "gone", 1, 1), ("b", "d", "dbo", "again", 1, 3), ("b", "d", "dbo", "again", 2, 3),
                                     ("b", "d", "dbo", "new", 2, 1)], row)
     assert {(r[2], r[3]) for r in P.new_epochs(rollup).collect()} == {("nameless", 1), ("again", 1), ("again", 2)}
+
+
+def test_only_rows_of_candidates_are_kept(spark, scratch):
+    snapshots, (objects, schemas) = _snapshots(spark, scratch, 10, 20), _catalog(spark, scratch)
+    names = "database_name string, schema_name string, procedure_name string"
+    listed = spark.createDataFrame([("sales", "DBO", "USP_3"), ("sales", "dbo", "usp_3"), ("sales", "rpt", "usp_1"), ("hr", "dbo", "usp_2")], names)
+    kept = P.candidate_snapshots(snapshots, objects, schemas, listed)
+    assert {(r["object_id"], r["count"]) for r in kept.groupBy("object_id").count().collect()} == {(3, 40)}
+    rollup = lambda rows: P.restrict_to_candidates(P.procedure_rollup(P.resolve_procedures(rows, objects, schemas)), listed)
+    assert sorted(rollup(kept).collect()) == sorted(rollup(snapshots).collect())
