@@ -35,6 +35,20 @@ LEAF_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType())])
 
 
+TASK_CHARACTERS = 16 << 20
+
+
+def _dealt(documents: DataFrame) -> DataFrame:
+    """Documents dealt to tasks by their total length.
+
+    Python gets thousands of rows at once, whatever their size, so a task must not hold
+    more text than its memory bears.  A document is never split.
+    """
+    characters = documents.agg(F.sum(F.length("content").cast("long"))).first()[0] or 0
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, -(-characters // TASK_CHARACTERS))
+    return documents.repartition(tasks, "path")
+
+
 def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         rows = [(k, p, *xmldoc.document_check(c)) for k, p, c in zip(b["kind"], b["path"], b["content"])]
@@ -44,7 +58,7 @@ def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def check_documents(documents: DataFrame) -> DataFrame:
     """(kind, path, well_formed, root_name, namespace) per document row."""
     ship_package(documents.sparkSession)
-    return documents.select("kind", "path", "content").mapInPandas(_check, CHECK_SCHEMA)
+    return _dealt(documents.select("kind", "path", "content")).mapInPandas(_check, CHECK_SCHEMA)
 
 
 def _pieces(rows: Iterator[tuple], columns: list[str], characters: int = 8 << 20) -> Iterator[pd.DataFrame]:
@@ -70,7 +84,7 @@ def trace_commands(trace_documents: DataFrame) -> DataFrame:
     """Every CMD element of the .rml and .bece documents, with its text and its parent's text."""
     docs = trace_documents.filter(F.col("path").rlike(TRACE_EXTENSIONS)).select("path", "content")
     ship_package(trace_documents.sparkSession)
-    return docs.mapInPandas(_commands, COMMAND_SCHEMA)
+    return _dealt(docs).mapInPandas(_commands, COMMAND_SCHEMA)
 
 
 def match_requests(commands: DataFrame, names: DataFrame) -> DataFrame:
@@ -130,6 +144,6 @@ def plan_leaf_costs(plan_documents: DataFrame) -> DataFrame:
     window shuffle is needed.  Costs become exact DECIMAL(28,12).
     """
     ship_package(plan_documents.sparkSession)
-    leaves = plan_documents.select("path", "content").mapInPandas(_leaves, LEAF_SCHEMA)
+    leaves = _dealt(plan_documents.select("path", "content")).mapInPandas(_leaves, LEAF_SCHEMA)
     return leaves.select("path", "node_id", "physical_op",
                          F.expr("try_cast(cost_text as decimal(28,12))").alias("cost"), "rank")

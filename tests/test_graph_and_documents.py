@@ -130,3 +130,10 @@ def test_closure_level_limit(spark):
     closure = G.dependency_closure(_edges(spark, DIAMOND), _roots(spark), max_level=2)
     assert max(r.level for r in closure.collect()) == 2
     assert G.dependency_closure(_edges(spark, DIAMOND), _roots(spark)).count() == 6
+
+
+def test_no_task_parses_most_documents(spark, monkeypatch):
+    monkeypatch.setattr(D, "TASK_CHARACTERS", 500)
+    docs = spark.range(200).selectExpr("concat(id, '.rml') path", "'<a><CMD>exec x</CMD></a>' content").coalesce(1)
+    sizes = [r["count"] for r in D.trace_commands(docs).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 100
