@@ -12,13 +12,14 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _DIGITS = "0-9²³¹¼-¾"
 _SPACE = "\t-\r \u0085 "
-_PIECES = re.compile(f" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_DIGITS}]+| ?[^{_SPACE}{_LETTERS}{_DIGITS}]+"
+_PIECES = re.compile(f" [{_LETTERS}]+|[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_DIGITS}]+| ?[^{_SPACE}{_LETTERS}{_DIGITS}]+"
                      f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WIDE = re.compile("[^\u0000-ÿ]")
 
@@ -30,43 +31,40 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class TokenIds:
-    """Encodes texts; remembers the ids of at most ``KEPT`` pre-tokens, as little-endian 32-bit integers."""
+class TokenIds(dict):
+    """Encodes texts; remembers the ids of about ``KEPT`` pre-tokens (200 bytes each)."""
 
-    KEPT = 500_000
+    KEPT = 1_000_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__({"": b""})
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
         self.letters = str.maketrans({chr(b): c for b, c in _byte_letters().items()})
-        self.known: dict[str, bytes] = {}
+        self.tokenize = self.library.model.tokenize
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) >= self.KEPT:
-            # Frequent pre-tokens are met early, so the older half is the useful one.
-            for piece in list(self.known)[self.KEPT // 2:]:
-                del self.known[piece]
-        known, letters, tokenize = self.known, self.letters, self.library.model.tokenize
-        for piece in pieces:
-            if piece not in known:
-                ids = [t.id for t in tokenize(piece.encode("utf-8").decode("latin-1").translate(letters))]
-                known[piece] = array("I", ids).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():  # of these characters, only the blank has another letter
+            shown = piece.replace(" ", self.letters[32])
+        else:
+            shown = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        ids = self[piece] = array("I", [t.id for t in self.tokenize(shown)]).tobytes()
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """All ids of a text as little-endian unsigned 32-bit integers; null and empty texts have none."""
         if not text:
             return b""
-        if _WIDE.search(text):
+        if not text.isascii() and _WIDE.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        pieces, known = _PIECES.findall(text), self.known
-        try:
-            return b"".join([known[p] for p in pieces])
-        except KeyError:
-            self._learn(pieces)
-            return b"".join([known[p] for p in pieces])
+        if len(self) > self.KEPT:
+            # Frequent pre-tokens are met early, so the older half is the useful one.
+            for piece in list(self)[self.KEPT // 2:]:
+                del self[piece]
+        return b"".join(itemgetter("", *_PIECES.findall(text))(self))
 
 
 @lru_cache(maxsize=2)

@@ -49,9 +49,10 @@ class WaveletMatrix:
             ones = (values & kind(1 << level)) != 0
             packed = np.packbits(ones, bitorder="little").tobytes()
             planes += packed + bytes(size - len(packed))
-            left = values[~ones]
+            # Taking by position avoids the branch per token of a mask.
+            left = values.take(np.flatnonzero(~ones), mode="clip")
             zeros.append(len(left))
-            values = np.concatenate([left, values[ones]])
+            values = np.concatenate([left, values.take(np.flatnonzero(ones), mode="clip")])
         return cls(len(ids), zeros, bytes(planes))
 
     def planes(self) -> bytes:
@@ -182,7 +183,8 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     inside = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     firsts = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)).alias("before"))
     places = firsts.join(starts, "part").select("part", "shard", (F.col("base") + F.col("before")).alias("first_token"))
-    return shards.join(places, ["part", "shard"])
+    # One small row per shard is sent to the shards, whose bytes then stay where they are.
+    return shards.join(F.broadcast(places), ["part", "shard"])
 
 
 def open_shard(row: dict) -> WaveletMatrix:

@@ -233,6 +233,13 @@ def test_benchmark_blocks_keep_rows_with_one_id_apart(spark):
         assert sorted((r["doc_id"] or 0, r["n_words"], r["items"]) for r in found) == [(0, 2, []), (0, 4, [2]), (7, 1, []), (7, 5, [1])]
 
 
+def test_reading_shards_leaves_their_bytes_in_place(spark, scratch):
+    folder = os.path.join(scratch, "shards")
+    wavelet.write_shards(spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string"), folder, tokenizer_path())
+    plan = wavelet.read_shards(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence():
     ids = np.random.default_rng(2).integers(0, 300, 3000)
     matrix = wavelet.WaveletMatrix.build(ids)
