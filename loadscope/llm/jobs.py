@@ -86,7 +86,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a Katz bigram model that never saw the held-out seventh."""
     docs = read_texts(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = katz.score_texts(docs, docs.where(_remainder(7) != 2))
+    scored = katz.score_texts(docs, _remainder(7) != 2)
     return scored.withColumn("held_out", _remainder(7) == 2)
 
 

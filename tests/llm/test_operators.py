@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadscope.llm import (chat, components, decontamination, fingerprints, html_text, katz, packing, personal_data, simhash,
                            toxicity, wavelet)
@@ -110,8 +111,6 @@ def test_sketches_recover_the_difference(spark):
     rows = [(lines, lines), (lines, lines[:50]), (lines[:30], lines[30:]), ([], lines[:5]), ([], [])]
     lines_of = [(i, "\n".join(a), "\n".join(b)) for i, (a, b) in enumerate(rows)]
     frame = spark.createDataFrame([*lines_of, (None, "x", "y")], "i int, x string, y string")
-    from pyspark.sql import functions as F
-
     frame = frame.select("i", fingerprints.digests(F.col("x")).alias("a"), fingerprints.digests(F.col("y")).alias("b"))
     got = [r["likeness"] for r in fingerprints.likeness(frame, ["i"]).orderBy("i").collect()]
     exact = [len({*x} & {*y}) / len({*x} | {*y}) if x or y else 1.0 for x, y in rows]
@@ -149,6 +148,21 @@ def test_language_model_learns_what_follows_rare_words(spark):
     assert scores[2][0][2] > scores[2][1][2] + 0.5  # y follows x, q does not
 
 
+def test_language_model_scores_repeated_and_null_ids(spark):
+    rows = [(1, "a b a"), (1, "x y"), (2, "x y"), (None, "x y"), (3, None), (1, "x y"), (4, "b new")]
+    docs = spark.createDataFrame(rows, TEXTS)
+    learned = F.coalesce("doc_id", F.lit(0)) < 3
+    for size in (katz.VOCABULARY, 1):
+        once = {r["text"]: r for r in katz.score_texts(docs.select("text").distinct(), docs.where(learned), "text", vocabulary=size).collect()}
+        for training in (learned, docs.where(learned)):
+            got = katz.score_texts(docs, training, vocabulary=size).collect()
+            want = [(i, once[text]) for i, text in rows]
+            place = lambda row: (row[0] or 0, row[1])
+            assert sorted([(r["doc_id"], r["score"]) for r in got], key=place) == [
+                (i, pytest.approx(score)) for i, score in sorted([(i, r["score"]) for i, r in want], key=place)]
+            assert sorted(r["n_known"] for r in got) == sorted(r["n_known"] for _, r in want)
+
+
 def test_packing_places_every_token_once(spark):
     docs = texts(spark, *[words(i, 5 * i) for i in range(60)], None, "").unionByName(texts(spark, "repeated id"))
     pieces = packing.pack(docs, tokenizer_path(), window=64).collect()
